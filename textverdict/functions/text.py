@@ -7,9 +7,11 @@ Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -24,6 +26,10 @@ _OUTER_WHITESPACE = rf"^{TRIM_CLASS}+|{TRIM_CLASS}+$"
 #: newline, vertical tab, form feed and carriage return.
 TOKEN_SEPARATOR = r"[ \t\n\x{0B}\f\r]"
 
+# The normalization UDF runs in Python workers; ship its code with it so that
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Column limits of the article table: author in code points, title and text
 #: in UTF-8 bytes.
 AUTHOR_MAX_CHARS = 255

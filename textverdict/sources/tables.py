@@ -23,6 +23,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(path: str) -> bool:
+    """True when the path names a folder (local or on any file system pyarrow can reach)."""
+    import pyarrow.fs as pafs
+    local = path[len("file:"):] if path.startswith("file:") else path
+    fs, inner = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
+    return fs.get_file_info(inner).type == pafs.FileType.Directory
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as an append-only file stream: new files are new rows.
+
+    A table stored as a single file is watched through its folder, limited to
+    that file name.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if is_directory(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -16,6 +16,9 @@ offsets that follow the last committed one.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -32,6 +35,10 @@ TOPIC_SCHEMA = (
 TOPIC_COLUMNS = ("kafka_offset", "kafka_partition", "kafka_ts", "kafka_ts_type", "topic", "kafka_key", "value")
 SOURCE_NAME = "topic_table"
 
+# The reader runs in Python workers; ship its code with it so that workers need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
