@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 #: Characters removed from both ends of submitted values: ASCII white space,
 #: Unicode space separators (Zs), line and paragraph separators and the BOM,
@@ -48,7 +49,7 @@ def is_blank(col: Column | str) -> Column:
     return c.isNull() | (F.length(c) == 0)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode normalization form NFC, vectorized over Arrow batches."""
     return values.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
