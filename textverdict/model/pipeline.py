@@ -21,12 +21,22 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StopWordsRemover, Tokenizer, VectorAssembler, Word2Vec
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import (
+    SQLTransformer,
+    StopWordsRemover,
+    Tokenizer,
+    VectorAssembler,
+    Word2Vec,
+    Word2VecModel,
+)
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textverdict.functions.labels import probability_of
 from textverdict.functions.stopwords import ENGLISH_STOP_WORDS
+from textverdict.functions.text import tokens
+from textverdict.operators.corpus import stop_word_free
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -62,7 +72,27 @@ def word2vec_partitions(params: ModelParams, n_train: int) -> int:
     return max(1, math.ceil(n_train / params.rows_per_partition))
 
 
-def build_pipeline(params: ModelParams, n_train: int) -> Pipeline:
+def has_frequent_word(rows: DataFrame, words_col: Column, min_count: int) -> bool:
+    """True when some word occurs at least ``min_count`` times (a partial aggregate, one row back)."""
+    counts = rows.select(F.explode(words_col).alias("w")).groupBy("w").count()
+    return counts.where(F.col("count") >= min_count).limit(1).count() > 0
+
+
+def zero_embedding(output_col: str, size: int) -> list:
+    """Stages giving every row a zero vector: the embedding when no word is frequent enough.
+
+    Word2Vec refuses an empty vocabulary, while by definition a text with no
+    known word embeds to zeros; built-in stages keep the model loadable anywhere.
+    """
+    zero = f"{output_col}_zero"
+    return [
+        SQLTransformer(statement=f"SELECT *, CAST(0.0 AS DOUBLE) AS {zero} FROM __THIS__"),
+        VectorAssembler(inputCols=[zero] * size, outputCol=output_col),
+    ]
+
+
+def build_pipeline(params: ModelParams, n_train: int, embed_text: bool = True,
+                   embed_title: bool = True) -> Pipeline:
     parts = word2vec_partitions(params, n_train)
 
     def w2v(src: str, dst: str, size: int) -> Word2Vec:
@@ -78,8 +108,10 @@ def build_pipeline(params: ModelParams, n_train: int) -> Pipeline:
                          stopWords=list(ENGLISH_STOP_WORDS), caseSensitive=False, locale="en_US"),
         StopWordsRemover(inputCol="title_tokens", outputCol="title_words",
                          stopWords=list(ENGLISH_STOP_WORDS), caseSensitive=False, locale="en_US"),
-        w2v("text_words", "text_vector", params.text_vector_size),
-        w2v("title_words", "title_vector", params.title_vector_size),
+        *([w2v("text_words", "text_vector", params.text_vector_size)] if embed_text
+          else zero_embedding("text_vector", params.text_vector_size)),
+        *([w2v("title_words", "title_vector", params.title_vector_size)] if embed_title
+          else zero_embedding("title_vector", params.title_vector_size)),
         VectorAssembler(inputCols=["text_vector", "title_vector"], outputCol="features", handleInvalid="error"),
         LogisticRegression(
             featuresCol="features", labelCol="label_index", maxIter=params.lr_max_iter, regParam=0.0,
@@ -100,7 +132,9 @@ def fit_verdict_model(train: DataFrame, params: ModelParams = ModelParams()) ->
         n_train = rows.count()
         if n_train == 0:
             raise ValueError("refusing to train on an empty corpus")
-        return build_pipeline(params, n_train).fit(rows)
+        words = {field: stop_word_free(tokens(field)) for field in ("text", "title")}
+        embed = {field: has_frequent_word(rows, w, params.min_count) for field, w in words.items()}
+        return build_pipeline(params, n_train, embed["text"], embed["title"]).fit(rows)
     finally:
         rows.unpersist()
 
@@ -132,9 +166,35 @@ def load_model(path: str) -> PipelineModel:
 
 
 def word_vectors(model: PipelineModel, field: str) -> DataFrame:
-    """``word, vector`` of the fitted embedding for 'text' or 'title'."""
-    index = {"text": 4, "title": 5}[field]
-    return model.stages[index].getVectors()
+    """``word, vector`` of the fitted embedding for 'text' or 'title' (no rows when it has none)."""
+    for stage in model.stages:
+        if isinstance(stage, Word2VecModel) and stage.getOutputCol() == f"{field}_vector":
+            return stage.getVectors()
+    spark = SparkSession.getActiveSession()
+    return spark.createDataFrame([], "word STRING, vector ARRAY<DOUBLE>").select(
+        "word", array_to_vector("vector").alias("vector"))
+
+
+def _features_index(model: PipelineModel) -> int:
+    for i, stage in enumerate(model.stages):
+        if isinstance(stage, VectorAssembler) and stage.getOutputCol() == "features":
+            return i
+    raise ValueError("not a verdict model: no features stage")
+
+
+def embedding_model(model: PipelineModel) -> PipelineModel:
+    """The stages up to the text and title embeddings."""
+    return PipelineModel(stages=model.stages[:_features_index(model)])
+
+
+def features_model(model: PipelineModel) -> PipelineModel:
+    """The stages up to the assembled feature vector."""
+    return PipelineModel(stages=model.stages[:_features_index(model) + 1])
+
+
+def classifier(model: PipelineModel):
+    """The fitted logistic regression (the last stage)."""
+    return model.stages[-1]
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

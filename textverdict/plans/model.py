@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from textverdict.model.pipeline import (
     ModelParams,
+    classifier,
+    embedding_model,
+    features_model,
     fit_verdict_model,
     load_model,
     save_model,
@@ -94,8 +97,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable article's text and title embeddings (averages of its word vectors)."""
     model, _, _ = trained_model(spark, data_dir)
-    embedder = PipelineModel(stages=model.stages[:6])
-    return embedder.transform(_rows(spark, data_dir)).select(
+    return embedding_model(model).transform(_rows(spark, data_dir)).select(
         "id", vector_to_array("text_vector").alias("text_vector"),
         vector_to_array("title_vector").alias("title_vector"))
 
@@ -103,15 +105,14 @@ def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable article's 110-value feature vector: text embedding, then title embedding."""
     model, _, _ = trained_model(spark, data_dir)
-    featurizer = PipelineModel(stages=model.stages[:7])
-    return featurizer.transform(_rows(spark, data_dir)).select(
+    return features_model(model).transform(_rows(spark, data_dir)).select(
         "id", vector_to_array("features").alias("features"))
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted logistic regression: training rows, intercept and 110 coefficients."""
     model, _, report = trained_model(spark, data_dir)
-    lr = model.stages[7]
+    lr = classifier(model)
     schema = "n_train BIGINT, intercept DOUBLE, coefficients ARRAY<DOUBLE>"
     return spark.createDataFrame(
         [(report.n_train, float(lr.intercept), [float(c) for c in lr.coefficients.toArray()])], schema)
