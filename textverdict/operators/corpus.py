@@ -151,3 +151,20 @@ def embedding_coverage(corpus: DataFrame, min_count: int = DEFAULT_MIN_COUNT) ->
     zero = F.lit(0).cast("long")
     return rows.select("id").join(counted, on="id", how="left").select(
         "id", *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_text", "known_text", "n_title", "known_title")])
+
+
+def conflicting_labels(corpus: DataFrame) -> DataFrame:
+    """Entries whose title and text equal another entry's while the classes differ.
+
+    Entries are grouped on a SHA-256 of (title, text), so the shuffle carries a
+    32-byte key rather than whole texts; the group counts are partial
+    aggregates, joined back to the entries on that key.
+    """
+    rows = modelling_rows(corpus).withColumn(
+        "content_key", F.sha2(F.concat_ws("\u0000", F.col("title"), F.col("text")), 256))
+    groups = rows.groupBy("content_key").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.count_if(F.col("label_index") == 1.0).alias("n_fake"),
+    ).where((F.col("n_fake") > 0) & (F.col("n_fake") < F.col("n_copies")))
+    return rows.join(groups, on="content_key", how="inner").select(
+        "id", "label", "label_index", "n_copies", "n_fake")

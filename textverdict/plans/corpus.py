@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textverdict.operators import corpus as ops
 from textverdict.sources import tables
-from textverdict.sources.corpus_files import parse_corpus_files, parse_corpus_lines
+from textverdict.sources.corpus_files import corpus_file_status, parse_corpus_files, parse_corpus_lines
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +77,13 @@ def read_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled JSON files read line by line, dropping only bad lines."""
     return parse_corpus_lines(tables.corpus_files(spark, data_dir))
+
+
+def corpus_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled JSON file: records read and whether it was dropped as malformed."""
+    return corpus_file_status(tables.corpus_files(spark, data_dir))
+
+
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus entries that are exact copies of others but carry a different class."""
+    return ops.conflicting_labels(tables.corpus(spark, data_dir))
