@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     SQLTransformer,
@@ -30,13 +30,11 @@ from pyspark.ml.feature import (
     Word2VecModel,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textverdict.functions.labels import probability_of
 from textverdict.functions.stopwords import ENGLISH_STOP_WORDS
-from textverdict.functions.text import tokens
-from textverdict.operators.corpus import stop_word_free
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -58,9 +56,14 @@ class ModelParams:
     max_sentence_length: int = 1000
     seed: int = 42
     #: Word2Vec partitions; None picks one per ``rows_per_partition`` training rows,
-    #: so a small corpus trains exactly as a single task does and a large one in parallel.
+    #: at most ``max_word2vec_partitions``. The count follows the data, not the
+    #: cluster, so the same corpus gives the same vectors anywhere; a small corpus
+    #: trains as a single task. Partitions train on their share of the rows and
+    #: their models are averaged, and that exchange grows with partitions times
+    #: vocabulary, hence the upper bound (every row still trains).
     word2vec_partitions: int | None = None
-    rows_per_partition: int = 200_000
+    rows_per_partition: int = 500
+    max_word2vec_partitions: int = 256
     lr_max_iter: int = 100
     lr_tol: float = 1e-6
     threshold: float = 0.5
@@ -69,13 +72,7 @@ class ModelParams:
 def word2vec_partitions(params: ModelParams, n_train: int) -> int:
     if params.word2vec_partitions:
         return params.word2vec_partitions
-    return max(1, math.ceil(n_train / params.rows_per_partition))
-
-
-def has_frequent_word(rows: DataFrame, words_col: Column, min_count: int) -> bool:
-    """True when some word occurs at least ``min_count`` times (a partial aggregate, one row back)."""
-    counts = rows.select(F.explode(words_col).alias("w")).groupBy("w").count()
-    return counts.where(F.col("count") >= min_count).limit(1).count() > 0
+    return min(params.max_word2vec_partitions, max(1, math.ceil(n_train / params.rows_per_partition)))
 
 
 def zero_embedding(output_col: str, size: int) -> list:
@@ -91,8 +88,7 @@ def zero_embedding(output_col: str, size: int) -> list:
     ]
 
 
-def build_pipeline(params: ModelParams, n_train: int, embed_text: bool = True,
-                   embed_title: bool = True) -> Pipeline:
+def build_pipeline(params: ModelParams, n_train: int) -> Pipeline:
     parts = word2vec_partitions(params, n_train)
 
     def w2v(src: str, dst: str, size: int) -> Word2Vec:
@@ -108,10 +104,8 @@ def build_pipeline(params: ModelParams, n_train: int, embed_text: bool = True,
                          stopWords=list(ENGLISH_STOP_WORDS), caseSensitive=False, locale="en_US"),
         StopWordsRemover(inputCol="title_tokens", outputCol="title_words",
                          stopWords=list(ENGLISH_STOP_WORDS), caseSensitive=False, locale="en_US"),
-        *([w2v("text_words", "text_vector", params.text_vector_size)] if embed_text
-          else zero_embedding("text_vector", params.text_vector_size)),
-        *([w2v("title_words", "title_vector", params.title_vector_size)] if embed_title
-          else zero_embedding("title_vector", params.title_vector_size)),
+        w2v("text_words", "text_vector", params.text_vector_size),
+        w2v("title_words", "title_vector", params.title_vector_size),
         VectorAssembler(inputCols=["text_vector", "title_vector"], outputCol="features", handleInvalid="error"),
         LogisticRegression(
             featuresCol="features", labelCol="label_index", maxIter=params.lr_max_iter, regParam=0.0,
@@ -132,13 +126,36 @@ def fit_verdict_model(train: DataFrame, params: ModelParams = ModelParams()) ->
         n_train = rows.count()
         if n_train == 0:
             raise ValueError("refusing to train on an empty corpus")
-        words = {field: stop_word_free(tokens(field)) for field in ("text", "title")}
-        embed = {field: has_frequent_word(rows, w, params.min_count) for field, w in words.items()}
-        return build_pipeline(params, n_train, embed["text"], embed["title"]).fit(rows)
+        return fit_stages(build_pipeline(params, n_train).getStages(), rows)
     finally:
         rows.unpersist()
 
 
+def fit_stages(stages: list, rows: DataFrame) -> PipelineModel:
+    """Fit the stages in order, as ``Pipeline.fit`` does, except that an embedding
+    whose vocabulary is empty (no word reaches the minimum count) becomes the
+    zero embedding instead of failing the whole fit."""
+    fitted, current = [], rows
+    for i, stage in enumerate(stages):
+        if isinstance(stage, Word2Vec):
+            try:
+                models = [stage.fit(current)]
+            except Exception as err:
+                if "vocabulary size should be > 0" not in str(err):
+                    raise
+                models = zero_embedding(stage.getOutputCol(), stage.getVectorSize())
+        elif isinstance(stage, Estimator):
+            models = [stage.fit(current)]
+        else:
+            models = [stage]
+        for model in models:
+            fitted.append(model)
+            if i < len(stages) - 1:
+                current = model.transform(current)
+    return PipelineModel(stages=fitted)
+
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Persist the fitted pipeline at ``path``, replacing a model saved there before.
 

@@ -11,6 +11,9 @@ winning.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,13 +106,14 @@ def _existing_ids(articles: DataFrame) -> DataFrame:
     return articles.select("id").where(F.col("id").isNotNull())
 
 
-def classify_accepted(submissions: DataFrame, articles: DataFrame) -> DataFrame:
-    """Accepted submissions with ``is_edit``: true when their id names a stored article.
+def classify(checked: DataFrame, articles: DataFrame) -> DataFrame:
+    """Accepted rows of validated submissions with ``is_edit``: true when their id names a stored article.
 
-    The membership test is a left semi/anti join on the id, planned by Catalyst:
-    AQE turns it into a broadcast join only when the measured id list is small.
+    An id of 0 never names one. The membership test is a left join on the id
+    list, planned by Catalyst: AQE broadcasts the id list only when its
+    measured size is under the broadcast threshold, and sort-merges otherwise.
     """
-    accepted = validated_submissions(submissions).where(F.col("accepted")).drop("accepted")
+    accepted = checked.where(F.col("accepted")).drop("accepted")
     ids = _existing_ids(articles).where(F.col("id") != 0).withColumn("is_edit", F.lit(True))
     return (
         accepted.join(ids, on="id", how="left")
@@ -117,31 +121,62 @@ def classify_accepted(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def assign_article_ids(submissions: DataFrame, articles: DataFrame) -> DataFrame:
-    """``request_id, id``: dense new ids max+1, max+2, ... in order of received_at, request_id.
-
-    New submissions are accepted ones whose id is null, 0 or absent from the table.
-    Numbering is distributed: a range-partitioned sort, a count per partition and
-    a running offset (see ``dense_rank_after``), never a single-task window.
-    """
-    return new_articles(submissions, articles).select("request_id", "id")
+def classify_accepted(submissions: DataFrame, articles: DataFrame) -> DataFrame:
+    return classify(validated_submissions(submissions), articles)
 
 
-def latest_edits(submissions: DataFrame, articles: DataFrame) -> DataFrame:
+def _latest_edits(classified: DataFrame) -> DataFrame:
     """Per edited article id, the trimmed values of its latest accepted edit.
 
     Latest by received_at, ties by the largest request_id. ``max`` over a struct
     is a partial (map-side) aggregate, so a much-edited article is not a hot task.
     """
-    edits = classify_accepted(submissions, articles).where(F.col("is_edit"))
     best = F.max(F.struct("received_at", "request_id", "titolo", "testo", "autore")).alias("w")
     return (
-        edits.groupBy("id")
+        classified.where(F.col("is_edit"))
+        .groupBy("id")
         .agg(best)
         .select("id", "w.autore", "w.titolo", "w.testo", F.col("w.request_id").alias("request_id"))
     )
 
 
+def _upsert(articles: DataFrame, classified: DataFrame) -> DataFrame:
+    incoming = _latest_edits(classified).select(
+        "id",
+        F.col("autore").alias("new_autore"),
+        F.col("titolo").alias("new_titolo"),
+        F.col("testo").alias("new_testo"),
+        F.lit(True).alias("edited"),
+    )
+    joined = articles.select(*ARTICLE_COLUMNS).join(incoming, on="id", how="left")
+    edited = F.coalesce(F.col("edited"), F.lit(False))
+    return joined.select(
+        "id",
+        *[F.when(edited, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in ARTICLE_COLUMNS[1:]],
+    )
+
+
+def _new_articles(classified: DataFrame, articles: DataFrame) -> DataFrame:
+    start = articles.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    new = classified.where(~F.col("is_edit")).select("request_id", "received_at", "titolo", "testo", "autore")
+    numbered = dense_rank_after(new, order_by=["received_at", "request_id"], start=start)
+    return numbered.select(F.col("rank").alias("id"), "autore", "titolo", "testo", "request_id")
+
+
+def assign_article_ids(submissions: DataFrame, articles: DataFrame) -> DataFrame:
+    """``request_id, id``: dense new ids max+1, max+2, ... in order of received_at, request_id.
+
+    New submissions are accepted ones whose id is null, 0 or absent from the table.
+    Numbering is distributed: a range-partitioned sort, a count per partition and
+    a running offset (see ``dense_rank_after``), never a single-task window.
+    """
+    return new_articles(submissions, articles).select("request_id", "id")
+
+
+def latest_edits(submissions: DataFrame, articles: DataFrame) -> DataFrame:
+    return _latest_edits(classify_accepted(submissions, articles))
+
+
 def edit_activity(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     """Per edited article: ``id, n_edits, first_at, last_at, winner``."""
     edits = classify_accepted(submissions, articles).where(F.col("is_edit"))
@@ -155,44 +190,50 @@ def edit_activity(submissions: DataFrame, articles: DataFrame) -> DataFrame:
 
 def upsert_articles(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     """Every article, replaced by its latest accepted edit where one exists."""
-    incoming = latest_edits(submissions, articles).select(
-        "id",
-        F.col("autore").alias("new_autore"),
-        F.col("titolo").alias("new_titolo"),
-        F.col("testo").alias("new_testo"),
-        F.lit(True).alias("edited"),
-    )
-    joined = articles.select(*ARTICLE_COLUMNS).join(incoming, on="id", how="left")
-    edited = F.coalesce(F.col("edited"), F.lit(False))
-    return joined.select(
-        "id",
-        *[F.when(edited, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in ARTICLE_COLUMNS[1:]],
-    )
+    return _upsert(articles, classify_accepted(submissions, articles))
 
 
 def new_articles(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     """Accepted new submissions as article rows with their assigned ids, plus request_id."""
-    new = classify_accepted(submissions, articles).where(~F.col("is_edit"))
-    start = articles.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = dense_rank_after(new.select("request_id", "received_at", "titolo", "testo", "autore"),
-                                order_by=["received_at", "request_id"], start=start)
-    return numbered.select(F.col("rank").alias("id"), "autore", "titolo", "testo", "request_id")
+    return _new_articles(classify_accepted(submissions, articles), articles)
+
+
+def accepted_article_ids(submissions: DataFrame, articles: DataFrame) -> DataFrame:
+    """``request_id, id`` of every accepted request: the existing id of an edit, the new id otherwise."""
+    classified = classify_accepted(submissions, articles)
+    edits = classified.where(F.col("is_edit")).select("request_id", "id")
+    return edits.unionByName(_new_articles(classified, articles).select("request_id", "id"))
+
+
+@dataclass
+class IntakeResult:
+    """The outputs of one intake. They share persisted inputs; call ``release`` once written."""
+
+    table_after: DataFrame
+    rejects: DataFrame
+    accepted_ids: DataFrame
+    _cached: tuple
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
 
 
-def intake(submissions: DataFrame, articles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Run one intake: ``(table_after, rejects, accepted_ids)``.
+def intake(submissions: DataFrame, articles: DataFrame) -> IntakeResult:
+    """Run one intake: the table after edits and new articles, the rejects
+    (``request_id, errors``) and the article id of every accepted request.
 
-    ``table_after`` is the article table after edits and new articles,
-    ``rejects`` holds ``request_id, errors`` and ``accepted_ids`` maps every
-    accepted request to its article id (the existing one for an edit).
+    Deduplication, trimming and the edit/new split are computed once and
+    persisted for the three outputs.
     """
-    upserted = upsert_articles(submissions, articles)
-    created = new_articles(submissions, articles)
-    table_after = upserted.unionByName(created.select(*ARTICLE_COLUMNS))
-    rejects = submission_errors(submissions).select("request_id", "errors")
-    edits = classify_accepted(submissions, articles).where(F.col("is_edit")).select("request_id", "id")
+    checked = validated_submissions(submissions).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify(checked, articles).persist(StorageLevel.MEMORY_AND_DISK)
+    created = _new_articles(classified, articles)
+    table_after = _upsert(articles, classified).unionByName(created.select(*ARTICLE_COLUMNS))
+    rejects = checked.where(~F.col("accepted")).select("request_id", error_map().alias("errors"))
+    edits = classified.where(F.col("is_edit")).select("request_id", "id")
     accepted_ids = edits.unionByName(created.select("request_id", "id"))
-    return table_after, rejects, accepted_ids
+    return IntakeResult(table_after, rejects, accepted_ids, (checked, classified))
 
 
 def receipts(accepted_ids: DataFrame, base: str = DEFAULT_RECEIPT_BASE) -> DataFrame:

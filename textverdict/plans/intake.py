@@ -51,8 +51,8 @@ def upsert_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_receipts(spark: SparkSession, data_dir: str,
                      base: str = ops.DEFAULT_RECEIPT_BASE) -> DataFrame:
     """Per accepted request: its article id and the address of the stored article."""
-    _, _, accepted_ids = ops.intake(tables.submissions(spark, data_dir), tables.articles(spark, data_dir))
-    return ops.receipts(accepted_ids, base)
+    accepted = ops.accepted_article_ids(tables.submissions(spark, data_dir), tables.articles(spark, data_dir))
+    return ops.receipts(accepted, base)
 
 
 def check_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +69,14 @@ def intake_submissions(spark: SparkSession, data_dir: str, store_dir: str | None
     the old table or the new one, never half of it. Returns the new table.
     """
     store = ArticleStore(store_dir or fresh_dir(spark, "article-store"))
-    table_after, rejects, accepted_ids = ops.intake(
-        tables.submissions(spark, data_dir), tables.articles(spark, data_dir))
+    result = ops.intake(tables.submissions(spark, data_dir), tables.articles(spark, data_dir))
     version = store.new_version_dir()
-    rejects.write.parquet(f"{version}/rejects")
-    ops.receipts(accepted_ids, base).write.parquet(f"{version}/receipts")
-    table_after.write.parquet(f"{version}/articles")
+    try:
+        result.rejects.write.parquet(f"{version}/rejects")
+        ops.receipts(result.accepted_ids, base).write.parquet(f"{version}/receipts")
+        result.table_after.write.parquet(f"{version}/articles")
+    finally:
+        result.release()
     store.commit(version)
     return store.read_articles(spark)
 
