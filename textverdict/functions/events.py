@@ -87,7 +87,7 @@ def serialize_event(id_col: Column, titolo: Column, autore: Column, testo: Colum
 
 def event_time(data: Column) -> Column:
     """The ``@timestamp`` text as a timestamp, or null when it is not a valid extraction time."""
-    micros = F.unix_micros(F.to_timestamp(F.regexp_replace(data, "Z$", "+0000"), "yyyy-MM-dd'T'HH:mm:ss.SSSZ"))
+    micros = F.unix_micros(F.try_to_timestamp(F.regexp_replace(data, "Z$", "+0000"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")))
     return F.when(data.rlike(EVENT_TIME_PATTERN), F.timestamp_micros(micros))
 
 

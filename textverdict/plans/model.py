@@ -48,7 +48,7 @@ def trained_model(spark: SparkSession, data_dir: str,
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), params)
     if key not in _FITTED:
         path = f"{fresh_dir(spark, 'model')}/verdict-model"
-        model, report = train_and_evaluate(tables.corpus(spark, data_dir), path, params, show_preview=False)
+        model, report = train_and_evaluate(tables.corpus(spark, data_dir), path, params)
         _FITTED[key] = (model, path, report)
     return _FITTED[key]
 
