@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from textverdict.functions.labels import label_index, split_bucket, split_name
 from textverdict.functions.stopwords import ENGLISH_STOP_WORDS
 from textverdict.functions.text import tokens
+from textverdict.operators.topk import top_k_by_count
 
 #: Largest bag-of-words vocabulary, as Spark's CountVectorizer keeps by default.
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -81,13 +82,17 @@ def term_counts(corpus: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> Data
     """``id, term, count`` for each text and vocabulary term it contains.
 
     The vocabulary is the ``vocab_size`` terms with the largest corpus count
-    (ties by term), as a bag-of-words vectorizer keeps it. Counting per (id,
-    term) and per term are both partial aggregates.
+    (ties by term), as a bag-of-words vectorizer keeps it; when the corpus has
+    fewer terms, all are kept and no join is needed. Counting per (id, term)
+    and per term are both partial aggregates, and the top terms are found
+    without a single-task merge (see ``top_k_by_count``).
     """
     words = text_words(corpus)
     per_doc = words.groupBy("id", F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("count"))
-    totals = per_doc.groupBy("term").agg(F.sum("count").alias("total"))
-    vocabulary = totals.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size).select("term")
+    totals = words.groupBy(F.col("word").alias("term")).agg(F.count(F.lit(1)).alias("total"))
+    if totals.count() <= vocab_size:
+        return per_doc.select("id", "term", "count")
+    vocabulary = top_k_by_count(totals, "term", "total", vocab_size)
     return per_doc.join(vocabulary, on="term", how="left_semi").select("id", "term", "count")
 
 
