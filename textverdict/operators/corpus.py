@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from textverdict.functions.labels import label_index, split_bucket, split_name
 from textverdict.functions.stopwords import ENGLISH_STOP_WORDS
 from textverdict.functions.text import tokens
+from textverdict.operators.skew import skew_join
 from textverdict.operators.topk import top_k_by_count
 
 #: Largest bag-of-words vocabulary, as Spark's CountVectorizer keeps by default.
@@ -144,8 +145,10 @@ def word_vector_vocabulary(corpus: DataFrame, min_count: int = DEFAULT_MIN_COUNT
 def embedding_coverage(corpus: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
     """Per usable row: words of text and title, and how many of them have a vector."""
     rows = modelling_rows(corpus)
-    vocabulary = word_vector_vocabulary(corpus, min_count).select("field", "word", F.lit(1).alias("known"))
-    words = field_words(rows).join(vocabulary, on=["field", "word"], how="left")
+    vocabulary = word_vector_vocabulary(corpus, min_count).select(
+        F.concat_ws("\u0000", "field", "word").alias("field_word"), F.lit(1).alias("known"))
+    words = skew_join(field_words(rows).withColumn("field_word", F.concat_ws("\u0000", "field", "word")),
+                      vocabulary, "field_word", how="left")
     known = F.coalesce(F.col("known"), F.lit(0))
     counted = words.groupBy("id").agg(
         F.count_if(F.col("field") == "text").alias("n_text"),
@@ -171,5 +174,5 @@ def conflicting_labels(corpus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_copies"),
         F.count_if(F.col("label_index") == 1.0).alias("n_fake"),
     ).where((F.col("n_fake") > 0) & (F.col("n_fake") < F.col("n_copies")))
-    return rows.join(groups, on="content_key", how="inner").select(
+    return skew_join(rows, groups, "content_key", how="inner").select(
         "id", "label", "label_index", "n_copies", "n_fake")

@@ -26,6 +26,7 @@ from textverdict.functions.text import (
     utf8_bytes,
 )
 from textverdict.operators.numbering import dense_rank_after
+from textverdict.operators.skew import skew_join
 
 TEXT_FIELDS = ("titolo", "testo", "autore")
 ARTICLE_COLUMNS = ("id", "autore", "titolo", "testo")
@@ -109,16 +110,17 @@ def _existing_ids(articles: DataFrame) -> DataFrame:
 def classify(checked: DataFrame, articles: DataFrame) -> DataFrame:
     """Accepted rows of validated submissions with ``is_edit``: true when their id names a stored article.
 
-    An id of 0 never names one. The membership test is a left join on the id
-    list, planned by Catalyst: AQE broadcasts the id list only when its
-    measured size is under the broadcast threshold, and sort-merges otherwise.
+    Null and 0 ids never name one and skip the join entirely (most submissions
+    are new, and null keys would all land in one task). The others are joined
+    to the id list, much-edited articles through a broadcast of their ids.
     """
     accepted = checked.where(F.col("accepted")).drop("accepted")
     ids = _existing_ids(articles).where(F.col("id") != 0).withColumn("is_edit", F.lit(True))
-    return (
-        accepted.join(ids, on="id", how="left")
-        .withColumn("is_edit", F.coalesce(F.col("is_edit"), F.lit(False)))
-    )
+    candidates = accepted.where(F.col("id").isNotNull() & (F.col("id") != 0))
+    fresh = accepted.where(F.col("id").isNull() | (F.col("id") == 0)).withColumn("is_edit", F.lit(False))
+    matched = skew_join(candidates, ids, "id", how="left").withColumn(
+        "is_edit", F.coalesce(F.col("is_edit"), F.lit(False)))
+    return matched.unionByName(fresh)
 
 
 def classify_accepted(submissions: DataFrame, articles: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Article lookups by id: answering requests and measuring them.
 
 Lookups are heavily skewed (one article may draw a fifth of all requests), so
-the per-request answer relies on AQE's skew-join split, and every report
-pre-aggregates requests per id before touching the article table.
+the per-request answer joins hot ids from a broadcast of their rows, and every
+report pre-aggregates requests per id before touching the article table.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textverdict.functions.events import utc_day
+from textverdict.operators.skew import skew_join
 
 
 def article_by_id(articles: DataFrame, article_id: int | None) -> DataFrame:
@@ -21,10 +22,14 @@ def article_by_id(articles: DataFrame, article_id: int | None) -> DataFrame:
 
 
 def lookup_articles(lookups: DataFrame, articles: DataFrame) -> DataFrame:
-    """One row per request, repeats kept: the article's fields or a not-found row."""
+    """One row per request, repeats kept: the article's fields or a not-found row.
+
+    Null ids skip the join, and the most requested articles are joined from a
+    broadcast of just their rows (see ``skew_join``), so no task holds a hot id.
+    """
     stored = articles.select(
         F.col("id").alias("article_id"), "autore", "titolo", "testo", F.lit(True).alias("found"))
-    return lookups.join(stored, on="article_id", how="left").select(
+    return skew_join(lookups, stored, "article_id", how="left").select(
         "requested_at", "article_id", F.coalesce(F.col("found"), F.lit(False)).alias("found"),
         "autore", "titolo", "testo",
     )
