@@ -23,3 +23,13 @@ def test_skew_join_equals_a_plain_join(spark, how):
 def test_hot_keys_are_the_heavy_ones(spark):
     left = spark.createDataFrame([(1,)] * 50 + [(None,)] * 50 + [(k,) for k in range(2, 952)], "k long")
     assert hot_keys(left, "k", 0.01) == [1]
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_measured_small_side_is_broadcast_and_joins_the_same(spark, how):
+    left = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 50 + [None] * 5 + list(range(2, 40)))],
+                                 "k long, i long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(1, 30)], "k long, v string")
+    got = sorted(map(tuple, skew_join(left, right, "k", how=how, measure_right=True).collect()), key=repr)
+    want = sorted(map(tuple, left.join(right, "k", how).select("k", "i", "v").collect()), key=repr)
+    assert got == want

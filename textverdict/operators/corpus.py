@@ -148,7 +148,7 @@ def embedding_coverage(corpus: DataFrame, min_count: int = DEFAULT_MIN_COUNT) ->
     vocabulary = word_vector_vocabulary(corpus, min_count).select(
         F.concat_ws("\u0000", "field", "word").alias("field_word"), F.lit(1).alias("known"))
     words = skew_join(field_words(rows).withColumn("field_word", F.concat_ws("\u0000", "field", "word")),
-                      vocabulary, "field_word", how="left")
+                      vocabulary, "field_word", how="left", measure_right=True)
     known = F.coalesce(F.col("known"), F.lit(0))
     counted = words.groupBy("id").agg(
         F.count_if(F.col("field") == "text").alias("n_text"),
@@ -174,5 +174,5 @@ def conflicting_labels(corpus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_copies"),
         F.count_if(F.col("label_index") == 1.0).alias("n_fake"),
     ).where((F.col("n_fake") > 0) & (F.col("n_fake") < F.col("n_copies")))
-    return skew_join(rows, groups, "content_key", how="inner").select(
+    return skew_join(rows, groups, "content_key", how="inner", measure_right=True).select(
         "id", "label", "label_index", "n_copies", "n_fake")

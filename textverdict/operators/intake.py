@@ -118,7 +118,7 @@ def classify(checked: DataFrame, articles: DataFrame) -> DataFrame:
     ids = _existing_ids(articles).where(F.col("id") != 0).withColumn("is_edit", F.lit(True))
     candidates = accepted.where(F.col("id").isNotNull() & (F.col("id") != 0))
     fresh = accepted.where(F.col("id").isNull() | (F.col("id") == 0)).withColumn("is_edit", F.lit(False))
-    matched = skew_join(candidates, ids, "id", how="left").withColumn(
+    matched = skew_join(candidates, ids, "id", how="left", measure_right=True).withColumn(
         "is_edit", F.coalesce(F.col("is_edit"), F.lit(False)))
     return matched.unionByName(fresh)
 

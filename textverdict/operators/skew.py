@@ -11,6 +11,11 @@ large share of the rows (a fifth of lookups ask for one article). Here:
   (one per key) are broadcast, and their left rows join map-side without a
   shuffle;
 - everything else is an ordinary shuffle join, planned by Catalyst and AQE.
+
+When the right-hand table is small, measuring it is cheaper than looking for
+hot keys: with ``measure_right`` its exact size is computed first and, under
+``broadcast_limit`` bytes, the whole of it is broadcast, so every key, hot or
+not, joins map-side in one pass over the left table.
 """
 
 from __future__ import annotations
@@ -20,6 +25,25 @@ from pyspark.sql import functions as F
 
 #: A key counts as hot when it holds at least this share of the left rows.
 DEFAULT_HOT_SHARE = 0.01
+#: Largest measured right-hand table that is broadcast whole.
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """An upper bound of the table's size: bytes of every string and binary value, 8 per other value."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() in ("string", "binary"):
+            sizes.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)))
+        else:
+            sizes.append(F.count(F.lit(1)) * F.lit(8))
+    if not sizes:
+        return 0
+    total = sizes[0]
+    for size in sizes[1:]:
+        total = total + size
+    return int(df.agg(total.alias("b")).first()["b"] or 0)
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
@@ -32,13 +56,17 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> l
 
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-              hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+              hot_share: float = DEFAULT_HOT_SHARE, measure_right: bool = False,
+              broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """``left.join(right, key, how)`` for ``how`` in ('left', 'inner'), with ``right``
     holding at most one row per key."""
     if how not in ("left", "inner"):
         raise ValueError("skew_join supports left and inner joins")
     out_cols = left.columns + [c for c in right.columns if c != key]
     keyed = left.where(F.col(key).isNotNull())
+    if measure_right and measured_bytes(right) <= broadcast_limit:
+        joined = keyed.join(F.broadcast(right), on=key, how=how)
+        return _with_null_keys(left, right, key, how, joined.select(*out_cols), out_cols)
     hot = hot_keys(keyed, key, hot_share)
     if hot:
         is_hot = F.col(key).isin(hot)
@@ -47,7 +75,11 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
             keyed.where(~is_hot).join(right.where(~is_hot), on=key, how=how))
     else:
         joined = keyed.join(right, on=key, how=how)
-    joined = joined.select(*out_cols)
+    return _with_null_keys(left, right, key, how, joined.select(*out_cols), out_cols)
+
+
+def _with_null_keys(left: DataFrame, right: DataFrame, key: str, how: str, joined: DataFrame,
+                    out_cols: list[str]) -> DataFrame:
     if how == "inner":
         return joined
     nulls = left.where(F.col(key).isNull())
