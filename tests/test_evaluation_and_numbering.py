@@ -16,7 +16,7 @@ def brute_auc(pos, neg):
     return wins / (len(pos) * len(neg))
 
 
-def test_roc_fixture_tells_the_metrics_apart(spark):
+def test_a_small_case_tells_the_metrics_apart(spark):
     pos, neg = [0.9, 0.6, 0.4], [0.7, 0.5, 0.2, 0.1]
     rows = [(1.0, s, 1.0 if s > 0.5 else 0.0) for s in pos] + [(0.0, s, 1.0 if s > 0.5 else 0.0) for s in neg]
     df = spark.createDataFrame(rows, "y double, s double, p double")

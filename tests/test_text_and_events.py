@@ -28,7 +28,7 @@ def test_tokens_match_the_ml_tokenizer(spark):
         assert row["ours"] == row["ml"], row["text"]
 
 
-def test_tokens_and_stop_words_fixture_values(spark):
+def test_tokens_and_stop_words_on_odd_values(spark):
     df = spark.createDataFrame([(t,) for t in ODD_TEXTS] + [(None,)], "text string")
     rows = {r["text"]: (r["t"], r["w"]) for r in df.select(
         "text", tokens("text").alias("t"), stop_word_free(tokens("text")).alias("w")).collect()}

@@ -234,7 +234,7 @@ TRAIN_FILES_SCHEMA = "n_rows BIGINT, n_train BIGINT, n_test BIGINT, auc_hard DOU
 
 def train_from_json_files(spark: SparkSession, data_dir: str, model_path: str | None = None,
                           seed: int = 42, params: ModelParams = ModelParams()) -> DataFrame:
-    """Train as the original job does: from the labelled JSON files, with a seeded random 70/30 split.
+    """Train from the labelled JSON files as delivered, with a seeded random 70/30 split.
 
     Malformed files are dropped whole (and counted); training on zero rows is
     refused; the model is saved before it is evaluated.

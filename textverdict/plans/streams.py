@@ -36,8 +36,8 @@ from textverdict.streaming.scoring import (
 )
 from textverdict.streaming.windows import start_window_counts, windowed_counts
 
-#: Messages per micro-batch of the original scoring job.
-REFERENCE_BATCH_CAP = 5
+#: Default cap of messages per micro-batch for the capped scoring jobs.
+DEFAULT_BATCH_CAP = 5
 #: Allowed lateness of broker time in the windowed counts.
 LATENESS = "2 hours"
 
@@ -100,7 +100,7 @@ def scoring_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 3,
-                              max_per_trigger: int = REFERENCE_BATCH_CAP) -> DataFrame:
+                              max_per_trigger: int = DEFAULT_BATCH_CAP) -> DataFrame:
     """Stop the scoring stream after some committed batches, restart it on the same checkpoint
     and finish; every message's verdict ends up in the index exactly once."""
     run = fresh_dir(spark, "score-resume")
@@ -141,7 +141,7 @@ def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int = REFERENCE_BATCH_CAP) -> DataFrame:
+def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int = DEFAULT_BATCH_CAP) -> DataFrame:
     """Drain the topic with at most ``max_per_trigger`` messages per micro-batch and report each batch."""
     run = fresh_dir(spark, "batch-sizes")
 
