@@ -118,6 +118,8 @@ def events_per_hour(events: DataFrame) -> DataFrame:
     offset. Instead of a window over each payload (one task per hot payload), the
     replays of an hour are its non-null messages minus the distinct payloads
     whose first message falls in that hour; both sides are partial aggregates.
+    Payloads are grouped by their SHA-256 digest and length, so the shuffle
+    carries a few dozen bytes per distinct payload rather than the payload.
     """
     parsed = rejection_reason(parse_events(events, keep=("kafka_offset", "kafka_ts", "value")))
     per_hour = parsed.groupBy(utc_hour(F.col("kafka_ts")).alias("hour")).agg(
@@ -127,7 +129,7 @@ def events_per_hour(events: DataFrame) -> DataFrame:
     )
     firsts = (
         events.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("digest"), F.octet_length("value").alias("n_bytes"))
         .agg(F.min(F.struct("kafka_offset", "kafka_ts")).getField("kafka_ts").alias("first_ts"))
         .groupBy(utc_hour(F.col("first_ts")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_first"))
