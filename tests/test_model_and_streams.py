@@ -158,3 +158,12 @@ def test_distinct_author_estimate_is_within_five_percent(spark, sf001):
         F.to_date("kafka_ts").alias("day")).agg(F.countDistinct("autore").alias("n")).collect()}
     for r in topic.distinct_authors_per_day_approx(spark, sf001).collect():
         assert abs(r["n_authors"] - exact[r["day"]]) <= 0.05 * exact[r["day"]]
+
+
+def test_edited_articles_are_compared_version_by_version(spark, sf001):
+    rows = model.verdicts_changed_by_edits(spark, sf001).collect()
+    changed = topic.reconcile_topic_with_table(spark, sf001).where("status = 'changed'").count()
+    assert len(rows) <= changed
+    for r in rows:
+        assert r["verdict_changed"] == (r["published_verdict"] != r["current_verdict"])
+        assert 0.5 <= r["published_confidence"] <= 1.0 and 0.5 <= r["current_confidence"] <= 1.0

@@ -261,3 +261,32 @@ def train_from_json_files(spark: SparkSession, data_dir: str, model_path: str |
             [(n_rows, n_train, n_rows - n_train, metrics["auc_hard"], metrics["auc_score"])], TRAIN_FILES_SCHEMA)
     finally:
         rows.unpersist()
+
+
+def verdicts_changed_by_edits(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Articles edited after they were published, with the verdict of each version.
+
+    Extraction publishes inserts only, so an edit made after publication is
+    never scored by the stream. This compares the latest published version of
+    each article on the topic with the stored one, for the articles that differ
+    in title or text and have both on both sides, and flags those whose verdict
+    would change.
+    """
+    from textverdict.operators.topic import latest_event_per_article
+
+    model = load_model(model_path or trained_model(spark, data_dir)[1])
+    published = latest_event_per_article(tables.article_events(spark, data_dir)).select(
+        "id", F.col("titolo").alias("p_titolo"), F.col("testo").alias("p_testo"))
+    stored = tables.articles(spark, data_dir).select("id", "titolo", "testo")
+    edited = stored.join(published, on="id", how="inner").where(
+        F.col("titolo").isNotNull() & F.col("testo").isNotNull()
+        & F.col("p_titolo").isNotNull() & F.col("p_testo").isNotNull()
+        & (~F.col("titolo").eqNullSafe(F.col("p_titolo")) | ~F.col("testo").eqNullSafe(F.col("p_testo"))))
+    before = with_verdict(score(model, edited.select(
+        "id", F.col("p_titolo").alias("title"), F.col("p_testo").alias("text")))).select(
+        "id", F.col("risultato").alias("published_verdict"), F.col("Probabilita").alias("published_confidence"))
+    after = with_verdict(score(model, edited.select(
+        "id", F.col("titolo").alias("title"), F.col("testo").alias("text")))).select(
+        "id", F.col("risultato").alias("current_verdict"), F.col("Probabilita").alias("current_confidence"))
+    return before.join(after, on="id", how="inner").withColumn(
+        "verdict_changed", F.col("published_verdict") != F.col("current_verdict"))
