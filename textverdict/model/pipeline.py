@@ -11,7 +11,9 @@ Eight stages, fitted in order on the training split only:
 7     LogisticRegression, binary, unregularized, standardized, threshold 0.5
 
 Only built-in stages are used, so a saved model loads with plain
-``PipelineModel.load`` anywhere.
+``PipelineModel.load`` anywhere. When no word of a field is frequent enough
+to get a vector, that field's Word2Vec stage is replaced by two stages that
+give every row a zero vector (see ``fit_stages``).
 """
 
 from __future__ import annotations
@@ -57,8 +59,8 @@ class ModelParams:
     seed: int = 42
     #: Word2Vec partitions; None picks one per ``rows_per_partition`` training rows,
     #: at most ``max_word2vec_partitions``. The count follows the data, not the
-    #: cluster, so the same corpus gives the same vectors anywhere; a small corpus
-    #: trains as a single task. Partitions train on their share of the rows and
+    #: cluster, so the same corpus is split the same way on any cluster; a small
+    #: corpus trains as a single task and is then exactly repeatable. Partitions train on their share of the rows and
     #: their models are averaged, and that exchange grows with partitions times
     #: vocabulary, hence the upper bound (every row still trains).
     word2vec_partitions: int | None = None
