@@ -19,7 +19,7 @@ EVENT_SCHEMA = "id BIGINT, titolo STRING, autore STRING, testo STRING, `@timesta
 #: Extraction time format, always rendered in UTC.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 #: A valid extraction time, as a pattern on the text.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 
 EVENT_FIELDS = ("id", "titolo", "autore", "testo", "data")
 
@@ -40,7 +40,7 @@ def is_json_object(text: Column) -> Column:
     text must also start with its opening brace and end with its closing one.
     """
     return F.coalesce(
-        F.json_object_keys(text).isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"),
+        F.json_object_keys(text).isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z"),
         F.lit(False),
     )
 
@@ -87,7 +87,7 @@ def serialize_event(id_col: Column, titolo: Column, autore: Column, testo: Colum
 
 def event_time(data: Column) -> Column:
     """The ``@timestamp`` text as a timestamp, or null when it is not a valid extraction time."""
-    micros = F.unix_micros(F.try_to_timestamp(F.regexp_replace(data, "Z$", "+0000"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")))
+    micros = F.unix_micros(F.try_to_timestamp(F.regexp_replace(data, r"Z\z", "+0000"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSZ")))
     return F.when(data.rlike(EVENT_TIME_PATTERN), F.timestamp_micros(micros))
 
 
