@@ -14,7 +14,7 @@ from textverdict.plans.model import trained_model
 from textverdict.sources import tables
 from textverdict.sources.index_sink import read_documents
 from textverdict.sources.topic_source import read_event_stream
-from textverdict.streaming.scoring import VERDICT_DOC_SCHEMA, start_scoring
+from textverdict.streaming.scoring import REJECT_SCHEMA, VERDICT_DOC_SCHEMA, index_dir, rejects_dir, start_scoring
 
 
 def _topic_copy(spark, data_dir: str) -> str:
@@ -43,15 +43,14 @@ def test_a_first_start_at_latest_skips_the_backlog(spark, sf0001):
     next_offset = tables.article_events(spark, sf0001).agg(F.max("kafka_offset")).first()[0] + 1
     model, _, _ = trained_model(spark, sf0001)
     run = tempfile.mkdtemp(prefix="latest-")
-    query = start_scoring(read_event_stream(spark, folder, starting="latest"), model,
-                          f"{run}/index", f"{run}/rejects", f"{run}/cp")
+    query = start_scoring(read_event_stream(spark, folder, starting="latest"), model, f"{run}/delivery", f"{run}/cp")
     try:
         query.processAllAvailable()
         _append_messages(folder, next_offset, 3)
         query.processAllAvailable()
     finally:
         query.stop()
-    docs = read_documents(spark, f"{run}/index", "kafka_offset", schema=VERDICT_DOC_SCHEMA).collect()
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA).collect()
     assert sorted(r["kafka_offset"] for r in docs) == [next_offset, next_offset + 1, next_offset + 2]
 
 
@@ -64,13 +63,13 @@ def test_a_restart_resumes_after_the_last_committed_message(spark, sf0001):
     for extra in (0, 2):
         if extra:
             _append_messages(folder, next_offset, extra)
-        query = start_scoring(read_event_stream(spark, folder), model, f"{run}/index", f"{run}/rejects", f"{run}/cp")
+        query = start_scoring(read_event_stream(spark, folder), model, f"{run}/delivery", f"{run}/cp")
         try:
             query.processAllAvailable()
         finally:
             query.stop()
-    index = spark.read.parquet(f"{run}/index")
-    rejects = spark.read.parquet(f"{run}/rejects")
+    index = spark.read.parquet(index_dir(f"{run}/delivery"))
+    rejects = read_documents(spark, rejects_dir(f"{run}/delivery"), "kafka_offset", schema=REJECT_SCHEMA)
     offsets = [r["kafka_offset"] for r in index.select("kafka_offset").collect()]
     assert len(offsets) == len(set(offsets))
     assert len(offsets) + rejects.count() == n_backlog + 2

@@ -31,6 +31,8 @@ from textverdict.sources.topic_source import read_event_stream
 from textverdict.streaming.scoring import (
     REJECT_SCHEMA,
     VERDICT_DOC_SCHEMA,
+    index_dir,
+    rejects_dir,
     start_scoring,
     verdicts_of,
 )
@@ -60,13 +62,14 @@ def _model(spark: SparkSession, data_dir: str, model_path: str | None):
     return load_model(model_path or trained_model(spark, data_dir)[1])
 
 
-def run_scoring(spark: SparkSession, topic_path: str, model_path: str, index_dir: str, rejects_dir: str,
+def run_scoring(spark: SparkSession, topic_path: str, model_path: str, delivery_dir: str,
                 checkpoint: str, starting: str = "earliest", max_per_trigger: int | None = None,
                 console_rows: int = 20, stop_after_batches: int | None = None) -> None:
-    """Score a topic table as a stream into the index; optionally stop after some committed batches."""
+    """Score a topic table as a stream into a delivery folder (verdict index and rejects);
+    optionally stop after some committed batches."""
     model = load_model(model_path)
     events = read_event_stream(spark, topic_path, starting, max_per_trigger)
-    query = start_scoring(events, model, index_dir, rejects_dir, checkpoint, console_rows)
+    query = start_scoring(events, model, delivery_dir, checkpoint, console_rows)
     if stop_after_batches is None:
         _drain(query)
         return
@@ -88,15 +91,15 @@ def score_event_stream(spark: SparkSession, data_dir: str, model_path: str | Non
     """Score every message of the topic from its first offset; verdicts to the index and the console."""
     run = run_dir or fresh_dir(spark, "score-stream")
     path = model_path or trained_model(spark, data_dir)[1]
-    run_scoring(spark, _topic_path(data_dir), path, f"{run}/index", f"{run}/rejects", f"{run}/checkpoint",
+    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint",
                 max_per_trigger=max_per_trigger, console_rows=console_rows)
-    docs = read_documents(spark, f"{run}/index", "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
     return docs.select(*VERDICT_COLUMNS)
 
 
 def scoring_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
     """The quarantined messages of a scoring run: ``kafka_offset, reason``."""
-    return read_documents(spark, f"{run_dir}/rejects", "kafka_offset", schema=REJECT_SCHEMA)
+    return read_documents(spark, rejects_dir(f"{run_dir}/delivery"), "kafka_offset", schema=REJECT_SCHEMA)
 
 
 def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 3,
@@ -105,10 +108,10 @@ def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_bat
     and finish; every message's verdict ends up in the index exactly once."""
     run = fresh_dir(spark, "score-resume")
     path = trained_model(spark, data_dir)[1]
-    args = (spark, _topic_path(data_dir), path, f"{run}/index", f"{run}/rejects", f"{run}/checkpoint")
+    args = (spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint")
     run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0, stop_after_batches=stop_after_batches)
     run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0)
-    docs = read_documents(spark, f"{run}/index", "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
     return docs.select("kafka_offset", "id", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 
@@ -117,9 +120,9 @@ def score_stream_from_latest(spark: SparkSession, data_dir: str, run_dir: str |
     messages arriving after the start are scored."""
     run = run_dir or fresh_dir(spark, "score-latest")
     path = trained_model(spark, data_dir)[1]
-    run_scoring(spark, _topic_path(data_dir), path, f"{run}/index", f"{run}/rejects", f"{run}/checkpoint",
+    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint",
                 starting="latest", console_rows=0)
-    docs = read_documents(spark, f"{run}/index", "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
     return docs.select(*VERDICT_COLUMNS)
 
 
@@ -128,9 +131,8 @@ def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     with the largest offset winning, so replays and restarts overwrite instead of duplicating."""
     run = fresh_dir(spark, "score-by-article")
     path = trained_model(spark, data_dir)[1]
-    run_scoring(spark, _topic_path(data_dir), path, f"{run}/index", f"{run}/rejects", f"{run}/checkpoint",
-                console_rows=0)
-    docs = read_documents(spark, f"{run}/index", "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint", console_rows=0)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
     latest = F.max(F.struct("kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita"))
     return (
         docs.where(F.col("id").isNotNull())

@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_documents(documents: DataFrame, index_dir: str, batch_id: int) -> None:
-    documents.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(index_dir)
+def append_documents(documents: DataFrame, index_dir: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Append documents tagged with their batch id; ``partition_by`` splits them into subfolders."""
+    writer = documents.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(index_dir)
 
 
 def append_to_elasticsearch(documents: DataFrame, index: str, doc_id: str, options: dict | None = None) -> None:

@@ -1,11 +1,14 @@
 """Scoring the article topic as a stream.
 
-The model is loaded once, before the query starts. Each micro-batch is
-parsed, split into rejects (messages without a title or a text, or not a JSON
-object) and scorable messages, scored once and delivered to every sink from
-one ``foreachBatch``: the verdict index (keyed, so a redone batch overwrites
-itself), the rejects folder and, optionally, the console. Progress is kept in
-the checkpoint, so a restart resumes after the last committed batch.
+The model is loaded once, before the query starts, and applied once to the
+streaming DataFrame, so each micro-batch only runs the already-planned
+scoring. Messages that cannot be scored (not a JSON object, or without a title
+or a text) carry a rejection reason; they go through the model on empty
+strings, which cannot fail, and are routed to the rejects instead of the index.
+One ``foreachBatch`` delivers every batch to all sinks: the verdict index
+(keyed, so a redone batch overwrites itself), the rejects folder and,
+optionally, the console. Progress is kept in the checkpoint, so a restart
+resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -37,30 +40,58 @@ def verdicts_of(model: PipelineModel, parsed: DataFrame) -> DataFrame:
     return with_verdict(score(model, usable)).select(*VERDICT_DOC_COLUMNS)
 
 
-def deliver_batch(model: PipelineModel, index_dir: str, rejects_dir: str, console_rows: int = 0):
-    """The ``foreachBatch`` function: score a batch once and write it to every sink."""
+def score_events(model: PipelineModel, parsed: DataFrame) -> DataFrame:
+    """Verdict documents plus ``reason`` for every parsed message (batch or stream).
+
+    Rows with a reason are scored on empty strings and must not be used as
+    verdicts; the caller routes them by ``reason``.
+    """
+    safe = parsed.select(
+        "kafka_offset", "kafka_ts", "id", "autore", "titolo", "testo", "data", "reason",
+        F.when(F.col("reason").isNull(), F.col("titolo")).otherwise(F.lit("")).alias("title"),
+        F.when(F.col("reason").isNull(), F.col("testo")).otherwise(F.lit("")).alias("text"))
+    return with_verdict(score(model, safe)).select(*VERDICT_DOC_COLUMNS, "reason")
+
+
+def index_dir(delivery_dir: str) -> str:
+    """The verdict documents of a delivery folder."""
+    return f"{delivery_dir}/kind=verdict"
+
+
+def rejects_dir(delivery_dir: str) -> str:
+    """The quarantined messages of a delivery folder."""
+    return f"{delivery_dir}/kind=reject"
+
+
+def deliver_batch(delivery_dir: str, console_rows: int = 0):
+    """The ``foreachBatch`` function: write one scored batch to every sink.
+
+    Verdicts and rejects leave in a single write job, split into the
+    ``kind=verdict`` and ``kind=reject`` subfolders of the delivery folder.
+    """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        parsed = rejection_reason(parse_events(batch, keep=("kafka_offset", "kafka_ts"))).persist()
+        kind = F.when(F.col("reason").isNull(), F.lit("verdict")).otherwise(F.lit("reject"))
+        if not console_rows:
+            append_documents(batch.withColumn("kind", kind), delivery_dir, batch_id, partition_by="kind")
+            return
+        scored = batch.persist()
         try:
-            rejects = parsed.where(F.col("reason").isNotNull()).select("kafka_offset", "reason")
-            append_documents(rejects, rejects_dir, batch_id)
-            verdicts = verdicts_of(model, parsed).persist()
-            append_documents(verdicts, index_dir, batch_id)
-            if console_rows:
-                verdicts.drop("kafka_ts").show(console_rows, truncate=40)
-            verdicts.unpersist()
+            append_documents(scored.withColumn("kind", kind), delivery_dir, batch_id, partition_by="kind")
+            scored.where(F.col("reason").isNull()).select(*VERDICT_DOC_COLUMNS).drop("kafka_ts").show(
+                console_rows, truncate=40)
         finally:
-            parsed.unpersist()
+            scored.unpersist()
 
     return deliver
 
 
-def start_scoring(events: DataFrame, model: PipelineModel, index_dir: str, rejects_dir: str,
-                  checkpoint: str, console_rows: int = 0, query_name: str | None = None) -> StreamingQuery:
+def start_scoring(events: DataFrame, model: PipelineModel, delivery_dir: str, checkpoint: str,
+                  console_rows: int = 0, query_name: str | None = None) -> StreamingQuery:
     """Start the scoring query over a stream with the topic's columns."""
-    writer = (events.select("kafka_offset", "kafka_ts", "value").writeStream
-              .foreachBatch(deliver_batch(model, index_dir, rejects_dir, console_rows))
+    parsed = rejection_reason(parse_events(events, keep=("kafka_offset", "kafka_ts")))
+    writer = (score_events(model, parsed).writeStream
+              .foreachBatch(deliver_batch(delivery_dir, console_rows))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
