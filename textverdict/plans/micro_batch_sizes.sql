@@ -1,0 +1,6 @@
+WITH o AS (
+  SELECT kafka_offset, (row_number() OVER (ORDER BY kafka_offset) - 1) // 5 AS batch_no FROM article_events
+)
+SELECT batch_no::BIGINT AS batch_no, count(*) AS n_messages, min(kafka_offset) AS first_offset,
+       max(kafka_offset) AS last_offset
+FROM o GROUP BY batch_no
