@@ -12,6 +12,8 @@ from textverdict.functions.stopwords import ENGLISH_STOP_WORDS
 from textverdict.functions.text import fold_author, tokens, trim_outer
 from textverdict.operators.corpus import stop_word_free
 
+# Strings made up for the test: doubled, leading and trailing white space, empty
+# and blank values, curly apostrophes, control separators and non-ASCII letters.
 ODD_TEXTS = ["The  Cat, sat.", " a b  ", "a\n\nb", "", "   ", "a b", "Don't don’t THE the,",
              "x\x0by\x0cz\rw", "\tLead", "ÉCOLE Straße"]
 
@@ -43,6 +45,7 @@ def test_tokens_and_stop_words_on_odd_values(spark):
 
 
 def test_trim_removes_unicode_outer_space_only(spark):
+    # Values made up for the test, with the outer white space submissions carry.
     values = [" An pent　", "\tGlot Sciquuzaint﻿", " ", "\t\n", "a  b", None, " x "]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     out = [r[0] for r in df.select(trim_outer("v")).collect()]
@@ -52,6 +55,7 @@ def test_trim_removes_unicode_outer_space_only(spark):
 
 
 def test_author_folding_ignores_case_space_and_unicode_form(spark):
+    # Author names made up for the test, in several spellings of the same name.
     forms = ["Desk Centrale", " desk centrale\t", "DESK CENTRALE　", "José", "José", " "]
     df = spark.createDataFrame([(v,) for v in forms], "v string")
     keys = [r[0] for r in df.select(fold_author("v")).collect()]
