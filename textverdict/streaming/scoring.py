@@ -13,6 +13,8 @@ resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,23 +65,31 @@ def rejects_dir(delivery_dir: str) -> str:
     return f"{delivery_dir}/kind=reject"
 
 
-def deliver_batch(delivery_dir: str, console_rows: int = 0):
+VerdictSink = Callable[[DataFrame, int], None]
+
+
+def deliver_batch(delivery_dir: str, console_rows: int = 0, extra_sinks: Sequence[VerdictSink] = ()):
     """The ``foreachBatch`` function: write one scored batch to every sink.
 
     Verdicts and rejects leave in a single write job, split into the
     ``kind=verdict`` and ``kind=reject`` subfolders of the delivery folder.
+    Each extra sink (for example an Elasticsearch index keyed by offset) is
+    called with the batch's verdicts and its id, from the same scored rows.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         kind = F.when(F.col("reason").isNull(), F.lit("verdict")).otherwise(F.lit("reject"))
-        if not console_rows:
+        if not console_rows and not extra_sinks:
             append_documents(batch.withColumn("kind", kind), delivery_dir, batch_id, partition_by="kind")
             return
         scored = batch.persist()
         try:
             append_documents(scored.withColumn("kind", kind), delivery_dir, batch_id, partition_by="kind")
-            scored.where(F.col("reason").isNull()).select(*VERDICT_DOC_COLUMNS).drop("kafka_ts").show(
-                console_rows, truncate=40)
+            verdicts = scored.where(F.col("reason").isNull()).select(*VERDICT_DOC_COLUMNS)
+            for sink in extra_sinks:
+                sink(verdicts, batch_id)
+            if console_rows:
+                verdicts.drop("kafka_ts").show(console_rows, truncate=40)
         finally:
             scored.unpersist()
 
@@ -87,11 +97,12 @@ def deliver_batch(delivery_dir: str, console_rows: int = 0):
 
 
 def start_scoring(events: DataFrame, model: PipelineModel, delivery_dir: str, checkpoint: str,
-                  console_rows: int = 0, query_name: str | None = None) -> StreamingQuery:
-    """Start the scoring query over a stream with the topic's columns."""
+                  console_rows: int = 0, query_name: str | None = None,
+                  extra_sinks: Sequence[VerdictSink] = ()) -> StreamingQuery:
+    """Start the scoring query over a stream with the topic's columns (a topic table or Kafka)."""
     parsed = rejection_reason(parse_events(events, keep=("kafka_offset", "kafka_ts")))
     writer = (score_events(model, parsed).writeStream
-              .foreachBatch(deliver_batch(delivery_dir, console_rows))
+              .foreachBatch(deliver_batch(delivery_dir, console_rows, extra_sinks))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
