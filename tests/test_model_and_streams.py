@@ -167,3 +167,23 @@ def test_edited_articles_are_compared_version_by_version(spark, sf001):
     for r in rows:
         assert r["verdict_changed"] == (r["published_verdict"] != r["current_verdict"])
         assert 0.5 <= r["published_confidence"] <= 1.0 and 0.5 <= r["current_confidence"] <= 1.0
+
+
+def test_length_baseline_is_the_maximum_likelihood_fit(spark, sf001):
+    import numpy as np
+
+    from textverdict.plans.model import _length_features, _rows
+
+    data = _length_features(_rows(spark, sf001, "train")).collect()
+    y = np.array([r["label_index"] for r in data])
+    x = np.array([[1.0, r["x1"], r["x2"], r["x3"]] for r in data])
+    w = np.zeros(4)
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-x @ w))
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]), x.T @ (y - p))
+        w += step
+        if np.abs(step).max() < 1e-12:
+            break
+    got = model.fit_length_baseline(spark, sf001).first()
+    assert got["n_train"] == len(data)
+    assert [got["intercept"], got["w1"], got["w2"], got["w3"]] == pytest.approx(list(w), rel=1e-6, abs=1e-8)

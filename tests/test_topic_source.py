@@ -89,3 +89,20 @@ def test_capped_batches_take_offsets_in_order(spark, sf0001):
     assert sum(sizes) == total and all(s == 7 for s in sizes[:-1])
     assert sorted(r[0] for r in spark.read.parquet(f"{run}/out").collect()) == \
         sorted(r[0] for r in tables.article_events(spark, sf0001).select("kafka_offset").collect())
+
+
+def test_extra_sinks_get_each_batch_of_verdicts(spark, sf0001):
+    model, _, _ = trained_model(spark, sf0001)
+    seen = []
+    run = tempfile.mkdtemp(prefix="sinks-")
+    query = start_scoring(read_event_stream(spark, tables.table_path(sf0001, tables.ARTICLE_EVENTS),
+                                            max_per_trigger=20),
+                          model, f"{run}/delivery", f"{run}/cp",
+                          extra_sinks=[lambda df, batch: seen.append((batch, df.count()))])
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    index = spark.read.parquet(index_dir(f"{run}/delivery"))
+    assert [b for b, _ in seen] == list(range(len(seen)))
+    assert sum(n for _, n in seen) == index.count()
