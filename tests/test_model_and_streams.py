@@ -187,3 +187,11 @@ def test_length_baseline_is_the_maximum_likelihood_fit(spark, sf001):
     got = model.fit_length_baseline(spark, sf001).first()
     assert got["n_train"] == len(data)
     assert [got["intercept"], got["w1"], got["w2"], got["w3"]] == pytest.approx(list(w), rel=1e-6, abs=1e-8)
+
+
+def test_verdict_index_keeps_the_latest_scorable_message_per_article(spark, sf001):
+    got = {r["id"]: r["kafka_offset"] for r in streams.verdict_index_by_article(spark, sf001).collect()}
+    scorable = topic.parse_article_events(spark, sf001).where(
+        "parsed AND id IS NOT NULL AND titolo IS NOT NULL AND testo IS NOT NULL")
+    want = {r["id"]: r["m"] for r in scorable.groupBy("id").agg(F.max("kafka_offset").alias("m")).collect()}
+    assert got == want

@@ -127,20 +127,23 @@ def score_stream_from_latest(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current verdict per article: index documents keyed by the article id, the message
-    with the largest offset winning, so replays and restarts overwrite instead of duplicating."""
+    """One current verdict per article: the stream also indexes every verdict under its
+    article id, and a document is only replaced by one from a larger offset (as a search
+    index with external versioning does), so replays and restarts overwrite instead of
+    duplicating."""
     run = fresh_dir(spark, "score-by-article")
-    path = trained_model(spark, data_dir)[1]
-    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint", console_rows=0)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
-    latest = F.max(F.struct("kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita"))
-    return (
-        docs.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(latest.alias("d"))
-        .select("id", "d.kafka_offset", "d.autore", "d.titolo", "d.testo", "d.data", "d.risultato",
-                "d.Probabilita")
-    )
+    model = _model(spark, data_dir, None)
+    by_article = f"{run}/by-article"
+
+    def index_by_article(verdicts: DataFrame, batch_id: int) -> None:
+        append_documents(verdicts.where(F.col("id").isNotNull()), by_article, batch_id)
+
+    events = read_event_stream(spark, _topic_path(data_dir))
+    _drain(start_scoring(events, model, f"{run}/delivery", f"{run}/checkpoint",
+                         extra_sinks=[index_by_article]))
+    docs = read_documents(spark, by_article, "id", order_by="kafka_offset", schema=VERDICT_DOC_SCHEMA,
+                          version_first=True)
+    return docs.select("id", "kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 
 def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int = DEFAULT_BATCH_CAP) -> DataFrame:

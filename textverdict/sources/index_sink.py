@@ -31,8 +31,13 @@ def append_to_elasticsearch(documents: DataFrame, index: str, doc_id: str, optio
 
 
 def read_documents(spark: SparkSession, index_dir: str, doc_id: str, order_by: str | None = None,
-                   schema: str | None = None) -> DataFrame:
-    """One row per document id: its latest version."""
+                   schema: str | None = None, version_first: bool = False) -> DataFrame:
+    """One row per document id: its latest version.
+
+    Latest means the latest batch, ties by the largest ``order_by``; with
+    ``version_first`` the ``order_by`` column is an external version and wins
+    over the batch order.
+    """
     reader = spark.read.schema(schema + ", _batch BIGINT") if schema else spark.read
     try:
         docs = reader.parquet(index_dir)
@@ -41,7 +46,10 @@ def read_documents(spark: SparkSession, index_dir: str, doc_id: str, order_by: s
             raise
         return spark.createDataFrame([], schema)
     columns = [c for c in docs.columns if c != "_batch"]
-    rank = [F.col("_batch")] + ([F.col(order_by)] if order_by else [])
-    latest = F.max(F.struct(*rank, *[F.col(c) for c in columns if c != doc_id])).alias("d")
-    return docs.groupBy(doc_id).agg(latest).select(doc_id, *[F.col(f"d.{c}") for c in columns if c != doc_id]) \
-        .select(*columns)
+    rank = ["_batch"] + ([order_by] if order_by else [])
+    if version_first and order_by:
+        rank = [order_by, "_batch"]
+    payload = [c for c in columns if c != doc_id and c not in rank]
+    latest = F.max(F.struct(*rank, *payload)).alias("d")
+    kept = [c for c in columns if c != doc_id]
+    return docs.groupBy(doc_id).agg(latest).select(doc_id, *[F.col(f"d.{c}").alias(c) for c in kept]).select(*columns)
