@@ -195,3 +195,27 @@ def test_verdict_index_keeps_the_latest_scorable_message_per_article(spark, sf00
         "parsed AND id IS NOT NULL AND titolo IS NOT NULL AND testo IS NOT NULL")
     want = {r["id"]: r["m"] for r in scorable.groupBy("id").agg(F.max("kafka_offset").alias("m")).collect()}
     assert got == want
+
+
+def test_training_refuses_an_empty_corpus(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    data_dir = tempfile.mkdtemp(prefix="empty-corpus-")
+    # File bodies made up for the test, all malformed, so no row survives reading.
+    bodies = [("a.json", '[{"title": "t", "text": '), ("b.json", "not json"), ("c.json", "[]")]
+    pq.write_table(pa.Table.from_pylist([{"file_name": f, "body": b} for f, b in bodies]),
+                   os.path.join(data_dir, "corpus_files.parquet"))
+    with pytest.raises(ValueError, match="refusing to train"):
+        model.train_from_json_files(spark, data_dir)
+    empty = spark.createDataFrame([], "title string, text string, label_index double")
+    from textverdict.model.pipeline import fit_verdict_model
+    with pytest.raises(ValueError, match="empty corpus"):
+        fit_verdict_model(empty)
+
+
+def test_json_file_training_repeats_its_split(spark, sf001):
+    first = model.train_from_json_files(spark, sf001, seed=7).first()
+    second = model.train_from_json_files(spark, sf001, seed=7).first()
+    assert (first["n_rows"], first["n_train"], first["n_test"]) == (second["n_rows"], second["n_train"], second["n_test"])
+    assert first["n_train"] + first["n_test"] == first["n_rows"]
