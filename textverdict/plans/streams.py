@@ -36,7 +36,7 @@ from textverdict.streaming.scoring import (
     start_scoring,
     verdicts_of,
 )
-from textverdict.streaming.windows import start_window_counts, windowed_counts
+from textverdict.streaming.windows import open_window_counts, start_window_counts, windowed_counts
 
 #: Default cap of messages per micro-batch for the capped scoring jobs.
 DEFAULT_BATCH_CAP = 5
@@ -167,32 +167,45 @@ def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int =
                           schema="batch_no BIGINT, n_messages BIGINT, first_offset BIGINT, last_offset BIGINT")
 
 
+def _final_windows(spark: SparkSession, stream: DataFrame, rows: DataFrame, width: str,
+                   aggregates: dict, schema: str, run: str) -> DataFrame:
+    """Run a windowed count in append mode to the end of the input, then add the windows
+    the watermark has not passed yet."""
+    counts = windowed_counts(stream, width, LATENESS, aggregates)
+    _drain(start_window_counts(counts, f"{run}/windows", f"{run}/checkpoint"))
+    emitted = spark.read.schema(schema).parquet(f"{run}/windows")
+    last = emitted.agg(F.max("window_start").alias("m")).first()["m"]
+    return emitted.unionByName(open_window_counts(rows, width, aggregates, last))
+
+
 def verdicts_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored messages and fake verdicts per hour of broker time, as a running streaming aggregate."""
+    """Scored messages and fake verdicts per hour of broker time, each hour emitted once final."""
     run = fresh_dir(spark, "verdicts-per-hour")
     model = _model(spark, data_dir, None)
-    events = read_event_stream(spark, _topic_path(data_dir))
-    scored = verdicts_of(model, parse_events(events, keep=("kafka_offset", "kafka_ts")))
-    counts = windowed_counts(scored, "1 hour", LATENESS, {
+    aggregates = {
         "n_scored": F.count(F.lit(1)),
         "n_fake": F.count_if(F.col("risultato") == VERDICT_FAKE),
-    })
-    _drain(start_window_counts(counts, f"{run}/windows", f"{run}/checkpoint"))
-    return read_documents(spark, f"{run}/windows", "window_start",
-                          schema="window_start TIMESTAMP, n_scored BIGINT, n_fake BIGINT")
+    }
+
+    def scored(events: DataFrame) -> DataFrame:
+        return verdicts_of(model, parse_events(events, keep=("kafka_offset", "kafka_ts")))
+
+    return _final_windows(spark, scored(read_event_stream(spark, _topic_path(data_dir))),
+                          scored(tables.article_events(spark, data_dir)), "1 hour", aggregates,
+                          "window_start TIMESTAMP, n_scored BIGINT, n_fake BIGINT", run)
 
 
 def messages_per_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic messages and payload bytes per ten-minute window of broker time, as a streaming aggregate."""
+    """Topic messages and payload bytes per ten-minute window of broker time, each window
+    emitted once final."""
     run = fresh_dir(spark, "messages-per-window")
-    events = read_event_stream(spark, _topic_path(data_dir))
-    counts = windowed_counts(events, "10 minutes", LATENESS, {
+    aggregates = {
         "n_messages": F.count(F.lit(1)),
         "n_bytes": F.coalesce(F.sum(F.coalesce(F.length("value"), F.lit(0))), F.lit(0)).cast("long"),
-    })
-    _drain(start_window_counts(counts, f"{run}/windows", f"{run}/checkpoint"))
-    return read_documents(spark, f"{run}/windows", "window_start",
-                          schema="window_start TIMESTAMP, n_messages BIGINT, n_bytes BIGINT")
+    }
+    return _final_windows(spark, read_event_stream(spark, _topic_path(data_dir)),
+                          tables.article_events(spark, data_dir), "10 minutes", aggregates,
+                          "window_start TIMESTAMP, n_messages BIGINT, n_bytes BIGINT", run)
 
 
 def publish_articles_stream(spark: SparkSession, data_dir: str, topic_dir: str | None = None,

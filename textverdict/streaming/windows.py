@@ -1,36 +1,48 @@
-"""Windowed counts over the topic stream, kept as running aggregates.
-
-Counts per tumbling window of broker time, with a watermark: a message up to
-the allowed lateness behind the latest broker time seen still counts, and a
-window's state is dropped once the watermark passes it. Each micro-batch
-emits the windows it changed (update mode) and the sink keeps the latest
-count per window, so the sink always holds the running totals, and a window's
-count is final once the watermark has passed it.
+"""Windowed counts over the topic stream, emitted when final.
+
+Counts per tumbling window of broker time with a watermark: a message up to the
+allowed lateness behind the latest broker time seen still counts, and a
+window's count is emitted once, in append mode, when the watermark passes the
+window's end. The file sink commits each micro-batch exactly once.
+
+A stream over a finite table ends before the watermark passes its last
+windows. ``open_window_counts`` gives those windows, computed from the same
+rows with the same aggregates, which is what the stream would emit if the
+watermark moved past the end of the input.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textverdict.sources.index_sink import append_documents
 
-
-def windowed_counts(events: DataFrame, width: str, lateness: str, aggregates: dict[str, Column],
-                    time_col: str = "kafka_ts") -> DataFrame:
-    """``window_start`` and the named aggregates per tumbling window of ``time_col``."""
+def _counts(events: DataFrame, width: str, aggregates: dict[str, Column], time_col: str) -> DataFrame:
     return (
-        events.withWatermark(time_col, lateness)
-        .groupBy(F.window(time_col, width).alias("w"))
+        events.groupBy(F.window(time_col, width).alias("w"))
         .agg(*[agg.alias(name) for name, agg in aggregates.items()])
         .select(F.col("w.start").alias("window_start"), *aggregates.keys())
     )
 
 
+def windowed_counts(events: DataFrame, width: str, lateness: str, aggregates: dict[str, Column],
+                    time_col: str = "kafka_ts") -> DataFrame:
+    """``window_start`` and the named aggregates per tumbling window of ``time_col`` (a stream)."""
+    return _counts(events.withWatermark(time_col, lateness), width, aggregates, time_col)
+
+
 def start_window_counts(counts: DataFrame, sink_dir: str, checkpoint: str) -> StreamingQuery:
-    """Write the changed windows of every batch to a sink keyed by ``window_start``."""
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: append_documents(batch, sink_dir, batch_id))
+    """Append each window's final counts to a Parquet folder once the watermark passes it."""
+    return (counts.writeStream.outputMode("append").format("parquet")
             .option("checkpointLocation", checkpoint)
-            .start())
+            .start(sink_dir))
+
+
+def open_window_counts(events: DataFrame, width: str, aggregates: dict[str, Column],
+                       after: datetime | None, time_col: str = "kafka_ts") -> DataFrame:
+    """Counts of the windows starting after ``after`` (all windows when None), from a batch of rows."""
+    counts = _counts(events, width, aggregates, time_col)
+    return counts if after is None else counts.where(F.col("window_start") > F.lit(after))
