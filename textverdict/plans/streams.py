@@ -103,10 +103,13 @@ def scoring_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
 
 
 def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 3,
-                              max_per_trigger: int = DEFAULT_BATCH_CAP) -> DataFrame:
+                              max_per_trigger: int = DEFAULT_BATCH_CAP, run_dir: str | None = None) -> DataFrame:
     """Stop the scoring stream after some committed batches, restart it on the same checkpoint
-    and finish; every message's verdict ends up in the index exactly once."""
-    run = fresh_dir(spark, "score-resume")
+    and finish; every message's verdict ends up in the index exactly once.
+
+    The checkpoint and the delivery folder live under ``run_dir`` (a durable
+    path), or under a fresh folder of the session's work folder."""
+    run = run_dir or fresh_dir(spark, "score-resume")
     path = trained_model(spark, data_dir)[1]
     args = (spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint")
     run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0, stop_after_batches=stop_after_batches)
@@ -146,9 +149,11 @@ def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("id", "kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 
-def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int = DEFAULT_BATCH_CAP) -> DataFrame:
-    """Drain the topic with at most ``max_per_trigger`` messages per micro-batch and report each batch."""
-    run = fresh_dir(spark, "batch-sizes")
+def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int = DEFAULT_BATCH_CAP,
+                      run_dir: str | None = None) -> DataFrame:
+    """Drain the topic with at most ``max_per_trigger`` messages per micro-batch and report each
+    batch; each batch is committed to the checkpoint before the next starts."""
+    run = run_dir or fresh_dir(spark, "batch-sizes")
 
     def record(batch: DataFrame, batch_id: int) -> None:
         summary = batch.agg(
