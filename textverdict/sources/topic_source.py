@@ -49,26 +49,48 @@ def _dataset(path: str):
     return ds.dataset(_local_path(path), format="parquet")
 
 
-def _offset_bounds(path: str) -> tuple[int | None, int | None]:
-    """Smallest and largest offset, from Parquet footers when they carry statistics."""
+_FILE_BOUNDS: dict[tuple[str, int], tuple[int | None, int | None]] = {}
+
+
+def _file_bounds(fragment) -> tuple[int | None, int | None]:
+    """Smallest and largest offset of one file, from its footer's row-group statistics.
+
+    Topic files are immutable once written, so the answer is cached by path and
+    size: each trigger reads only the footers of files it has not seen.
+    """
     import pyarrow.compute as pc
-    dataset = _dataset(path)
+
+    size = fragment.filesystem.get_file_info(fragment.path).size
+    key = (fragment.path, size)
+    if key in _FILE_BOUNDS:
+        return _FILE_BOUNDS[key]
+    meta = fragment.metadata
+    index = meta.schema.to_arrow_schema().get_field_index("kafka_offset")
+    lo, hi = None, None
+    for g in range(meta.num_row_groups):
+        stats = meta.row_group(g).column(index).statistics
+        if stats is None or not stats.has_min_max:
+            column = fragment.to_table(columns=["kafka_offset"]).column(0)
+            if len(column) == 0:
+                continue
+            mm = pc.min_max(column).as_py()
+            g_lo, g_hi = mm["min"], mm["max"]
+        else:
+            g_lo, g_hi = stats.min, stats.max
+        lo = g_lo if lo is None else min(lo, g_lo)
+        hi = g_hi if hi is None else max(hi, g_hi)
+    _FILE_BOUNDS[key] = (lo, hi)
+    return lo, hi
+
+
+def _offset_bounds(path: str) -> tuple[int | None, int | None]:
+    """Smallest and largest offset of the topic table."""
     lo, hi = None, None
-    for fragment in dataset.get_fragments():
-        meta = fragment.metadata
-        index = meta.schema.to_arrow_schema().get_field_index("kafka_offset")
-        for g in range(meta.num_row_groups):
-            stats = meta.row_group(g).column(index).statistics
-            if stats is None or not stats.has_min_max:
-                column = fragment.to_table(columns=["kafka_offset"]).column(0)
-                if len(column) == 0:
-                    continue
-                mm = pc.min_max(column).as_py()
-                g_lo, g_hi = mm["min"], mm["max"]
-            else:
-                g_lo, g_hi = stats.min, stats.max
-            lo = g_lo if lo is None else min(lo, g_lo)
-            hi = g_hi if hi is None else max(hi, g_hi)
+    for fragment in _dataset(path).get_fragments():
+        f_lo, f_hi = _file_bounds(fragment)
+        if f_lo is not None:
+            lo = f_lo if lo is None else min(lo, f_lo)
+            hi = f_hi if hi is None else max(hi, f_hi)
     return lo, hi
 
 
