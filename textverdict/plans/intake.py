@@ -77,7 +77,7 @@ def intake_submissions(spark: SparkSession, data_dir: str, store_dir: str | None
         result.table_after.write.parquet(f"{version}/articles")
     finally:
         result.release()
-    store.commit(version)
+    store.commit(spark, version)
     return store.read_articles(spark)
 
 

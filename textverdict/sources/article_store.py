@@ -29,8 +29,8 @@ class ArticleStore:
     def new_version_dir(self) -> str:
         return f"{self.root}/v-{uuid.uuid4().hex}"
 
-    def commit(self, version_dir: str) -> None:
-        spark = SparkSession.getActiveSession()
+    def commit(self, spark: SparkSession, version_dir: str) -> None:
+        """Make a fully written version the current one."""
         seq = time.time_ns()
         record = spark.createDataFrame([(seq, version_dir)], "seq LONG, version STRING")
         record.coalesce(1).write.json(f"{self.root}/_commits/{seq:020d}-{uuid.uuid4().hex}")
