@@ -43,6 +43,12 @@ def start_window_counts(counts: DataFrame, sink_dir: str, checkpoint: str) -> St
 
 def open_window_counts(events: DataFrame, width: str, aggregates: dict[str, Column],
                        after: datetime | None, time_col: str = "kafka_ts") -> DataFrame:
-    """Counts of the windows starting after ``after`` (all windows when None), from a batch of rows."""
-    counts = _counts(events, width, aggregates, time_col)
-    return counts if after is None else counts.where(F.col("window_start") > F.lit(after))
+    """Counts of the windows starting after ``after`` (all windows when None), from a batch of rows.
+
+    Only rows at or past the end of the window starting at ``after`` are read;
+    the filter is on the time column itself, so it is applied before any
+    per-row work such as scoring.
+    """
+    if after is not None:
+        events = events.where(F.col(time_col) >= F.lit(after).cast("timestamp") + F.expr(f"INTERVAL {width}"))
+    return _counts(events, width, aggregates, time_col)
