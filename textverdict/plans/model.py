@@ -274,7 +274,7 @@ def verdicts_changed_by_edits(spark: SparkSession, data_dir: str, model_path: st
     """
     from textverdict.operators.topic import latest_event_per_article
 
-    model = load_model(model_path or trained_model(spark, data_dir)[1])
+    model = load_model(model_path) if model_path else trained_model(spark, data_dir)[0]
     published = latest_event_per_article(tables.article_events(spark, data_dir)).select(
         "id", F.col("titolo").alias("p_titolo"), F.col("testo").alias("p_testo"))
     stored = tables.articles(spark, data_dir).select("id", "titolo", "testo")

@@ -59,7 +59,8 @@ def _topic_path(data_dir: str) -> str:
 
 
 def _model(spark: SparkSession, data_dir: str, model_path: str | None):
-    return load_model(model_path or trained_model(spark, data_dir)[1])
+    """The saved model at ``model_path``, or the session's model fitted on this folder."""
+    return load_model(model_path) if model_path else trained_model(spark, data_dir)[0]
 
 
 def run_scoring(spark: SparkSession, topic_path: str, model_path: str, delivery_dir: str,
