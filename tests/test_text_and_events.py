@@ -96,3 +96,11 @@ def test_serialized_events_parse_back_to_the_row(spark):
 def test_json_object_check(spark):
     df = spark.createDataFrame([('{"a":1}',), (' {"a":1} ',), ('{"a":1},',), ('[1]',), ('{"a":',)], "t string")
     assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True, True, False, False, False]
+
+
+def test_confidence_buckets_hold_their_lower_bound(spark):
+    from textverdict.functions.labels import confidence_bucket
+
+    values = [0.5, 0.599, 0.6, 0.7, 0.8, 0.9, 0.999, 1.0]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    assert [r[0] for r in df.select(confidence_bucket(F.col("p"))).collect()] == [0.5, 0.5, 0.6, 0.7, 0.8, 0.9, 0.9, 0.9]

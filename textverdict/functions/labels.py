@@ -62,3 +62,13 @@ def confidence(p_true: Column, p_fake: Column, prediction: Column) -> Column:
 def predicted_class(p_fake: Column, threshold: float = 0.5) -> Column:
     """1.0 when P(fake) is above the threshold, else 0.0; a tie predicts genuine."""
     return F.when(p_fake > F.lit(threshold), F.lit(1.0)).otherwise(F.lit(0.0))
+
+
+def confidence_bucket(confidence_col: Column) -> Column:
+    """Lower bound of the confidence's tenth: [0.5, 0.6) -> 0.5, ..., [0.9, 1.0] -> 0.9.
+
+    Computed on the 3-place decimal, so a boundary value such as 0.6 never
+    falls into the bucket below through binary rounding.
+    """
+    tenths = F.floor(confidence_col.cast("decimal(10,3)") * F.lit(10))
+    return (F.least(tenths, F.lit(9)) / F.lit(10)).cast("double")

@@ -33,7 +33,7 @@ from textverdict.model.training import TrainingReport, evaluate, train_and_evalu
 from textverdict.model.verdicts import with_verdict
 from textverdict.operators.corpus import modelling_rows, stop_word_free
 from textverdict.operators.evaluation import roc_areas
-from textverdict.functions.labels import label_index
+from textverdict.functions.labels import confidence_bucket, label_index
 from textverdict.functions.text import tokens
 from textverdict.session import fresh_dir
 from textverdict.sources import tables
@@ -176,7 +176,7 @@ def fake_share_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored articles per verdict and confidence bucket of width 0.1 from 0.5 (the last includes 1.0)."""
     verdicts = score_articles_batch(spark, data_dir)
-    bucket = F.least(F.floor(F.col("Probabilita") * 10), F.lit(9)) / 10.0
+    bucket = confidence_bucket(F.col("Probabilita"))
     return verdicts.groupBy("risultato", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_articles"))
 
 
