@@ -24,11 +24,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def is_directory(path: str) -> bool:
-    """True when the path names a folder (local or on any file system pyarrow can reach)."""
+    """True when the path names a folder.
+
+    Checked with pyarrow where it knows the file system; a scheme it does not
+    know (such as Hadoop's s3a) is taken to be a folder, as Spark tables are.
+    """
+    import pyarrow as pa
     import pyarrow.fs as pafs
     local = path[len("file:"):] if path.startswith("file:") else path
-    fs, inner = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
-    return fs.get_file_info(inner).type == pafs.FileType.Directory
+    try:
+        fs, inner = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
+        return fs.get_file_info(inner).type == pafs.FileType.Directory
+    except (pa.ArrowException, ValueError, OSError):
+        return True
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
