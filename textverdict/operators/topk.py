@@ -4,9 +4,10 @@ A take-ordered top-k keeps k rows per task and merges them in one task, which
 does not scale when k is large (a 262,144-term vocabulary). Instead:
 
 1. if there are at most k keys, all of them are kept;
-2. otherwise the counts are histogrammed (one row per distinct count value,
-   which stays small: word frequencies take few distinct values), and the
-   driver finds the cut-off count t with fewer than k keys above it;
+2. otherwise the counts are histogrammed (one row per distinct count value);
+   only the k + 1 largest count values can matter, so at most that many
+   histogram rows reach the driver, which finds the cut-off count t with
+   fewer than k keys above it;
 3. keys above t are kept, and of the keys at exactly t the first ones in key
    order fill the rest, numbered with the distributed dense ranking.
 """
@@ -24,9 +25,10 @@ def top_k_by_count(counts: DataFrame, key: str, count_col: str, k: int) -> DataF
     n_keys = counts.count()
     if n_keys <= k:
         return counts.select(key)
-    histogram = counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    histogram = (counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("n"))
+                 .orderBy(F.desc(count_col)).limit(k + 1).collect())
     above = 0
-    for row in sorted(histogram, key=lambda r: r[count_col], reverse=True):
+    for row in histogram:
         if above + row["n"] >= k:
             cutoff, room = row[count_col], k - above
             break
