@@ -1,6 +1,6 @@
 """Command-line launcher for the main jobs, for use with spark-submit.
 
-    spark-submit --py-files textverdict.zip -m textverdict train  --tables DIR --model PATH
+    spark-submit --py-files textverdict.zip textverdict/__main__.py train --tables DIR --model PATH
     python -m textverdict score   --tables DIR --model PATH --out DIR
     python -m textverdict intake  --tables DIR --store DIR
     python -m textverdict publish --tables DIR
