@@ -7,7 +7,8 @@
     python -m textverdict stream  --topic PATH --model PATH --delivery DIR --checkpoint DIR
 
 The session comes from the submitting environment (master, memory and
-``spark.checkpoint.dir`` are set there); every command runs one job and exits.
+``spark.checkpoint.dir`` are set there); each command runs one job and exits,
+except ``stream``, which scores new messages until it is stopped.
 """
 
 from __future__ import annotations
