@@ -231,3 +231,9 @@ def test_hourly_verdict_windows_equal_a_batch_count(spark, sf001):
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("risultato") == "FAKE").alias("f")).collect()}
     got = {r["window_start"]: (r["n_scored"], r["n_fake"]) for r in streams.verdicts_per_hour_stream(spark, sf001).collect()}
     assert got == want
+
+
+def test_an_empty_article_store_has_no_current_table(spark):
+    store = ArticleStore(tempfile.mkdtemp(prefix="empty-store-"))
+    with pytest.raises(Exception):
+        store.read_articles(spark)

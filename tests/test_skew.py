@@ -33,3 +33,15 @@ def test_measured_small_side_is_broadcast_and_joins_the_same(spark, how):
     got = sorted(map(tuple, skew_join(left, right, "k", how=how, measure_right=True).collect()), key=repr)
     want = sorted(map(tuple, left.join(right, "k", how).select("k", "i", "v").collect()), key=repr)
     assert got == want
+
+
+def test_measured_bytes_bound_the_table(spark):
+    from textverdict.operators.skew import measured_bytes
+
+    df = spark.createDataFrame([("abc", 1), ("é", 2), (None, 3)], "s string, n long")
+    # 3 + 2 bytes of text, 8 bytes per row for the number column.
+    assert measured_bytes(df) == 5 + 3 * 8
+
+
+def test_hot_keys_of_only_nulls_are_none(spark):
+    assert hot_keys(spark.createDataFrame([(None,)] * 10, "k long"), "k") == []
