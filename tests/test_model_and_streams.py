@@ -235,5 +235,5 @@ def test_hourly_verdict_windows_equal_a_batch_count(spark, sf001):
 
 def test_an_empty_article_store_has_no_current_table(spark):
     store = ArticleStore(tempfile.mkdtemp(prefix="empty-store-"))
-    with pytest.raises(Exception):
+    with pytest.raises(FileNotFoundError, match="no committed article table"):
         store.read_articles(spark)

@@ -36,8 +36,13 @@ class ArticleStore:
         record.coalesce(1).write.json(f"{self.root}/_commits/{seq:020d}-{uuid.uuid4().hex}")
 
     def current_version(self, spark: SparkSession) -> str:
-        commits = spark.read.schema("seq LONG, version STRING").json(f"{self.root}/_commits/*")
-        row = commits.orderBy(F.desc("seq")).limit(1).first()
+        try:
+            commits = spark.read.schema("seq LONG, version STRING").json(f"{self.root}/_commits/*")
+            row = commits.orderBy(F.desc("seq")).limit(1).first()
+        except Exception as err:  # Spark reports a store without commits as a missing path
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            row = None
         if row is None:
             raise FileNotFoundError(f"no committed article table under {self.root}")
         return row["version"]
