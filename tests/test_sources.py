@@ -42,3 +42,11 @@ def test_json_files_on_storage_read_like_the_file_table(spark):
     from_table = sorted((r["title"], r["text"], r["label"]) for r in
                         parse_corpus_files(spark.createDataFrame(BODIES, "file_name string, body string")).collect())
     assert from_files == from_table
+
+
+def test_table_paths_are_told_apart(sf0001):
+    from textverdict.sources.tables import is_directory, table_path
+
+    assert is_directory(sf0001)
+    assert not is_directory(table_path(sf0001, tables.ARTICLES))
+    assert is_directory("s3a://bucket/tables/articles.parquet")
