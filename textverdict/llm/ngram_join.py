@@ -12,9 +12,10 @@ the sets' Jaccard similarity reaches a threshold. No linked pair is missed:
   them short however common a phrase is.
 - The boundary is where listing subsets stops being cheaper than scanning lists.
 
-Sets that share a list are compared exactly, first with one member of the list
-(the hub), which connects groups of copies without listing their pairs. Members
-that are still in different components are then compared with each other.
+Each list's sets are first compared with one of them, the hub, which connects
+groups of copies without listing their pairs. Only where a list still holds several
+components are its sets compared with each other, by short sketches that can't
+overstate a difference, and what passes is compared exactly.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ from textverdict.llm.textarrays import (Texts, Words, group_sums, long_lists, mi
 _HASH_BITS = 52
 #: How much longer the largest set of a size class is than the smallest.
 _CLASS_GROWTH = 1.25
-#: Blocks beyond those that a pair can differ in, so that thin blocks may be skipped.
-_SPARE_BLOCKS = 2
+#: Sets of one list that are compared with each other in one step.
+_CHUNK = 1024
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -60,6 +61,11 @@ def most_differences(largest: int, percent: int) -> int:
     return 2 * largest * (100 - percent) // (100 + percent)
 
 
+def spare_blocks(differences: np.ndarray) -> np.ndarray:
+    """Blocks beyond those that a pair can differ in; every set skips so many of its smallest."""
+    return 1 + differences // 4
+
+
 def light_deletions(percent: int, scan_cost: float) -> int:
     """How many elements subsets may lack while listing them is cheaper than scanning lists."""
     deletions = 0
@@ -67,7 +73,7 @@ def light_deletions(percent: int, scan_cost: float) -> int:
         more = deletions + 1
         largest = _largest_union(more, percent)
         subsets = sum(math.comb(largest, r) for r in range(more + 1))
-        if subsets > scan_cost * (most_differences(largest, percent) + 1 + _SPARE_BLOCKS):
+        if subsets > scan_cost * (most_differences(largest, percent) + 1):
             return deletions
         deletions = more
 
@@ -78,13 +84,12 @@ def _largest_union(deletions: int, percent: int) -> int:
 
 
 def size_classes(smallest: int, largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower limits of the heavy size classes and their numbers of blocks."""
+    """Lower limits of the heavy size classes, and in how many elements pairs of a class can differ."""
     limits = [smallest]
     while limits[-1] <= largest:
         limits.append(max(limits[-1] + 1, int(limits[-1] * _CLASS_GROWTH)))
     limits.append(max(limits[-1] + 1, int(limits[-1] * _CLASS_GROWTH)))
-    blocks = [most_differences(above - 1, percent) + 1 + _SPARE_BLOCKS for above in limits[1:]]
-    return np.array(limits[:-1]), np.array(blocks)
+    return np.array(limits[:-1]), np.array([most_differences(above - 1, percent) for above in limits[1:]])
 
 
 def _subset_keys(mixed: np.ndarray, bounds: np.ndarray, deletions: int,
@@ -109,10 +114,16 @@ def _subset_keys(mixed: np.ndarray, bounds: np.ndarray, deletions: int,
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _block_keys(elements: np.ndarray, mixed: np.ndarray, bounds: np.ndarray, blocks: np.ndarray,
+def _block_keys(elements: np.ndarray, mixed: np.ndarray, bounds: np.ndarray, differences: np.ndarray,
                 label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the sets' blocks; ``blocks`` has each set's number of blocks, 0 for none."""
+    """Keys of the sets' blocks, with the set of each; sets with ``differences`` below 0 have none.
+
+    Of the blocks that two similar sets have in common, the largest is skipped by
+    neither, since both order equal blocks alike and skip fewer than they share.
+    """
     counts = np.diff(bounds)
+    spare = np.where(differences >= 0, spare_blocks(differences), 0)
+    blocks = np.where(differences >= 0, differences + 1 + spare, 0)
     set_of = np.repeat(np.arange(len(counts)), counts)
     used = blocks[set_of] > 0
     set_of, elements, mixed = set_of[used], elements[used], mixed[used]
@@ -121,11 +132,10 @@ def _block_keys(elements: np.ndarray, mixed: np.ndarray, bounds: np.ndarray, blo
     held = np.bincount(base[set_of] + block.astype(np.int64), minlength=base[-1])
     sums = group_sums(mixed, np.concatenate([[0], np.cumsum(held)]))
     owner = np.repeat(np.arange(len(counts)), blocks)
-    within = np.arange(base[-1]) - base[:-1][owner]
-    thin = held < 2
-    skippable = group_sums(thin, base) <= _SPARE_BLOCKS
-    keep = ~(thin & skippable[owner])
-    place = within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + label[owner].astype(np.uint64) * _SALT
+    by_size = np.lexsort((held, owner))  # stable, so equal blocks keep their order
+    rank = np.arange(base[-1]) - base[:-1][owner]
+    keep = by_size[rank >= spare[owner]]
+    place = rank.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + label[owner].astype(np.uint64) * _SALT
     return mix(sums + mix(place))[keep], owner[keep]
 
 
@@ -137,14 +147,14 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int,
     deletions = light_deletions(percent, scan_cost)
     keys, owners = _subset_keys(mixed, bounds, deletions, percent)
     smallest = -(-percent * (_largest_union(deletions, percent) + 1) // 100)
-    limits, blocks = size_classes(smallest, int(counts.max(initial=0)), percent)
-    own = np.searchsorted(limits, counts, side="right") - 1
-    heavy = own >= 0
-    above = np.minimum(own + 1, len(limits) - 1)
-    reaches = heavy & (counts * 100 >= percent * limits[above]) & (above > own)
+    limits, differences = size_classes(smallest, int(counts.max(initial=0) * 100 / percent), percent)
+    size_class = np.searchsorted(limits, counts, side="right") - 1
+    member = size_class >= 0
     parts = [(keys, owners)]
-    for member, size_class in ((heavy, own), (reaches, above)):
-        parts.append(_block_keys(elements, mixed, bounds, np.where(member, blocks[size_class], 0), size_class))
+    while member.any():  # a set's own class, then each class of larger sets that may be similar to it
+        parts.append(_block_keys(elements, mixed, bounds, np.where(member, differences[size_class], -1), size_class))
+        size_class = np.minimum(size_class + 1, len(limits) - 1)
+        member = member & (counts * 100 >= percent * limits[size_class])
     keys, owners = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(owners, kind="stable")
     return keys[order], np.searchsorted(owners[order], np.arange(len(counts) + 1))
@@ -167,17 +177,32 @@ def _set_rows(docs: DataFrame, size: int, percent: int, scan_cost: float) -> Dat
         rows, "doc_id long, n_shingles long, key1 long, key2 long, lists array<long>")
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """One byte per bin of elements; two sets' sketches differ in no more bins than the sets in elements."""
+    bins = 1 << max(6, (len(elements) // 2).bit_length())
+    at = (elements >> np.uint64(_HASH_BITS - bins.bit_length() + 1)).astype(np.int64)
+    return np.bincount(at, (mix(elements) & np.uint64(255)).astype(float), bins).astype(np.int64).astype(np.uint8).tobytes()
+
+
+def _folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows, all with as many bins as the shortest."""
+    bins = min(map(len, sketches))
+    return np.stack([np.frombuffer(x, np.uint8).reshape(bins, -1).sum(axis=1, dtype=np.uint8) for x in sketches])
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The n-gram sets of the wanted documents."""
+    """The n-gram sets of the wanted documents, with their sketches."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 elements, bounds = shingle_sets(part.column("text"), size)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), long_lists(elements, bounds)],
-                                                 ["doc_id", "elements"])
+                sketches = [sketch(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), long_lists(elements, bounds), pa.array(sketches, pa.binary())],
+                    ["doc_id", "elements", "sketch"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-            .mapInArrow(rows, "doc_id long, elements array<long>"))
+            .mapInArrow(rows, "doc_id long, elements array<long>, sketch binary"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,8 +216,55 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _close_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a list's sets in different components whose sketches allow them to be similar.
+
+    Long lists are dealt into chunks, and every two chunks meet in a step of their own.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
+            key = np.stack([held.column(name).to_numpy() for name in ("list", "i", "j")])
+            edges = np.concatenate([[0], np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1])
+            yield compared(held.slice(0, edges[-1]), edges)
+            rest = held.slice(edges[-1]).combine_chunks()
+        if rest is not None:
+            yield compared(rest, np.array([0, rest.num_rows]))
+
+    def compared(held: pa.Table, edges: np.ndarray) -> pa.RecordBatch:
+        ids, components, sizes, chunk, i, j = (held.column(name).to_numpy() for name in
+                                               ("id", "component", "size", "chunk", "i", "j"))
+        sketches = held.column("sketch").to_pylist()
+        found: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            bins = _folded(sketches[start:end])
+            for one in range(start, end - 1):
+                others = slice(one + 1, end)
+                fits = (components[others] != components[one]) & (
+                    (sizes[others] + sizes[one]) * (100 - percent) >=
+                    (bins[one + 1 - start:] != bins[one - start]).sum(axis=1) * (100 + percent))
+                if i[start] != j[start]:
+                    fits &= chunk[others] != chunk[one]
+                near = ids[others][fits]
+                found.append(np.stack([np.minimum(near, ids[one]), np.maximum(near, ids[one])]))
+        pairs = np.concatenate(found, axis=1)
+        pairs = np.unique(pairs, axis=1) if pairs.size else pairs
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+    chunks = members.groupBy("list").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
+    chunk = F.pmod(F.xxhash64("id"), "chunks")
+    dealt = (members.join(chunks, "list").withColumn("chunk", chunk)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+             .select("list", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk",
+                     "id", "component"))
+    sketches = sets.select(F.col("doc_id").alias("id"), F.size("elements").cast("long").alias("size"), "sketch")
+    return (dealt.join(sketches, "id").repartition("list", "i", "j").sortWithinPartitions("list", "i", "j")
+            .mapInArrow(rows, "a long, b long").distinct())
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                      scan_cost: float = 8.0, hub_rounds: int = 2) -> DataFrame:
+                      scan_cost: float = 8.0) -> DataFrame:
     """Columns doc_id, n_shingles and component_id for every row of ``docs``.
 
     Sets are linked at a Jaccard similarity of ``percent`` / 100 or more;
@@ -212,20 +284,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     members = stored(listed.join(shared, "list"), "lists")
     sets = stored(_sets_of(docs, members.select(F.col("id").alias("doc_id")).distinct(), shingle_words), "elements")
 
-    links = None
-    for step in range(hub_rounds):
-        order = F.col("id").bitwiseXOR(F.lit(step * 0x5DEECE66D))
-        hubs = members.groupBy("list").agg(F.min(order).alias("hub"))
-        pairs = (members.join(hubs, "list")
-                 .select(F.col("id").alias("a"), F.col("hub").bitwiseXOR(F.lit(step * 0x5DEECE66D)).alias("b"))
-                 .where("a != b").distinct())
-        found = _similar(pairs, sets, percent)
-        links = stored(found if links is None else links.unionByName(found), "links")
-        components = stored(connected_components(links, "a", "b"), "components")
-        members = stored(_between_components(members, components), "lists")
-    x, y = (members.select("list", F.col("id").alias(n), F.col("component").alias(f"component_{n}")) for n in "ab")
-    pairs = x.join(y, "list").where("a < b and component_a != component_b").select("a", "b").distinct()
-    links = links.unionByName(_similar(pairs, sets, percent))
+    hubs = members.groupBy("list").agg(F.min("id").alias("b"))
+    spokes = members.join(hubs, "list").select(F.col("id").alias("a"), "b").where("a != b").distinct()
+    links = stored(_similar(spokes, sets, percent), "links")
+    members = stored(_between_components(members, connected_components(links, "a", "b")), "lists")
+    links = links.unionByName(_similar(_close_pairs(members, sets, percent), sets, percent))
     components = connected_components(links, "a", "b")
 
     named = (classes.select(*key, "id").join(components.withColumnRenamed("node", "id"), "id", "left")
