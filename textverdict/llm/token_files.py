@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -29,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textverdict.llm.storage import documents
+from textverdict.llm.textarrays import text_slices
 from textverdict.session import fresh_dir
 
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("length", "<i8"), ("n_tokens", "<i8")])
 FOOTER = np.dtype([("index_at", "<i8"), ("n_docs", "<i8"), ("dictionary", "<u8")])
 NO_ID = -(1 << 63)
-_CACHED_PIECES = 300_000
-_LOOSE_SPACE = re.compile(r"\s ")
+#: Pieces that a task remembers at most.
+_CACHED_PIECES = 400_000
 
 
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
@@ -46,32 +48,47 @@ def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 class IdEncoder:
-    """Texts to token ids (little-endian 32-bit), with the pieces between spaces looked up once.
+    """Texts to token ids (32-bit), with the pieces between spaces and newlines looked up once.
 
-    The tokenizer never joins a space to the character before it, so a text may be
-    cut before any space that follows a non-space, and the pieces' ids joined.
+    The tokenizer never joins white space to the character before it, and a newline
+    between two other characters is a token of its own. So a text may be cut at
+    single spaces and newlines and the pieces' ids joined. A text with a piece that
+    is empty or has white space at an end is encoded as a whole.
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.pieces: dict[str, bytes] = {}
+        self.newline = self._ids(["\n"])[0]
+        self.first: dict[str, bytes | None] = {}
+        self.after_space: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, known: dict[str, bytes | None], pieces: set[str], before: str) -> None:
+        if len(known) > _CACHED_PIECES:
+            known.clear()
+        new = list(pieces - known.keys())
+        for start in range(0, len(new), 2000):
+            part = new[start:start + 2000]
+            known.update(zip(part, self._ids([before + x for x in part]), strict=True))
+        known.update((x, None) for x in new if not x or x[0].isspace() or x[-1].isspace())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if _LOOSE_SPACE.search(text) else text.split(" ") for text in texts]
-        if len(self.pieces) > _CACHED_PIECES:
-            self.pieces.clear()
-        wanted = set().union(*(words[1:] for words in split if words)) - self.pieces.keys()
-        new = list(wanted)
-        self.pieces.update(zip(new, self._ids([f" {x}" for x in new]), strict=True))
-        heads = self._ids([text if words is None else words[0] for text, words in zip(texts, split, strict=True)])
-        piece = self.pieces.__getitem__
-        return [head if words is None else head + b"".join(map(piece, words[1:]))
-                for head, words in zip(heads, split, strict=True)]
+        lines = [[line.split(" ") for line in text.split("\n")] for text in texts]
+        self._learn(self.first, {words[0] for text in lines for words in text}, "")
+        self._learn(self.after_space, set().union(*[words[1:] for text in lines for words in text]), " ")
+        first, after_space = self.first, self.after_space.__getitem__
+        found = []
+        for text, parts in zip(texts, lines, strict=True):
+            try:
+                found.append(self.newline.join([first[words[0]] + b"".join(map(after_space, words[1:]))
+                                                for words in parts]))
+            except TypeError:  # a piece that can't be cut off
+                found.append(self._ids([text])[0])
+        return found
 
 
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
@@ -106,7 +123,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sample = rows.select("text").orderBy(F.xxhash64("text"), "text").limit(sample_docs).collect()
+    ranked = rows.select(F.xxhash64("text").alias("place"))
+    last = ranked.orderBy("place").limit(sample_docs).agg(F.max("place")).first()[0]
+    sample = rows.where(F.xxhash64("text") <= last).select("text").limit(sample_docs).collect() if last is not None else []
     samples = IdEncoder(definition.value).encode([row["text"] for row in sample])
     dictionary = train_dictionary([x for x in samples if x], dictionary_bytes)
     files, inner = open_folder(folder)
@@ -125,8 +144,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         index, at, n_tokens = [], 0, 0
         with here.open_output_stream(f"{base}/{name}") as out:
             for batch in batches:
-                for start in range(0, batch.num_rows, 500):
-                    part = batch.slice(start, 500)
+                for part in text_slices(batch, "text"):
                     for doc_id, ids in zip(part.column("doc_id").to_pylist(),
                                            encoder.encode(part.column("text").to_pylist()), strict=True):
                         frame = compressor.compress(ids + end)
