@@ -121,7 +121,7 @@ def test_a_second_publish_round_publishes_nothing(spark, sf001):
     n_first = first.count()
     assert n_first == extraction.articles_after_mark(spark, sf001).count()
     second = extraction.publish_round(spark, articles, spark.read.parquet(f"{run}/marks"), f"{run}/topic", f"{run}/marks")
-    assert second.count() == n_first
+    assert second.count() == 0
     history = spark.read.parquet(f"{run}/marks")
     from textverdict.operators.extraction import cursor_value
     assert cursor_value(history) == articles.agg(F.max("id")).first()[0]

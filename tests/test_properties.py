@@ -74,7 +74,7 @@ def expected_event(payload: str):
     def text(v):
         if v is None or isinstance(v, str):
             return v
-        return json.dumps(v, separators=(",", ":"))
+        return json.dumps(v) if isinstance(v, int | float) and not isinstance(v, bool) else None
 
     raw_id = obj.get("id")
     id_ = raw_id if isinstance(raw_id, int) and not isinstance(raw_id, bool) else None

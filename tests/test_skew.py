@@ -1,4 +1,4 @@
-"""The skew-aware join against a plain join, with null and hot keys."""
+"""The join that sets null keys aside against a plain join, with null and hot keys."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from textverdict.operators.skew import hot_keys, skew_join
+from textverdict.operators.skew import skew_join
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -18,30 +18,3 @@ def test_skew_join_equals_a_plain_join(spark, how):
     got = sorted(map(tuple, skew_join(left, right, "k", how=how).collect()), key=repr)
     want = sorted(map(tuple, left.join(right, "k", how).select("k", "i", "v").collect()), key=repr)
     assert got == want
-
-
-def test_hot_keys_are_the_heavy_ones(spark):
-    left = spark.createDataFrame([(1,)] * 50 + [(None,)] * 50 + [(k,) for k in range(2, 952)], "k long")
-    assert hot_keys(left, "k", 0.01) == [1]
-
-
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_measured_small_side_is_broadcast_and_joins_the_same(spark, how):
-    left = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 50 + [None] * 5 + list(range(2, 40)))],
-                                 "k long, i long")
-    right = spark.createDataFrame([(k, f"v{k}") for k in range(1, 30)], "k long, v string")
-    got = sorted(map(tuple, skew_join(left, right, "k", how=how, measure_right=True).collect()), key=repr)
-    want = sorted(map(tuple, left.join(right, "k", how).select("k", "i", "v").collect()), key=repr)
-    assert got == want
-
-
-def test_measured_bytes_bound_the_table(spark):
-    from textverdict.operators.skew import measured_bytes
-
-    df = spark.createDataFrame([("abc", 1), ("é", 2), (None, 3)], "s string, n long")
-    # 3 + 2 bytes of text, 8 bytes per row for the number column.
-    assert measured_bytes(df) == 5 + 3 * 8
-
-
-def test_hot_keys_of_only_nulls_are_none(spark):
-    assert hot_keys(spark.createDataFrame([(None,)] * 10, "k long"), "k") == []

@@ -3,7 +3,7 @@
     spark-submit --py-files textverdict.zip textverdict/__main__.py train --tables DIR --model PATH
     python -m textverdict score   --tables DIR --model PATH --out DIR
     python -m textverdict intake  --tables DIR --store DIR
-    python -m textverdict publish --tables DIR
+    python -m textverdict publish --tables DIR --marks DIR
     python -m textverdict stream  --topic PATH --model PATH --delivery DIR --checkpoint DIR
 
 The session comes from the submitting environment (master, memory and
@@ -14,6 +14,7 @@ except ``stream``, which scores new messages until it is stopped.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -39,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = sub.add_parser("publish", help="one extraction round: publish rows above the cursor")
     publish.add_argument("--tables", required=True)
     publish.add_argument("--topic")
-    publish.add_argument("--marks")
+    publish.add_argument("--marks", required=True, help="folder of the cursor history, the same for every round")
 
     stream = sub.add_parser("stream", help="score a topic table as a stream until stopped")
     stream.add_argument("--topic", required=True)
@@ -65,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
         intake_submissions(spark, args.tables, store_dir=args.store)
     elif args.command == "publish":
         from textverdict.plans.extraction import publish_new_articles
-        print(publish_new_articles(spark, args.tables, topic_dir=args.topic, marks_dir=args.marks).count())
+        now = dt.datetime.now(dt.timezone.utc)
+        print(publish_new_articles(spark, args.tables, now, topic_dir=args.topic, marks_dir=args.marks).count())
     elif args.command == "stream":
         from textverdict.model.pipeline import load_model
         from textverdict.sources.topic_source import read_event_stream

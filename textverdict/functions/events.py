@@ -36,13 +36,26 @@ def payload_text(value: Column | str = "value") -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is one whole JSON object; false for null or anything else.
 
-    ``json_object_keys`` accepts a valid object followed by other text, so the
-    text must also start with its opening brace and end with its closing one.
+    The text must be valid both as the only element of an array and as the value of
+    a key, which rules out further values, stray text and keys without an object. An
+    object that repeats a key is not valid.
     """
-    return F.coalesce(
-        F.json_object_keys(text).isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*\z"),
-        F.lit(False),
-    )
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
+    return F.coalesce((F.size(listed) == 1) & F.schema_of_variant(F.get(listed, 0)).startswith("OBJECT")
+                      & keyed.isNotNull(), F.lit(False))
+
+
+def text_field(document: Column, text: Column, name: str) -> Column:
+    """A string field of a JSON object: a string as it is, a number as it is written, null for other types."""
+    field = F.try_variant_get(document, f"$['{name}']", "variant")
+    kind = F.schema_of_variant(field)
+    value = F.try_variant_get(document, f"$['{name}']", "string")
+    written = F.filter(
+        F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)),
+        lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(kind == "STRING", value).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.coalesce(F.get(written, 0), value))
 
 
 def parse_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,16 +66,13 @@ def parse_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     """
     text = payload_text(value)
     parsed = is_json_object(text)
-    event = F.from_json(text, EVENT_SCHEMA)
-    fields = [
-        F.when(parsed, event.getField("id")).alias("id"),
-        F.when(parsed, event.getField("titolo")).alias("titolo"),
-        F.when(parsed, event.getField("autore")).alias("autore"),
-        F.when(parsed, event.getField("testo")).alias("testo"),
-        F.when(parsed, event.getField("@timestamp")).alias("data"),
-        parsed.alias("parsed"),
-    ]
-    return df.select(*[F.col(k) for k in keep], *fields)
+    document = F.when(parsed, F.try_parse_json(text))
+    names = {"titolo": "titolo", "autore": "autore", "testo": "testo", "@timestamp": "data"}
+    return df.select(
+        *[F.col(k) for k in keep],
+        F.when(parsed, F.from_json(text, EVENT_SCHEMA).getField("id")).alias("id"),
+        *[text_field(document, text, name).alias(alias) for name, alias in names.items()],
+        parsed.alias("parsed"))
 
 
 def utc_text(ts: Column, session_tz: str) -> Column:

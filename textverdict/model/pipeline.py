@@ -18,7 +18,6 @@ give every row a zero vector (see ``fit_stages``).
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -57,26 +56,15 @@ class ModelParams:
     step_size: float = 0.025
     max_sentence_length: int = 1000
     seed: int = 42
-    #: Word2Vec partitions; None picks one per ``rows_per_partition`` training rows,
-    #: at most ``max_word2vec_partitions``. The count follows the data, not the
-    #: cluster, so the same corpus is split the same way on any cluster; a small
-    #: corpus trains as a single task and is then exactly repeatable. Partitions train on their share of the rows and
-    #: their models are averaged, and that exchange grows with partitions times
-    #: vocabulary, hence the upper bound (every row still trains).
-    word2vec_partitions: int | None = None
-    rows_per_partition: int = 500
-    max_word2vec_partitions: int = 256
+    #: Tasks that train word vectors side by side, each on its share of the rows; their
+    #: models are averaged. The same at every corpus size, so a small run trains the way
+    #: a large one does; raise it together with ``max_iter`` for a large corpus.
+    word2vec_partitions: int = 4
     lr_max_iter: int = 100
     lr_tol: float = 1e-6
     threshold: float = 0.5
 
 
-def word2vec_partitions(params: ModelParams, n_train: int) -> int:
-    if params.word2vec_partitions:
-        return params.word2vec_partitions
-    return min(params.max_word2vec_partitions, max(1, math.ceil(n_train / params.rows_per_partition)))
-
-
 def zero_embedding(output_col: str, size: int) -> list:
     """Stages giving every row a zero vector: the embedding when no word is frequent enough.
 
@@ -90,14 +78,12 @@ def zero_embedding(output_col: str, size: int) -> list:
     ]
 
 
-def build_pipeline(params: ModelParams, n_train: int) -> Pipeline:
-    parts = word2vec_partitions(params, n_train)
-
+def build_pipeline(params: ModelParams) -> Pipeline:
     def w2v(src: str, dst: str, size: int) -> Word2Vec:
         return Word2Vec(
             inputCol=src, outputCol=dst, vectorSize=size, minCount=params.min_count,
             windowSize=params.window_size, maxIter=params.max_iter, stepSize=params.step_size,
-            maxSentenceLength=params.max_sentence_length, seed=params.seed, numPartitions=parts)
+            maxSentenceLength=params.max_sentence_length, seed=params.seed, numPartitions=params.word2vec_partitions)
 
     stages = [
         Tokenizer(inputCol="text", outputCol="text_tokens"),
@@ -125,10 +111,9 @@ def fit_verdict_model(train: DataFrame, params: ModelParams = ModelParams()) ->
     """
     rows = train.select("title", "text", "label_index").persist()
     try:
-        n_train = rows.count()
-        if n_train == 0:
+        if rows.isEmpty():
             raise ValueError("refusing to train on an empty corpus")
-        return fit_stages(build_pipeline(params, n_train).getStages(), rows)
+        return fit_stages(build_pipeline(params).getStages(), rows)
     finally:
         rows.unpersist()
 

@@ -1,21 +1,8 @@
-"""A join of a large, possibly skewed table to a table with one row per key.
+"""A join of a large table to a table with one row per key, with null keys set aside.
 
-Two things make a hash join lopsided: null keys, which all hash to the same
-partition although they can never match, and hot keys, where one key holds a
-large share of the rows (a fifth of lookups ask for one article). Here:
-
-- rows with a null key skip the join (they keep null right-hand columns in a
-  left join and are dropped in an inner one);
-- keys holding at least ``hot_share`` of the rows are found with a partial
-  count; there are at most 1 / hot_share of them, so their right-hand rows
-  (one per key) are broadcast, and their left rows join map-side without a
-  shuffle;
-- everything else is an ordinary shuffle join, planned by Catalyst and AQE.
-
-When the right-hand table is small, measuring it is cheaper than looking for
-hot keys: with ``measure_right`` its exact size is computed first and, under
-``broadcast_limit`` bytes, the whole of it is broadcast, so every key, hot or
-not, joins map-side in one pass over the left table.
+Null keys all hash to the same partition although they can never match, so rows
+with a null key skip the join. The rest is an ordinary join: adaptive execution
+broadcasts a small side and splits the partitions of hot keys by itself.
 """
 
 from __future__ import annotations
@@ -23,67 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key counts as hot when it holds at least this share of the left rows.
-DEFAULT_HOT_SHARE = 0.01
-#: Largest measured right-hand table that is broadcast whole.
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
-
-def measured_bytes(df: DataFrame) -> int:
-    """An upper bound of the table's size: bytes of every string and binary value, 8 per other value."""
-    sizes = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if field.dataType.typeName() in ("string", "binary"):
-            sizes.append(F.coalesce(F.sum(F.octet_length(c)), F.lit(0)))
-        else:
-            sizes.append(F.count(F.lit(1)) * F.lit(8))
-    if not sizes:
-        return 0
-    total = sizes[0]
-    for size in sizes[1:]:
-        total = total + size
-    return int(df.agg(total.alias("b")).first()["b"] or 0)
-
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Keys holding at least ``hot_share`` of the rows; at most 1 / hot_share of them."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
-    if total == 0:
-        return []
-    return [r[key] for r in counts.where(F.col("n") >= F.lit(hot_share * total)).select(key).collect()]
-
-
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
-              hot_share: float = DEFAULT_HOT_SHARE, measure_right: bool = False,
-              broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """``left.join(right, key, how)`` for ``how`` in ('left', 'inner'), with ``right``
-    holding at most one row per key."""
+def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``left.join(right, key, how)`` for ``how`` in ('left', 'inner')."""
     if how not in ("left", "inner"):
         raise ValueError("skew_join supports left and inner joins")
     out_cols = left.columns + [c for c in right.columns if c != key]
-    keyed = left.where(F.col(key).isNotNull())
-    if measure_right and measured_bytes(right) <= broadcast_limit:
-        joined = keyed.join(F.broadcast(right), on=key, how=how)
-        return _with_null_keys(left, right, key, how, joined.select(*out_cols), out_cols)
-    hot = hot_keys(keyed, key, hot_share)
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        hot_right = right.where(is_hot)
-        joined = keyed.where(is_hot).join(F.broadcast(hot_right), on=key, how=how).unionByName(
-            keyed.where(~is_hot).join(right.where(~is_hot), on=key, how=how))
-    else:
-        joined = keyed.join(right, on=key, how=how)
-    return _with_null_keys(left, right, key, how, joined.select(*out_cols), out_cols)
-
-
-def _with_null_keys(left: DataFrame, right: DataFrame, key: str, how: str, joined: DataFrame,
-                    out_cols: list[str]) -> DataFrame:
+    joined = left.where(F.col(key).isNotNull()).join(right, on=key, how=how).select(*out_cols)
     if how == "inner":
         return joined
-    nulls = left.where(F.col(key).isNull())
-    for field in right.schema.fields:
-        if field.name != key:
-            nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return joined.unionByName(nulls.select(*out_cols))
+    return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)

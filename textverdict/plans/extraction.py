@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from textverdict.operators import extraction as ops
 from textverdict.session import fresh_dir, session_time_zone
 from textverdict.sources import tables
+from textverdict.sources.tables import has_files
 from textverdict.sources.topic_sink import append_to_topic, read_topic
 
 #: Extraction time used when a job is not given one.
@@ -47,28 +49,35 @@ def publish_round(spark: SparkSession, articles: DataFrame, marks: DataFrame, to
                   source: str = ops.ARTICLES_SOURCE) -> DataFrame:
     """One extraction round from a table and a cursor history.
 
-    Publishes the rows above the cursor, then appends the new cursor to the
-    history at ``marks_dir``, only after the publish succeeded. Returns the
-    published ``id, value`` rows as read back from the topic.
+    Publishes the rows above the cursor into a folder of the topic of this round's
+    own, then appends the new cursor to the history at ``marks_dir``, only after the
+    publish succeeded. The new cursor is taken from the messages written, and is
+    dated now, or just after the history's latest row if that lies ahead. Returns
+    this round's ``id, value`` rows as read back from the topic.
     """
     mark = ops.cursor_value(marks, source)
     pending = ops.articles_after_mark(articles, mark)
-    messages = ops.serialize_articles(pending, _at_column(at), session_time_zone(spark)).persist()
-    try:
-        append_to_topic(messages, topic_dir)
-        new_mark = messages.agg(F.coalesce(F.max("id"), F.lit(mark)).alias("mark"))
-        new_mark.select(*ops.mark_row(source, F.col("mark"), _at_column(at))).write.mode("append").parquet(marks_dir)
-    finally:
-        messages.unpersist()
-    return read_topic(spark, topic_dir).select("id", "value")
+    round_dir = f"{topic_dir}/round={uuid.uuid4().hex}"
+    append_to_topic(ops.serialize_articles(pending, _at_column(at), session_time_zone(spark)), round_dir)
+    published = read_topic(spark, round_dir).select("id", "value")
+    new_mark = published.agg(F.coalesce(F.max("id"), F.lit(mark)).alias("mark")).first()["mark"]
+    latest = marks.where(F.col("source") == source).agg(F.max("updated_at").alias("at"))
+    dated = F.greatest(F.current_timestamp(), F.col("at") + F.expr("INTERVAL 1 MILLISECOND"))
+    latest.select(*ops.mark_row(source, F.lit(new_mark), dated)).write.mode("append").parquet(marks_dir)
+    return published
 
 
 def publish_new_articles(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AT,
                          topic_dir: str | None = None, marks_dir: str | None = None) -> DataFrame:
-    """One extraction round over the stored tables; the cursor history starts from the stored one."""
+    """One extraction round over the stored tables.
+
+    A new cursor history at ``marks_dir`` starts from the stored one; later rounds
+    with the same ``marks_dir`` go on from where the last one ended.
+    """
     run = fresh_dir(spark, "extract")
     topic_dir = topic_dir or f"{run}/topic"
     marks_dir = marks_dir or f"{run}/marks"
-    tables.extract_marks(spark, data_dir).write.parquet(marks_dir)
+    if not has_files(spark, marks_dir):
+        tables.extract_marks(spark, data_dir).write.mode("append").parquet(marks_dir)
     history = spark.read.parquet(marks_dir)
     return publish_round(spark, tables.articles(spark, data_dir), history, topic_dir, marks_dir, at)

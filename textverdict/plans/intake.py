@@ -64,12 +64,20 @@ def intake_submissions(spark: SparkSession, data_dir: str, store_dir: str | None
                        base: str = ops.DEFAULT_RECEIPT_BASE) -> DataFrame:
     """Run one intake and publish the new article table as a whole.
 
+    An intake goes on from the store's current table, or from the stored articles if
+    the store is new. Requests that an earlier intake accepted are left out, so the
+    same submissions taken in twice change nothing.
+
     Writes the rejects (``request_id, errors``) and the receipts beside the
     table, then commits the new table version; readers of the store see either
     the old table or the new one, never half of it. Returns the new table.
     """
     store = ArticleStore(store_dir or fresh_dir(spark, "article-store"))
-    result = ops.intake(tables.submissions(spark, data_dir), tables.articles(spark, data_dir))
+    submissions, articles = tables.submissions(spark, data_dir), tables.articles(spark, data_dir)
+    if store.has_versions(spark):
+        articles = store.read_articles(spark)
+        submissions = submissions.join(store.read_all_receipts(spark).select("request_id"), "request_id", "left_anti")
+    result = ops.intake(submissions, articles)
     version = store.new_version_dir()
     try:
         result.rejects.write.parquet(f"{version}/rejects")

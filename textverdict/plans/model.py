@@ -8,7 +8,6 @@ that are about loading a saved model load it from that saved copy.
 from __future__ import annotations
 
 import math
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -42,10 +41,20 @@ from textverdict.sources.corpus_files import corpus_file_status, parse_corpus_fi
 _FITTED: dict[tuple, tuple[PipelineModel, str, TrainingReport]] = {}
 
 
+def corpus_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Names, sizes and modification times of the corpus files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(tables.table_path(data_dir, tables.CORPUS)).select("path", "length", "modificationTime"))
+    return tuple(sorted(tuple(row) for row in files.collect()))
+
+
 def trained_model(spark: SparkSession, data_dir: str,
                   params: ModelParams = ModelParams()) -> tuple[PipelineModel, str, TrainingReport]:
-    """The model fitted on this folder's corpus, its saved path and its training report."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), params)
+    """The model fitted on this folder's corpus, its saved path and its training report.
+
+    Shared within a session for as long as the corpus files stay as they are.
+    """
+    key = (spark.sparkContext.applicationId, corpus_version(spark, data_dir), params)
     if key not in _FITTED:
         path = f"{fresh_dir(spark, 'model')}/verdict-model"
         model, report = train_and_evaluate(tables.corpus(spark, data_dir), path, params)
@@ -70,10 +79,11 @@ def train_verdict_model(spark: SparkSession, data_dir: str, model_path: str | No
                         params: ModelParams = ModelParams()) -> DataFrame:
     """Train on the labelled corpus, save the model and report its hold-out quality.
 
-    With ``model_path`` the model is fitted afresh and saved there (replacing a
-    saved model); without one, the session's shared model is used.
+    The model is always fitted afresh. With ``model_path`` it replaces a model saved
+    there; without one, it becomes the one that this session's other jobs share.
     """
     if model_path is None:
+        _FITTED.clear()
         _, _, report = trained_model(spark, data_dir, params)
     else:
         _, report = train_and_evaluate(tables.corpus(spark, data_dir), model_path, params)

@@ -47,6 +47,18 @@ class ArticleStore:
             raise FileNotFoundError(f"no committed article table under {self.root}")
         return row["version"]
 
+    def has_versions(self, spark: SparkSession) -> bool:
+        try:
+            self.current_version(spark)
+        except FileNotFoundError:
+            return False
+        return True
+
+    def read_all_receipts(self, spark: SparkSession) -> DataFrame:
+        """Receipts of every committed intake."""
+        commits = spark.read.schema("seq LONG, version STRING").json(f"{self.root}/_commits/*")
+        return spark.read.parquet(*[f"{row['version']}/receipts" for row in commits.collect()])
+
     def read_articles(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.current_version(spark)}/articles")
 

@@ -7,6 +7,7 @@ it, so callers select what they need after reading.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 #: Table names this library reads.
@@ -39,6 +40,16 @@ def is_directory(path: str) -> bool:
         return True
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True when a table has been written at the path; other failures to read it are raised."""
+    try:
+        return not spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path").isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as an append-only file stream: new files are new rows.
 
