@@ -26,7 +26,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textverdict.llm.components import connected_components
@@ -37,7 +37,7 @@ from textverdict.llm.textarrays import (Texts, Words, group_sums, long_lists, mi
 #: Bits of an n-gram's hash; the rest of 64 bits tells the texts of a slice apart.
 _HASH_BITS = 52
 #: How much longer the largest set of a size class is than the smallest.
-_CLASS_GROWTH = 1.25
+_CLASS_GROWTH = 1.4
 #: Sets of one list that are compared with each other in one step.
 _CHUNK = 1024
 _SALT = np.uint64(0xA0761D6478BD642F)
@@ -277,11 +277,14 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """
     rows = stored(_set_rows(docs, shingle_words, percent, scan_cost), "sets")
     key = ["key1", "key2", "n_shingles"]
-    classes = (rows.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
-               .agg(F.min("doc_id").alias("id"), F.first("lists").alias("lists")))
-    listed = classes.select("id", F.explode("lists").alias("list"))
-    shared = listed.groupBy("list").agg(F.count("*").alias("n")).where("n > 1").select("list")
-    members = stored(listed.join(shared, "list"), "lists")
+    known = rows.where("n_shingles > 0 and doc_id is not null")
+    classes = known.groupBy(*key).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    copied = stored(classes.where("copies > 1").select(*key, "id"), "copies")
+    first = known.join(copied, key, "left").where("id is null or doc_id = id")
+    listed = first.select(F.col("doc_id").alias("id"), F.explode("lists").alias("list"))
+    # nearly all lists hold one set; counting in place moves each entry once
+    held = F.count("*").over(Window.partitionBy("list"))
+    members = stored(listed.withColumn("held", held).where("held > 1").select("list", "id").distinct(), "lists")
     sets = stored(_sets_of(docs, members.select(F.col("id").alias("doc_id")).distinct(), shingle_words), "elements")
 
     hubs = members.groupBy("list").agg(F.min("id").alias("b"))
