@@ -226,7 +226,7 @@ def test_hourly_verdict_windows_equal_a_batch_count(spark, sf001):
     from textverdict.streaming.scoring import verdicts_of
 
     fitted, _, _ = trained_model(spark, sf001)
-    scored = verdicts_of(fitted, parse_events(tables.article_events(spark, sf001), keep=("kafka_offset", "kafka_ts")))
+    scored = verdicts_of(fitted, parse_events(tables.article_events(spark, sf001), keep=("kafka_partition", "kafka_offset", "kafka_ts")))
     want = {r["h"]: (r["n"], r["f"]) for r in scored.groupBy(utc_hour(F.col("kafka_ts")).alias("h")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("risultato") == "FAKE").alias("f")).collect()}
     got = {r["window_start"]: (r["n_scored"], r["n_fake"]) for r in streams.verdicts_per_hour_stream(spark, sf001).collect()}

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from textverdict.functions.events import parse_events
-from textverdict.plans import extraction, intake, model
+from textverdict.plans import extraction, intake, model, streams
+from textverdict.sources import tables
 from textverdict.sources.article_store import ArticleStore
+from textverdict.sources.corpus_files import corpus_file_status, parse_corpus_files
 
 ARTICLES = "id long, autore string, titolo string, testo string"
 SUBMISSIONS = "request_id string, received_at timestamp, id long, titolo string, testo string, autore string"
@@ -49,6 +51,16 @@ def test_a_changed_corpus_is_trained_anew(spark, tmp_path):
         assert model.train_verdict_model(spark, str(tmp_path)).first()["n_rows"] == n
 
 
+def test_messages_of_two_partitions_each_get_a_verdict(spark, sf0001, tmp_path):
+    events = tables.article_events(spark, sf0001).where("kafka_offset < 40").withColumn("kafka_partition", F.lit(0))
+    both = events.unionByName(events.withColumn("kafka_partition", F.lit(1)))
+    both.coalesce(1).write.parquet(str(tmp_path / "article_events.parquet"))
+    path = model.trained_model(spark, sf0001)[1]
+    found = streams.score_event_stream(spark, str(tmp_path), model_path=path, console_rows=0)
+    scorable = parse_events(both).where("parsed and titolo is not null and testo is not null")
+    assert found.count() == scorable.count() > 0
+
+
 @pytest.mark.parametrize(("payload", "parsed", "title"), [
     ('{"id":1,"titolo":"a"}', True, "a"), (' {"titolo":"a"}\n', True, "a"), ("{}", True, None),
     ('{"id":1}{"id":2}', False, None), ('{"id":1},{"id":2}', False, None), ('{"id":1} junk }', False, None),
@@ -60,3 +72,14 @@ def test_a_changed_corpus_is_trained_anew(spark, tmp_path):
 def test_messages_are_whole_json_objects(spark, payload, parsed, title):
     row = parse_events(spark.createDataFrame([(payload,)], "value string").select(F.col("value").cast("binary"))).first()
     assert (row["parsed"], row["titolo"]) == (parsed, title)
+
+
+@pytest.mark.parametrize(("body", "titles"), [
+    ('[{"title":"a"},{"title":"b"}]', ["a", "b"]), ("[]", []), ('[{"title":"a"}] junk', None), ('{"title":"a"} x', None),
+    ("[{'title':'a'}]", None), ('{"title":"a"}\n{"title":"b', None), ('{"title":"a"}\n{"title":"b"}\n', ["a"]),
+    ('[{"title":"a"},null]', ["a"]), ('[\n {"title":"a"},\n {"title":1}\n]\n', ["a", "1"]), ("", None), (None, None)])
+def test_corpus_files_count_only_when_valid_to_the_end(spark, body, titles):
+    files = spark.createDataFrame([("f", body)], "file_name string, body string")
+    assert [r["title"] for r in parse_corpus_files(files).collect()] == (titles or [])
+    status = corpus_file_status(files).first()
+    assert (status["dropped"], status["n_records"]) == (titles is None, len(titles or []))

@@ -29,6 +29,7 @@ from textverdict.sources.index_sink import append_documents, read_documents
 from textverdict.sources.topic_sink import read_topic
 from textverdict.sources.topic_source import read_event_stream
 from textverdict.streaming.scoring import (
+    MESSAGE_KEY,
     REJECT_SCHEMA,
     VERDICT_DOC_SCHEMA,
     index_dir,
@@ -81,6 +82,9 @@ def run_scoring(spark: SparkSession, topic_path: str, model_path: str, delivery_
                 break
             if query.exception() is not None:
                 raise query.exception()
+            status = query.status
+            if progress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                break  # the topic ended before that many batches
             time.sleep(0.05)
     finally:
         query.stop()
@@ -94,13 +98,13 @@ def score_event_stream(spark: SparkSession, data_dir: str, model_path: str | Non
     path = model_path or trained_model(spark, data_dir)[1]
     run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint",
                 max_per_trigger=max_per_trigger, console_rows=console_rows)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
     return docs.select(*VERDICT_COLUMNS)
 
 
 def scoring_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The quarantined messages of a scoring run: ``kafka_offset, reason``."""
-    return read_documents(spark, rejects_dir(f"{run_dir}/delivery"), "kafka_offset", schema=REJECT_SCHEMA)
+    """The quarantined messages of a scoring run: ``kafka_partition, kafka_offset, reason``."""
+    return read_documents(spark, rejects_dir(f"{run_dir}/delivery"), MESSAGE_KEY, schema=REJECT_SCHEMA)
 
 
 def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 3,
@@ -115,7 +119,7 @@ def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_bat
     args = (spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint")
     run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0, stop_after_batches=stop_after_batches)
     run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
     return docs.select("kafka_offset", "id", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 
@@ -126,7 +130,7 @@ def score_stream_from_latest(spark: SparkSession, data_dir: str, run_dir: str |
     path = trained_model(spark, data_dir)[1]
     run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint",
                 starting="latest", console_rows=0)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, index_dir(f"{run}/delivery"), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
     return docs.select(*VERDICT_COLUMNS)
 
 
@@ -194,7 +198,7 @@ def verdicts_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def scored(events: DataFrame) -> DataFrame:
-        return verdicts_of(model, parse_events(events, keep=("kafka_offset", "kafka_ts")))
+        return verdicts_of(model, parse_events(events, keep=(*MESSAGE_KEY, "kafka_ts")))
 
     return _final_windows(spark, scored(read_event_stream(spark, _topic_path(data_dir))),
                           scored(tables.article_events(spark, data_dir)), "1 hour", aggregates,
@@ -249,10 +253,10 @@ def submission_to_verdict(spark: SparkSession, data_dir: str, at=DEFAULT_AT,
     published = publish_round(spark, table_after, spark.read.parquet(f"{run}/marks"), f"{run}/topic",
                               f"{run}/marks", at)
     model = _model(spark, data_dir, None)
-    parsed = parse_events(published.select("id", F.col("id").alias("kafka_offset"),
+    parsed = parse_events(published.select("id", F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
                                            F.lit(None).cast("timestamp").alias("kafka_ts"), "value"),
-                          keep=("kafka_offset", "kafka_ts"))
+                          keep=(*MESSAGE_KEY, "kafka_ts"))
     verdicts = verdicts_of(model, parsed)
     append_documents(verdicts, f"{run}/index", 0)
-    docs = read_documents(spark, f"{run}/index", "kafka_offset", schema=VERDICT_DOC_SCHEMA)
+    docs = read_documents(spark, f"{run}/index", MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
     return docs.select("id", "autore", "titolo", "testo", "risultato", "Probabilita")

@@ -10,6 +10,9 @@ one document per id (the one from the latest batch, ties by the largest
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +33,9 @@ def append_to_elasticsearch(documents: DataFrame, index: str, doc_id: str, optio
     writer.save(index)
 
 
-def read_documents(spark: SparkSession, index_dir: str, doc_id: str, order_by: str | None = None,
+def read_documents(spark: SparkSession, index_dir: str, doc_id: str | Sequence[str], order_by: str | None = None,
                    schema: str | None = None, version_first: bool = False) -> DataFrame:
-    """One row per document id: its latest version.
+    """One row per document id (a column or several): its latest version.
 
     Latest means the latest batch, ties by the largest ``order_by``; with
     ``version_first`` the ``order_by`` column is an external version and wins
@@ -41,15 +44,16 @@ def read_documents(spark: SparkSession, index_dir: str, doc_id: str, order_by: s
     reader = spark.read.schema(schema + ", _batch BIGINT") if schema else spark.read
     try:
         docs = reader.parquet(index_dir)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+    ids = [doc_id] if isinstance(doc_id, str) else list(doc_id)
     columns = [c for c in docs.columns if c != "_batch"]
     rank = ["_batch"] + ([order_by] if order_by else [])
     if version_first and order_by:
         rank = [order_by, "_batch"]
-    payload = [c for c in columns if c != doc_id and c not in rank]
+    payload = [c for c in columns if c not in ids and c not in rank]
     latest = F.max(F.struct(*rank, *payload)).alias("d")
-    kept = [c for c in columns if c != doc_id]
-    return docs.groupBy(doc_id).agg(latest).select(doc_id, *[F.col(f"d.{c}").alias(c) for c in kept]).select(*columns)
+    kept = [c for c in columns if c not in ids]
+    return docs.groupBy(*ids).agg(latest).select(*ids, *[F.col(f"d.{c}").alias(c) for c in kept]).select(*columns)

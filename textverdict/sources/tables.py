@@ -50,18 +50,21 @@ def has_files(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as an append-only file stream: new files are new rows.
+def read_file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet folder as a stream: new files are new rows.
 
-    A table stored as a single file is watched through its folder, limited to
-    that file name.
+    A single file is watched through its folder, limited to that file name.
     """
-    path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if is_directory(path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as an append-only file stream."""
+    return read_file_stream(spark, table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql.datasource import (
 )
 from pyspark.errors import PySparkNotImplementedError
 
+from textverdict.sources.tables import read_file_stream
+
 TOPIC_SCHEMA = (
     "kafka_offset BIGINT, kafka_partition INT, kafka_ts TIMESTAMP, kafka_ts_type INT, "
     "topic STRING, kafka_key BINARY, value BINARY"
@@ -216,7 +218,13 @@ def register(spark: SparkSession) -> None:
 
 def read_event_stream(spark: SparkSession, path: str, starting: str = "earliest",
                       max_per_trigger: int | None = None) -> DataFrame:
-    """The topic table at ``path`` as a stream with Kafka's columns."""
+    """The topic table at ``path`` as a stream with Kafka's columns.
+
+    From the first message and without a cap, Spark's own file stream reads the
+    topic, and every task reads only its own files.
+    """
+    if starting == "earliest" and max_per_trigger is None:
+        return read_file_stream(spark, path.rstrip("/")).select(*TOPIC_COLUMNS)
     register(spark)
     reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("startingOffsets", starting)
     if max_per_trigger:

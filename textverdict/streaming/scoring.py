@@ -27,17 +27,19 @@ from textverdict.operators.topic import rejection_reason
 from textverdict.sources.index_sink import append_documents
 
 #: Verdict document columns: the wire names of the index.
-VERDICT_DOC_COLUMNS = ("kafka_offset", "kafka_ts", "id", "autore", "titolo", "testo", "data", "risultato",
+VERDICT_DOC_COLUMNS = ("kafka_partition", "kafka_offset", "kafka_ts", "id", "autore", "titolo", "testo", "data", "risultato",
                        "Probabilita")
-VERDICT_DOC_SCHEMA = ("kafka_offset BIGINT, kafka_ts TIMESTAMP, id BIGINT, autore STRING, titolo STRING, "
+VERDICT_DOC_SCHEMA = ("kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, id BIGINT, autore STRING, titolo STRING, "
                       "testo STRING, data STRING, risultato STRING, Probabilita DOUBLE")
-REJECT_SCHEMA = "kafka_offset BIGINT, reason STRING"
+REJECT_SCHEMA = "kafka_partition INT, kafka_offset BIGINT, reason STRING"
+#: What identifies a message: offsets repeat from partition to partition.
+MESSAGE_KEY = ("kafka_partition", "kafka_offset")
 
 
 def verdicts_of(model: PipelineModel, parsed: DataFrame) -> DataFrame:
     """Verdict documents for parsed messages that have a title and a text."""
     usable = parsed.where(F.col("parsed") & F.col("titolo").isNotNull() & F.col("testo").isNotNull()).select(
-        "kafka_offset", "kafka_ts", "id", "autore", "titolo", "testo", "data",
+        *MESSAGE_KEY, "kafka_ts", "id", "autore", "titolo", "testo", "data",
         F.col("titolo").alias("title"), F.col("testo").alias("text"))
     return with_verdict(score(model, usable)).select(*VERDICT_DOC_COLUMNS)
 
@@ -49,7 +51,7 @@ def score_events(model: PipelineModel, parsed: DataFrame) -> DataFrame:
     verdicts; the caller routes them by ``reason``.
     """
     safe = parsed.select(
-        "kafka_offset", "kafka_ts", "id", "autore", "titolo", "testo", "data", "reason",
+        *MESSAGE_KEY, "kafka_ts", "id", "autore", "titolo", "testo", "data", "reason",
         F.when(F.col("reason").isNull(), F.col("titolo")).otherwise(F.lit("")).alias("title"),
         F.when(F.col("reason").isNull(), F.col("testo")).otherwise(F.lit("")).alias("text"))
     return with_verdict(score(model, safe)).select(*VERDICT_DOC_COLUMNS, "reason")
@@ -73,7 +75,7 @@ def deliver_batch(delivery_dir: str, console_rows: int = 0, extra_sinks: Sequenc
 
     Verdicts and rejects leave in a single write job, split into the
     ``kind=verdict`` and ``kind=reject`` subfolders of the delivery folder.
-    Each extra sink (for example an Elasticsearch index keyed by offset) is
+    Each extra sink (for example an Elasticsearch index keyed by partition and offset) is
     called with the batch's verdicts and its id, from the same scored rows.
     """
 
@@ -100,7 +102,7 @@ def start_scoring(events: DataFrame, model: PipelineModel, delivery_dir: str, ch
                   console_rows: int = 0, query_name: str | None = None,
                   extra_sinks: Sequence[VerdictSink] = ()) -> StreamingQuery:
     """Start the scoring query over a stream with the topic's columns (a topic table or Kafka)."""
-    parsed = rejection_reason(parse_events(events, keep=("kafka_offset", "kafka_ts")))
+    parsed = rejection_reason(parse_events(events, keep=(*MESSAGE_KEY, "kafka_ts")))
     writer = (score_events(model, parsed).writeStream
               .foreachBatch(deliver_batch(delivery_dir, console_rows, extra_sinks))
               .option("checkpointLocation", checkpoint))
