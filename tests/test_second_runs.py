@@ -51,6 +51,11 @@ def test_a_changed_corpus_is_trained_anew(spark, tmp_path):
         assert model.train_verdict_model(spark, str(tmp_path)).first()["n_rows"] == n
 
 
+def test_the_trained_model_tells_classes_apart(spark, sf001):
+    report = model.trained_model(spark, sf001)[2]
+    assert report.auc_score >= 0.6
+
+
 def test_messages_of_two_partitions_each_get_a_verdict(spark, sf0001, tmp_path):
     events = tables.article_events(spark, sf0001).where("kafka_offset < 40").withColumn("kafka_partition", F.lit(0))
     both = events.unionByName(events.withColumn("kafka_partition", F.lit(1)))
