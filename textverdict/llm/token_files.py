@@ -20,6 +20,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -36,8 +37,8 @@ from textverdict.session import fresh_dir
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("length", "<i8"), ("n_tokens", "<i8")])
 FOOTER = np.dtype([("index_at", "<i8"), ("n_docs", "<i8"), ("dictionary", "<u8")])
 NO_ID = -(1 << 63)
-#: Pieces that a task remembers at most.
-_CACHED_PIECES = 400_000
+#: Pieces of each kind that a Python worker remembers at most.
+_CACHED_PIECES = 250_000
 
 
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
@@ -91,6 +92,12 @@ class IdEncoder:
         return found
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> IdEncoder:
+    """The encoder that all tasks of one Python worker share, with the pieces it already knows."""
+    return IdEncoder(definition)
+
+
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
     """A Zstandard dictionary for id arrays; the samples themselves where they are too few to train on."""
     import zstandard
@@ -138,7 +145,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         import zstandard
         task = TaskContext.get()
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}"
-        encoder = IdEncoder(definition.value)
+        encoder = worker_encoder(definition.value)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(dictionary))
         here, base = open_folder(folder)
         index, at, n_tokens = [], 0, 0
