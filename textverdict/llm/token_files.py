@@ -62,6 +62,7 @@ class IdEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.newline = self._ids(["\n"])[0]
+        self.newline_id = int.from_bytes(self.newline, "little")
         self.first: dict[str, bytes | None] = {}
         self.after_space: dict[str, bytes | None] = {}
 
@@ -69,13 +70,17 @@ class IdEncoder:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, known: dict[str, bytes | None], pieces: set[str], before: str) -> None:
+        """Remember the ids of new pieces, looked up as lines of longer texts."""
         if len(known) > _CACHED_PIECES:
             known.clear()
-        new = list(pieces - known.keys())
-        for start in range(0, len(new), 2000):
-            part = new[start:start + 2000]
-            known.update(zip(part, self._ids([before + x for x in part]), strict=True))
-        known.update((x, None) for x in new if not x or x[0].isspace() or x[-1].isspace())
+        new = pieces - known.keys()
+        apart = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
+        known.update(dict.fromkeys(new))
+        lines = [apart[start:start + 500] for start in range(0, len(apart), 500)]
+        for part, ids in zip(lines, self._ids(["\n".join([before + x for x in part]) for part in lines]), strict=True):
+            breaks = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.newline_id) * 4
+            known.update(zip(part, [ids[a:b] for a, b in zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(ids)],
+                                                             strict=True)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         lines = [[line.split(" ") for line in text.split("\n")] for text in texts]
