@@ -16,6 +16,7 @@ from textverdict.plans import corpus, extraction, intake, model, streams, topic
 from textverdict.plans.model import score_articles, trained_model
 from textverdict.sources import tables
 from textverdict.sources.article_store import ArticleStore
+from textverdict.sources.corpus_files import parse_corpus_files
 
 
 def test_training_report_adds_up(spark, sf001):
@@ -90,19 +91,39 @@ def test_stream_verdicts_equal_batch_verdicts(spark, sf001):
         assert 0.5 <= r["Probabilita"] <= 1.0
 
 
-def test_resumed_stream_scores_each_message_once(spark, sf0001):
-    resumed = streams.resume_scoring_after_stop(spark, sf0001, stop_after_batches=3)
-    offsets = [r["kafka_offset"] for r in resumed.collect()]
-    assert len(offsets) == len(set(offsets))
-    whole = streams.score_event_stream(spark, sf0001, console_rows=0)
-    assert len(offsets) == whole.count()
+def test_published_articles_are_scored_once(spark, sf001):
+    run = tempfile.mkdtemp(prefix="published-")
+    pending = {r["id"]: r for r in extraction.articles_after_mark(spark, sf001).collect()}
+    usable = {i for i, r in pending.items() if r["titolo"] is not None and r["testo"] is not None}
+    for _ in range(2):  # the second round finds nothing new
+        rows = streams.score_published_articles(spark, sf001, run_dir=run).collect()
+        assert sorted(r["id"] for r in rows) == sorted(usable)
+    assert all((r["autore"], r["titolo"], r["testo"]) == tuple(pending[r["id"]][1:]) for r in rows)
+    assert {r["data"] for r in rows} == {"2024-04-01T00:00:00.000Z"}
 
 
-def test_micro_batches_hold_five_messages_but_the_last(spark, sf0001):
-    batches = sorted(streams.micro_batch_sizes(spark, sf0001).collect(), key=lambda r: r["batch_no"])
-    assert [b["batch_no"] for b in batches] == list(range(len(batches)))
-    assert all(b["n_messages"] == 5 for b in batches[:-1]) and 1 <= batches[-1]["n_messages"] <= 5
-    assert sum(b["n_messages"] for b in batches) == tables.article_events(spark, sf0001).count()
+def test_length_baseline_needs_a_finite_estimate(spark):
+    schema = "label_index double, x1 double, x2 double, x3 double"
+
+    def fit(rows):
+        return model.length_baseline(spark.createDataFrame(rows, schema))
+
+    spread = [(float(i % 7), float(i % 5), float(i % 3)) for i in range(60)]
+    assert fit([(1.0, *x) for x in spread]) == [None] * 4
+    assert fit([(float(x[0] > 3), *x) for x in spread]) == [None] * 4
+    # separable but for ties on the border
+    assert fit([(float(x[0] > 3 or (x[0] == 3 and i % 2)), *x) for i, x in enumerate(spread)]) == [None] * 4
+    assert None not in fit([(float(i % 4 == 0), *x) for i, x in enumerate(spread)])
+
+
+def test_file_records_split_alike_under_any_partitioning(spark, sf001):
+    files = tables.corpus_files(spark, sf001)
+
+    def training(parts):
+        records = parse_corpus_files(files.repartition(parts), positions=True).where(model.in_training(42))
+        return sorted(tuple(r) for r in records.select("file_name", "record_no").collect())
+
+    assert training(1) == training(7) != []
 
 
 def test_windowed_stream_counts_cover_every_message(spark, sf001):

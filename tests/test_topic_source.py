@@ -1,4 +1,4 @@
-"""The topic-table stream source: start positions, caps and restarts."""
+"""Topic streams: files that arrive later, restarts, extra sinks and the options for Kafka."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from textverdict.operators.topic import parse_article_events
 from textverdict.plans.model import trained_model
+from textverdict.plans.streams import score_across_restart
 from textverdict.sources import tables
 from textverdict.sources.index_sink import read_documents
-from textverdict.sources.topic_source import read_event_stream
+from textverdict.sources.topic_source import kafka_options, read_event_stream
 from textverdict.streaming.scoring import REJECT_SCHEMA, VERDICT_DOC_SCHEMA, index_dir, rejects_dir, start_scoring
 
 
@@ -38,22 +40,6 @@ def _append_messages(folder: str, first_offset: int, n: int) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(folder, f"part-{first_offset:08d}.parquet"))
 
 
-def test_a_first_start_at_latest_skips_the_backlog(spark, sf0001):
-    folder = _topic_copy(spark, sf0001)
-    next_offset = tables.article_events(spark, sf0001).agg(F.max("kafka_offset")).first()[0] + 1
-    model, _, _ = trained_model(spark, sf0001)
-    run = tempfile.mkdtemp(prefix="latest-")
-    query = start_scoring(read_event_stream(spark, folder, starting="latest"), model, f"{run}/delivery", f"{run}/cp")
-    try:
-        query.processAllAvailable()
-        _append_messages(folder, next_offset, 3)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), "kafka_offset", schema=VERDICT_DOC_SCHEMA).collect()
-    assert sorted(r["kafka_offset"] for r in docs) == [next_offset, next_offset + 1, next_offset + 2]
-
-
 def test_a_restart_resumes_after_the_last_committed_message(spark, sf0001):
     folder = _topic_copy(spark, sf0001)
     n_backlog = tables.article_events(spark, sf0001).count()
@@ -75,29 +61,31 @@ def test_a_restart_resumes_after_the_last_committed_message(spark, sf0001):
     assert len(offsets) + rejects.count() == n_backlog + 2
 
 
-def test_capped_batches_take_offsets_in_order(spark, sf0001):
-    events = read_event_stream(spark, tables.table_path(sf0001, tables.ARTICLE_EVENTS), max_per_trigger=7)
-    run = tempfile.mkdtemp(prefix="capped-")
-    query = events.select("kafka_offset").writeStream.format("parquet") \
-        .option("checkpointLocation", f"{run}/cp").start(f"{run}/out")
-    try:
-        query.processAllAvailable()
-        sizes = [p["numInputRows"] for p in (json.loads(x.json) for x in query.recentProgress) if p["numInputRows"]]
-    finally:
-        query.stop()
-    total = tables.article_events(spark, sf0001).count()
-    assert sum(sizes) == total and all(s == 7 for s in sizes[:-1])
-    assert sorted(r[0] for r in spark.read.parquet(f"{run}/out").collect()) == \
-        sorted(r[0] for r in tables.article_events(spark, sf0001).select("kafka_offset").collect())
+def test_a_stream_stopped_part_way_scores_every_message_once(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="part-way-")
+    events = tables.article_events(spark, sf0001)
+    events.repartitionByRange(5, "kafka_offset").write.parquet(f"{run}/topic")
+    verdicts = score_across_restart(spark, f"{run}/topic", trained_model(spark, sf0001)[1], run, stop_after_batches=2)
+    usable = parse_article_events(events).where("parsed AND titolo IS NOT NULL AND testo IS NOT NULL")
+    assert sorted(r[0] for r in verdicts.select("kafka_offset").collect()) == \
+        sorted(r[0] for r in usable.select("kafka_offset").collect())
+    batches = spark.read.parquet(index_dir(f"{run}/delivery")).select("_batch").distinct().count()
+    assert batches > 2
+
+
+def test_kafka_gets_start_and_rate_limit():
+    assert kafka_options("broker:9092", "articles", "earliest", 5) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "articles", "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "5"}
+    assert kafka_options("broker:9092", "articles")["startingOffsets"] == "latest"
+    assert "maxOffsetsPerTrigger" not in kafka_options("broker:9092", "articles")
 
 
 def test_extra_sinks_get_each_batch_of_verdicts(spark, sf0001):
     model, _, _ = trained_model(spark, sf0001)
     seen = []
     run = tempfile.mkdtemp(prefix="sinks-")
-    query = start_scoring(read_event_stream(spark, tables.table_path(sf0001, tables.ARTICLE_EVENTS),
-                                            max_per_trigger=20),
-                          model, f"{run}/delivery", f"{run}/cp",
+    query = start_scoring(read_event_stream(spark, tables.table_path(sf0001, tables.ARTICLE_EVENTS)), model, f"{run}/delivery", f"{run}/cp",
                           extra_sinks=[lambda df, batch: seen.append((batch, df.count()))])
     try:
         query.processAllAvailable()

@@ -47,8 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model", required=True)
     stream.add_argument("--delivery", required=True)
     stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--starting", default="latest", choices=["earliest", "latest"])
-    stream.add_argument("--max-per-trigger", type=int)
+    stream.add_argument("--max-files-per-trigger", type=int)
     return parser
 
 
@@ -72,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         from textverdict.model.pipeline import load_model
         from textverdict.sources.topic_source import read_event_stream
         from textverdict.streaming.scoring import start_scoring
-        events = read_event_stream(spark, args.topic, args.starting, args.max_per_trigger)
+        events = read_event_stream(spark, args.topic, args.max_files_per_trigger)
         start_scoring(events, load_model(args.model), args.delivery, args.checkpoint,
                       console_rows=20).awaitTermination()
     return 0

@@ -70,9 +70,20 @@ def validated_submissions(submissions: DataFrame) -> DataFrame:
     return with_validation(trim_submissions(dedupe_submissions(submissions)))
 
 
+def outlined_submissions(submissions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct submissions with ``accepted``; text fields not in ``keep`` only tell whether they hold anything.
+
+    Copies of a request are equal in every column, so removing them after the
+    texts are reduced gives the same requests and shuffles no texts.
+    """
+    checked = with_validation(trim_submissions(submissions))
+    return checked.withColumns({
+        name: F.when(~_failing(name), F.lit("filled")) for name in TEXT_FIELDS if name not in keep}).dropDuplicates()
+
+
 def validate_submissions(submissions: DataFrame) -> DataFrame:
     """``request_id, accepted`` per distinct request."""
-    return validated_submissions(submissions).select("request_id", "accepted")
+    return outlined_submissions(submissions).select("request_id", "accepted")
 
 
 def error_map(fields: tuple[str, ...] = TEXT_FIELDS) -> Column:
@@ -85,7 +96,7 @@ def error_map(fields: tuple[str, ...] = TEXT_FIELDS) -> Column:
 
 def submission_errors(submissions: DataFrame) -> DataFrame:
     """``request_id, errors, n_errors`` for every rejected request."""
-    checked = validated_submissions(submissions)
+    checked = outlined_submissions(submissions)
     return (
         checked.where(~F.col("accepted"))
         .select("request_id", error_map().alias("errors"))
@@ -95,7 +106,7 @@ def submission_errors(submissions: DataFrame) -> DataFrame:
 
 def failing_fields(submissions: DataFrame) -> DataFrame:
     """One row per distinct rejected request and failing field: ``request_id, received_at, field``."""
-    checked = validated_submissions(submissions).where(~F.col("accepted"))
+    checked = outlined_submissions(submissions).where(~F.col("accepted"))
     return checked.select(
         "request_id",
         "received_at",
@@ -172,7 +183,8 @@ def assign_article_ids(submissions: DataFrame, articles: DataFrame) -> DataFrame
     Numbering is distributed: a range-partitioned sort, a count per partition and
     a running offset (see ``dense_rank_after``), never a single-task window.
     """
-    return new_articles(submissions, articles).select("request_id", "id")
+    classified = classify(outlined_submissions(submissions), articles)
+    return _new_articles(classified, articles).select("request_id", "id")
 
 
 def latest_edits(submissions: DataFrame, articles: DataFrame) -> DataFrame:
@@ -181,7 +193,7 @@ def latest_edits(submissions: DataFrame, articles: DataFrame) -> DataFrame:
 
 def edit_activity(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     """Per edited article: ``id, n_edits, first_at, last_at, winner``."""
-    edits = classify_accepted(submissions, articles).where(F.col("is_edit"))
+    edits = classify(outlined_submissions(submissions), articles).where(F.col("is_edit"))
     return edits.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_edits"),
         F.min("received_at").alias("first_at"),
@@ -202,7 +214,7 @@ def new_articles(submissions: DataFrame, articles: DataFrame) -> DataFrame:
 
 def accepted_article_ids(submissions: DataFrame, articles: DataFrame) -> DataFrame:
     """``request_id, id`` of every accepted request: the existing id of an edit, the new id otherwise."""
-    classified = classify_accepted(submissions, articles)
+    classified = classify(outlined_submissions(submissions), articles)
     edits = classified.where(F.col("is_edit")).select("request_id", "id")
     return edits.unionByName(_new_articles(classified, articles).select("request_id", "id"))
 
@@ -250,7 +262,7 @@ def column_limit_violations(submissions: DataFrame) -> DataFrame:
 
     The author is measured in code points, title and text in UTF-8 bytes.
     """
-    accepted = validated_submissions(submissions).where(F.col("accepted"))
+    accepted = with_validation(trim_submissions(submissions)).where(F.col("accepted"))
     checks = F.array(
         F.struct(F.lit("autore").alias("field"), code_points("autore").cast("long").alias("size"),
                  F.lit(AUTHOR_MAX_CHARS).cast("long").alias("size_limit")),
@@ -260,7 +272,8 @@ def column_limit_violations(submissions: DataFrame) -> DataFrame:
                  F.lit(TEXT_MAX_BYTES).cast("long").alias("size_limit")),
     )
     return (
-        accepted.select("request_id", F.explode(checks).alias("c"))
+        accepted.select("request_id", "received_at", "id", checks.alias("checks")).distinct()
+        .select("request_id", F.explode("checks").alias("c"))
         .where(F.col("c.size") > F.col("c.size_limit"))
         .select("request_id", "c.field", "c.size", "c.size_limit")
     )

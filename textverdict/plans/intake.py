@@ -91,7 +91,7 @@ def intake_submissions(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per author, with author names folded (case, outer space, Unicode form)."""
-    checked = ops.validated_submissions(tables.submissions(spark, data_dir))
+    checked = ops.outlined_submissions(tables.submissions(spark, data_dir), keep=("autore",))
     keyed = checked.withColumn("author_key", fold_author(F.col("autore"))).where(F.col("author_key").isNotNull())
     return keyed.groupBy("author_key").agg(
         F.count(F.lit(1)).alias("n_requests"),

@@ -7,13 +7,11 @@ that are about loading a saved model load it from that saved copy.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -202,41 +200,43 @@ def _length_features(rows: DataFrame) -> DataFrame:
     )
 
 
+#: Reweighting steps within which an estimate that exists is reached; without one, the weights grow on and on.
+BASELINE_STEPS = 25
+BASELINE_SCHEMA = "n_train BIGINT, intercept DOUBLE, w1 DOUBLE, w2 DOUBLE, w3 DOUBLE"
+
+
+def length_baseline(train: DataFrame) -> list[float | None]:
+    """Intercept and weights of the logistic regression of label_index on x1, x2 and x3.
+
+    All are None if there is no finite estimate: with one class only, or with classes
+    that a plane separates, also where rows of both lie on it.
+    """
+    if train.select("label_index").distinct().count() < 2:
+        return [None] * 4
+    features = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(train)
+    fitted = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_index", featuresCol="features",
+                                         maxIter=BASELINE_STEPS, tol=1e-10, regParam=0.0).fit(features)
+    if fitted.summary.numIterations >= BASELINE_STEPS:
+        return [None] * 4
+    return [float(fitted.intercept), *map(float, fitted.coefficients)]
+
+
 def fit_length_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularized logistic regression of the label on three length features.
 
     Fitted by iteratively reweighted least squares (distributed normal
-    equations). When the classes are separable the estimate does not exist and
-    the coefficients are null.
+    equations). Intercept and weights are null when no finite estimate exists.
     """
     train = _length_features(_rows(spark, data_dir, "train")).persist()
     try:
-        n_train = train.count()
-        features = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(train)
-        schema = "n_train BIGINT, intercept DOUBLE, w1 DOUBLE, w2 DOUBLE, w3 DOUBLE"
-        glm = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="label_index",
-                                          featuresCol="features", maxIter=100, tol=1e-10, regParam=0.0)
-        try:
-            fitted = glm.fit(features)
-            coefs = [float(c) for c in fitted.coefficients.toArray()]
-            values = [float(fitted.intercept)] + coefs
-            separable = _separated(fitted.transform(features))
-            if separable or not all(math.isfinite(v) for v in values):
-                values = [None] * 4
-        except Exception:
-            values = [None] * 4
-        return spark.createDataFrame([(n_train, *values)], schema)
+        return spark.createDataFrame([(train.count(), *length_baseline(train))], BASELINE_SCHEMA)
     finally:
         train.unpersist()
 
 
-def _separated(scored: DataFrame) -> bool:
-    """True when the fitted linear score puts every positive above every negative."""
-    row = scored.agg(
-        F.min(F.when(F.col("label_index") == 1.0, F.col("prediction"))).alias("pos_min"),
-        F.max(F.when(F.col("label_index") == 0.0, F.col("prediction"))).alias("neg_max"),
-    ).first()
-    return row["pos_min"] is not None and row["neg_max"] is not None and row["pos_min"] > row["neg_max"]
+def in_training(seed: int, share: float = 0.7) -> Column:
+    """True for a seeded random ``share`` of file records, told apart by file_name and record_no."""
+    return F.pmod(F.xxhash64(F.lit(seed), "file_name", "record_no"), F.lit(10_000)) < round(share * 10_000)
 
 
 TRAIN_FILES_SCHEMA = "n_rows BIGINT, n_train BIGINT, n_test BIGINT, auc_hard DOUBLE, auc_score DOUBLE"
@@ -246,6 +246,8 @@ def train_from_json_files(spark: SparkSession, data_dir: str, model_path: str |
                           seed: int = 42, params: ModelParams = ModelParams()) -> DataFrame:
     """Train from the labelled JSON files as delivered, with a seeded random 70/30 split.
 
+    A record's side depends on the seed, its file's name and its place in the file,
+    so the split is the same however the files are read.
     Malformed files are dropped whole (and counted); training on zero rows is
     refused; the model is saved before it is evaluated.
     """
@@ -253,16 +255,16 @@ def train_from_json_files(spark: SparkSession, data_dir: str, model_path: str |
     dropped = corpus_file_status(files).agg(F.count_if("dropped").alias("n")).first()["n"]
     print(f"corpus files dropped as malformed: {dropped}")
     rows = (
-        parse_corpus_files(files)
+        parse_corpus_files(files, positions=True)
         .where(F.col("title").isNotNull() & F.col("text").isNotNull())
-        .select("title", "text", label_index("label").alias("label_index"))
+        .select("title", "text", label_index("label").alias("label_index"), in_training(seed).alias("in_training"))
         .persist()
     )
     try:
         n_rows = rows.count()
         if n_rows == 0:
             raise ValueError("refusing to train: no rows left after reading the corpus files")
-        train, test = rows.randomSplit([0.7, 0.3], seed=seed)
+        train, test = rows.where("in_training"), rows.where("NOT in_training")
         model = fit_verdict_model(train, params)
         save_model(model, model_path or f"{fresh_dir(spark, 'model-files')}/verdict-model")
         n_train = train.count()

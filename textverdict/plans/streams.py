@@ -10,6 +10,7 @@ stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,13 @@ from textverdict.functions.labels import VERDICT_FAKE
 from textverdict.model.pipeline import load_model
 from textverdict.operators import extraction
 from textverdict.operators.intake import DEFAULT_RECEIPT_BASE
-from textverdict.plans.extraction import DEFAULT_AT, publish_round
+from textverdict.plans.extraction import DEFAULT_AT, publish_new_articles, publish_round
 from textverdict.plans.intake import intake_submissions
 from textverdict.plans.model import trained_model
 from textverdict.session import fresh_dir, session_time_zone
 from textverdict.sources import tables
 from textverdict.sources.index_sink import append_documents, read_documents
-from textverdict.sources.topic_sink import read_topic
+from textverdict.sources.topic_sink import read_topic, topic_rows
 from textverdict.sources.topic_source import read_event_stream
 from textverdict.streaming.scoring import (
     MESSAGE_KEY,
@@ -39,8 +40,6 @@ from textverdict.streaming.scoring import (
 )
 from textverdict.streaming.windows import open_window_counts, start_window_counts, windowed_counts
 
-#: Default cap of messages per micro-batch for the capped scoring jobs.
-DEFAULT_BATCH_CAP = 5
 #: Allowed lateness of broker time in the windowed counts.
 LATENESS = "2 hours"
 
@@ -64,74 +63,69 @@ def _model(spark: SparkSession, data_dir: str, model_path: str | None):
     return load_model(model_path) if model_path else trained_model(spark, data_dir)[0]
 
 
-def run_scoring(spark: SparkSession, topic_path: str, model_path: str, delivery_dir: str,
-                checkpoint: str, starting: str = "earliest", max_per_trigger: int | None = None,
-                console_rows: int = 20, stop_after_batches: int | None = None) -> None:
-    """Score a topic table as a stream into a delivery folder (verdict index and rejects);
-    optionally stop after some committed batches."""
-    model = load_model(model_path)
-    events = read_event_stream(spark, topic_path, starting, max_per_trigger)
-    query = start_scoring(events, model, delivery_dir, checkpoint, console_rows)
+def run_scoring(spark: SparkSession, topic_path: str, model_path: str, delivery_dir: str, checkpoint: str,
+                console_rows: int = 20, max_files_per_trigger: int | None = None,
+                stop_after_batches: int | None = None) -> None:
+    """Score a topic folder as a stream into a delivery folder (verdict index and rejects);
+    optionally stop after some committed batches, or at the topic's end if that comes first."""
+    events = read_event_stream(spark, topic_path, max_files_per_trigger)
+    query = start_scoring(events, load_model(model_path), delivery_dir, checkpoint, console_rows)
     if stop_after_batches is None:
         _drain(query)
         return
     try:
         while query.isActive:
-            progress = query.lastProgress
-            if progress is not None and progress["batchId"] >= stop_after_batches - 1:
+            progress, status = query.lastProgress, query.status
+            if progress is not None and (progress["batchId"] >= stop_after_batches - 1 or not (
+                    status["isDataAvailable"] or status["isTriggerActive"])):
                 break
-            if query.exception() is not None:
-                raise query.exception()
-            status = query.status
-            if progress is not None and not status["isDataAvailable"] and not status["isTriggerActive"]:
-                break  # the topic ended before that many batches
             time.sleep(0.05)
+        if query.exception() is not None:
+            raise query.exception()
     finally:
         query.stop()
 
 
+def _delivered(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    return read_documents(spark, index_dir(delivery_dir), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
+
+
 def score_event_stream(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       run_dir: str | None = None, max_per_trigger: int | None = None,
-                       console_rows: int = 20) -> DataFrame:
+                       run_dir: str | None = None, console_rows: int = 20) -> DataFrame:
     """Score every message of the topic from its first offset; verdicts to the index and the console."""
     run = run_dir or fresh_dir(spark, "score-stream")
     path = model_path or trained_model(spark, data_dir)[1]
-    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint",
-                max_per_trigger=max_per_trigger, console_rows=console_rows)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
-    return docs.select(*VERDICT_COLUMNS)
+    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint", console_rows)
+    return _delivered(spark, f"{run}/delivery").select(*VERDICT_COLUMNS)
 
 
-def scoring_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The quarantined messages of a scoring run: ``kafka_partition, kafka_offset, reason``."""
-    return read_documents(spark, rejects_dir(f"{run_dir}/delivery"), MESSAGE_KEY, schema=REJECT_SCHEMA)
+def score_published_articles(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AT,
+                             model_path: str | None = None, run_dir: str | None = None) -> DataFrame:
+    """Publish the articles above the cursor, then score them from the topic that this wrote.
 
+    With the same ``run_dir`` again, the stored cursor and checkpoint add only what
+    was stored since: articles already published get no second message or verdict.
+    """
+    run = run_dir or fresh_dir(spark, "score-published")
+    path = model_path or trained_model(spark, data_dir)[1]
+    publish_new_articles(spark, data_dir, at, topic_dir=f"{run}/topic", marks_dir=f"{run}/marks")
+    run_scoring(spark, f"{run}/topic", path, f"{run}/delivery", f"{run}/checkpoint", console_rows=0)
+    return _delivered(spark, f"{run}/delivery").select(*VERDICT_COLUMNS)
 
-def resume_scoring_after_stop(spark: SparkSession, data_dir: str, stop_after_batches: int = 3,
-                              max_per_trigger: int = DEFAULT_BATCH_CAP, run_dir: str | None = None) -> DataFrame:
-    """Stop the scoring stream after some committed batches, restart it on the same checkpoint
-    and finish; every message's verdict ends up in the index exactly once.
 
-    The checkpoint and the delivery folder live under ``run_dir`` (a durable
-    path), or under a fresh folder of the session's work folder."""
-    run = run_dir or fresh_dir(spark, "score-resume")
-    path = trained_model(spark, data_dir)[1]
-    args = (spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint")
-    run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0, stop_after_batches=stop_after_batches)
-    run_scoring(*args, max_per_trigger=max_per_trigger, console_rows=0)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
-    return docs.select("kafka_offset", "id", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
+def scoring_rejects(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The quarantined messages of a scoring run: ``kafka_partition, kafka_offset, reason``."""
+    return read_documents(spark, rejects_dir(f"{run_dir}/delivery"), MESSAGE_KEY, schema=REJECT_SCHEMA)
 
 
-def score_stream_from_latest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """First start without a checkpoint at the latest offset: the backlog is skipped and only
-    messages arriving after the start are scored."""
-    run = run_dir or fresh_dir(spark, "score-latest")
-    path = trained_model(spark, data_dir)[1]
-    run_scoring(spark, _topic_path(data_dir), path, f"{run}/delivery", f"{run}/checkpoint",
-                starting="latest", console_rows=0)
-    docs = read_documents(spark, index_dir(f"{run}/delivery"), MESSAGE_KEY, schema=VERDICT_DOC_SCHEMA)
-    return docs.select(*VERDICT_COLUMNS)
+def score_across_restart(spark: SparkSession, topic_path: str, model_path: str, run_dir: str,
+                         stop_after_batches: int = 2) -> DataFrame:
+    """Stop the scoring stream after some committed batches of one file each, restart it on the
+    same checkpoint and finish; every message's verdict ends up in the index exactly once."""
+    args = (spark, topic_path, model_path, f"{run_dir}/delivery", f"{run_dir}/checkpoint")
+    run_scoring(*args, console_rows=0, max_files_per_trigger=1, stop_after_batches=stop_after_batches)
+    run_scoring(*args, console_rows=0)
+    return _delivered(spark, f"{run_dir}/delivery").select("kafka_partition", "kafka_offset", *VERDICT_COLUMNS)
 
 
 def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,29 +148,6 @@ def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("id", "kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 
-def micro_batch_sizes(spark: SparkSession, data_dir: str, max_per_trigger: int = DEFAULT_BATCH_CAP,
-                      run_dir: str | None = None) -> DataFrame:
-    """Drain the topic with at most ``max_per_trigger`` messages per micro-batch and report each
-    batch; each batch is committed to the checkpoint before the next starts."""
-    run = run_dir or fresh_dir(spark, "batch-sizes")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.agg(
-            F.lit(batch_id).cast("long").alias("batch_no"),
-            F.count(F.lit(1)).alias("n_messages"),
-            F.min("kafka_offset").alias("first_offset"),
-            F.max("kafka_offset").alias("last_offset"),
-        ).where(F.col("n_messages") > 0)
-        append_documents(summary, f"{run}/batches", batch_id)
-
-    events = read_event_stream(spark, _topic_path(data_dir), "earliest", max_per_trigger)
-    query = (events.select("kafka_offset").writeStream.foreachBatch(record)
-             .option("checkpointLocation", f"{run}/checkpoint").start())
-    _drain(query)
-    return read_documents(spark, f"{run}/batches", "batch_no",
-                          schema="batch_no BIGINT, n_messages BIGINT, first_offset BIGINT, last_offset BIGINT")
-
-
 def _final_windows(spark: SparkSession, stream: DataFrame, rows: DataFrame, width: str,
                    aggregates: dict, schema: str, run: str) -> DataFrame:
     """Run a windowed count in append mode to the end of the input, then add the windows
@@ -231,7 +202,7 @@ def publish_articles_stream(spark: SparkSession, data_dir: str, topic_dir: str |
     checkpoint = checkpoint or f"{run}/checkpoint"
     stream = tables.read_table_stream(spark, data_dir, tables.ARTICLES)
     messages = extraction.serialize_articles(stream, F.current_timestamp(), session_time_zone(spark))
-    query = (messages.select("value").writeStream.format("parquet")
+    query = (topic_rows(messages).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint)
              .trigger(processingTime=f"{trigger_seconds} seconds")
              .start(topic_dir))

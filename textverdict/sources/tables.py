@@ -50,12 +50,14 @@ def has_files(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_file_stream(spark: SparkSession, path: str) -> DataFrame:
+def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder as a stream: new files are new rows.
 
     A single file is watched through its folder, limited to that file name.
     """
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(path):
         return reader.parquet(path)
     folder, _, name = path.rpartition("/")

@@ -2,8 +2,8 @@
 
 A message is a ``value`` and nothing else: no key, one message per row. With
 a Kafka cluster the rows go through Spark's Kafka sink; without one they are
-appended to a Parquet folder that stands for the topic and that the stream
-readers in ``topic_source`` can consume.
+appended to a Parquet folder that stands for the topic, with the columns that a
+broker would add.
 """
 
 from __future__ import annotations
@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 from textverdict.functions.events import EVENT_SCHEMA
 
 
+def topic_rows(messages: DataFrame, topic: str = "articles") -> DataFrame:
+    """``id, value`` messages with Kafka's columns.
+
+    The article's id serves as offset: ids grow in the order of publishing, and an
+    article published again after a failure replaces its own message's verdict.
+    """
+    return messages.select(
+        F.col("id").cast("long").alias("kafka_offset"), F.lit(0).alias("kafka_partition"),
+        F.current_timestamp().alias("kafka_ts"), F.lit(0).alias("kafka_ts_type"), F.lit(topic).alias("topic"),
+        F.lit(None).cast("binary").alias("kafka_key"), F.col("value").cast("binary").alias("value"))
+
+
 def append_to_topic(messages: DataFrame, topic_dir: str) -> None:
-    """Append the ``value`` column of the rows to a topic folder."""
-    messages.select(F.col("value").cast("string").alias("value")).write.mode("append").parquet(topic_dir)
+    """Append ``id, value`` messages to a topic folder."""
+    topic_rows(messages).write.mode("append").parquet(topic_dir)
 
 
 def append_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -30,5 +42,5 @@ def append_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) ->
 
 def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
     """The messages of a topic folder with the article id parsed from each."""
-    messages = spark.read.parquet(topic_dir)
+    messages = spark.read.parquet(topic_dir).select(F.col("value").cast("string").alias("value"))
     return messages.select(F.from_json("value", EVENT_SCHEMA).getField("id").alias("id"), "value")

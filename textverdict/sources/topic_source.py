@@ -1,246 +1,38 @@
 """Streaming reads of the article topic.
 
-In production the topic is Kafka and ``read_event_stream`` uses Spark's Kafka
-source. Without a broker, a topic is a Parquet table with Kafka's columns
-(``kafka_offset, kafka_partition, kafka_ts, kafka_ts_type, topic, kafka_key,
-value``), and the ``topic_table`` source below serves it with Kafka's
-semantics: messages in offset order, a start at the earliest or the latest
-offset, an optional cap of messages per micro-batch, and progress kept in the
-query's checkpoint so that a restart resumes after the last committed batch.
-
-Without a cap, each micro-batch is split into offset ranges read in parallel
-by the executors (row groups are pruned by their offset statistics). With a
-cap, batches are small by definition and are planned by reading only the
-offsets that follow the last committed one.
+In production the topic is Kafka and ``read_kafka_stream`` reads it. Without a
+broker, a topic is a Parquet folder with Kafka's columns, to which every publish
+adds files; Spark's own file stream reads it, and its checkpoint keeps which files
+are done.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceStreamReader,
-    InputPartition,
-    SimpleDataSourceStreamReader,
-)
-from pyspark.errors import PySparkNotImplementedError
 
 from textverdict.sources.tables import read_file_stream
 
-TOPIC_SCHEMA = (
-    "kafka_offset BIGINT, kafka_partition INT, kafka_ts TIMESTAMP, kafka_ts_type INT, "
-    "topic STRING, kafka_key BINARY, value BINARY"
-)
 TOPIC_COLUMNS = ("kafka_offset", "kafka_partition", "kafka_ts", "kafka_ts_type", "topic", "kafka_key", "value")
-SOURCE_NAME = "topic_table"
-
-# The reader runs in Python workers; ship its code with it so that workers need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _dataset(path: str):
-    import pyarrow.dataset as ds
-    return ds.dataset(_local_path(path), format="parquet")
-
-
-_FILE_BOUNDS: dict[tuple[str, int], tuple[int | None, int | None]] = {}
-
-
-def _file_bounds(fragment) -> tuple[int | None, int | None]:
-    """Smallest and largest offset of one file, from its footer's row-group statistics.
-
-    Topic files are immutable once written, so the answer is cached by path and
-    size: each trigger reads only the footers of files it has not seen.
-    """
-    import pyarrow.compute as pc
-
-    size = fragment.filesystem.get_file_info(fragment.path).size
-    key = (fragment.path, size)
-    if key in _FILE_BOUNDS:
-        return _FILE_BOUNDS[key]
-    meta = fragment.metadata
-    index = meta.schema.to_arrow_schema().get_field_index("kafka_offset")
-    lo, hi = None, None
-    for g in range(meta.num_row_groups):
-        stats = meta.row_group(g).column(index).statistics
-        if stats is None or not stats.has_min_max:
-            column = fragment.to_table(columns=["kafka_offset"]).column(0)
-            if len(column) == 0:
-                continue
-            mm = pc.min_max(column).as_py()
-            g_lo, g_hi = mm["min"], mm["max"]
-        else:
-            g_lo, g_hi = stats.min, stats.max
-        lo = g_lo if lo is None else min(lo, g_lo)
-        hi = g_hi if hi is None else max(hi, g_hi)
-    _FILE_BOUNDS[key] = (lo, hi)
-    return lo, hi
-
-
-def _offset_bounds(path: str) -> tuple[int | None, int | None]:
-    """Smallest and largest offset of the topic table."""
-    lo, hi = None, None
-    for fragment in _dataset(path).get_fragments():
-        f_lo, f_hi = _file_bounds(fragment)
-        if f_lo is not None:
-            lo = f_lo if lo is None else min(lo, f_lo)
-            hi = f_hi if hi is None else max(hi, f_hi)
-    return lo, hi
-
-
-def _read_range(path: str, start: int, end: int):
-    """The rows with start <= offset < end, sorted by offset, as an Arrow table."""
-    import pyarrow.dataset as ds
-    flt = (ds.field("kafka_offset") >= start) & (ds.field("kafka_offset") < end)
-    table = _dataset(path).to_table(columns=list(TOPIC_COLUMNS), filter=flt)
-    return table.sort_by("kafka_offset")
-
-
-class OffsetRange(InputPartition):
-    def __init__(self, start: int, end: int):
-        super().__init__((start, end))
-        self.start = start
-        self.end = end
-
-
-class _Options:
-    def __init__(self, options: dict):
-        self.path = options["path"]
-        self.starting = options.get("startingOffsets", "earliest")
-        cap = options.get("maxOffsetsPerTrigger")
-        self.cap = int(cap) if cap else None
-        self.range_size = int(options.get("offsetsPerPartition", "100000"))
-
-    def initial(self) -> dict:
-        lo, hi = _offset_bounds(self.path)
-        if self.starting == "latest":
-            return {"offset": (hi + 1) if hi is not None else 0}
-        return {"offset": lo if lo is not None else 0}
-
-
-class TopicTableSource(DataSource):
-    """``spark.readStream.format("topic_table").option("path", ...)``: a topic stored as a table."""
 
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
 
-    def schema(self) -> str:
-        return TOPIC_SCHEMA
+def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic folder at ``path`` as a stream with Kafka's columns, from its first message."""
+    return read_file_stream(spark, path.rstrip("/"), max_files_per_trigger).select(*TOPIC_COLUMNS)
 
-    def streamReader(self, schema):
-        opts = _Options(self.options)
-        if opts.cap is not None:
-            raise PySparkNotImplementedError(
-                errorClass="NOT_IMPLEMENTED", messageParameters={"feature": "capped parallel reads"})
-        return ParallelTopicReader(opts)
 
-    def simpleStreamReader(self, schema):
-        return CappedTopicReader(_Options(self.options))
-
-
-class ParallelTopicReader(DataSourceStreamReader):
-    """Uncapped reads: every new offset in one batch, split into parallel ranges."""
-
-    def __init__(self, opts: _Options):
-        self.opts = opts
-
-    def initialOffset(self) -> dict:
-        return self.opts.initial()
-
-    def latestOffset(self) -> dict:
-        _, hi = _offset_bounds(self.opts.path)
-        return {"offset": (hi + 1) if hi is not None else 0}
-
-    def partitions(self, start: dict, end: dict):
-        s, e, step = start["offset"], end["offset"], self.opts.range_size
-        return [OffsetRange(lo, min(lo + step, e)) for lo in range(s, e, step)]
-
-    def read(self, partition: OffsetRange):
-        table = _read_range(self.opts.path, partition.start, partition.end)
-        yield from table.to_batches()
-
-    def commit(self, end: dict) -> None:
-        pass
-
-
-class CappedTopicReader(SimpleDataSourceStreamReader):
-    """Capped reads: at most ``maxOffsetsPerTrigger`` messages per batch, in offset order."""
-
-    def __init__(self, opts: _Options):
-        self.opts = opts
-
-    def initialOffset(self) -> dict:
-        return self.opts.initial()
-
-    def _next_end(self, start: int) -> int | None:
-        """The offset after the cap-th message at or after ``start``; None when there is none."""
-        import pyarrow.dataset as ds
-        _, hi = _offset_bounds(self.opts.path)
-        if hi is None or hi < start:
-            return None
-        width = max(4 * self.opts.cap, 64)
-        while True:
-            flt = (ds.field("kafka_offset") >= start) & (ds.field("kafka_offset") < start + width)
-            offsets = sorted(_dataset(self.opts.path).to_table(columns=["kafka_offset"], filter=flt)
-                             .column(0).to_pylist())
-            if len(offsets) >= self.opts.cap:
-                return offsets[self.opts.cap - 1] + 1
-            if start + width > hi:
-                return (offsets[-1] + 1) if offsets else None
-            width *= 4
-
-    def read(self, start: dict):
-        end = self._next_end(start["offset"])
-        if end is None:
-            return iter(()), start
-        return self.readBetweenOffsets(start, {"offset": end}), {"offset": end}
-
-    def readBetweenOffsets(self, start: dict, end: dict):
-        table = _read_range(self.opts.path, start["offset"], end["offset"])
-        return iter([tuple(row[c] for c in TOPIC_COLUMNS) for row in table.to_pylist()])
-
-    def commit(self, end: dict) -> None:
-        pass
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(TopicTableSource)
-
-
-def read_event_stream(spark: SparkSession, path: str, starting: str = "earliest",
-                      max_per_trigger: int | None = None) -> DataFrame:
-    """The topic table at ``path`` as a stream with Kafka's columns.
-
-    From the first message and without a cap, Spark's own file stream reads the
-    topic, and every task reads only its own files.
-    """
-    if starting == "earliest" and max_per_trigger is None:
-        return read_file_stream(spark, path.rstrip("/")).select(*TOPIC_COLUMNS)
-    register(spark)
-    reader = spark.readStream.format(SOURCE_NAME).option("path", path).option("startingOffsets", starting)
+def kafka_options(bootstrap_servers: str, topic: str, starting: str = "latest",
+                  max_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka source: where a first start begins, and how many messages a micro-batch takes at most."""
+    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic, "startingOffsets": starting}
     if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-    return reader.load()
+        options["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return options
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting: str = "latest",
                       max_per_trigger: int | None = None) -> DataFrame:
-    """A Kafka topic as a stream with the same column names as the topic table."""
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting))
-    if max_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+    """A Kafka topic as a stream with the same column names as a topic folder."""
+    reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topic, starting, max_per_trigger))
     return reader.load().selectExpr(
         "offset AS kafka_offset", "partition AS kafka_partition", "timestamp AS kafka_ts",
         "timestampType AS kafka_ts_type", "topic", "key AS kafka_key", "value")
