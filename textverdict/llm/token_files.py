@@ -21,7 +21,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,10 @@ from textverdict.session import fresh_dir
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("length", "<i8"), ("n_tokens", "<i8")])
 FOOTER = np.dtype([("index_at", "<i8"), ("n_docs", "<i8"), ("dictionary", "<u8")])
 NO_ID = -(1 << 63)
-#: Pieces of each kind that a Python worker remembers at most.
-_CACHED_PIECES = 250_000
+#: Pieces that a Python worker remembers (about 200 bytes each) before it keeps only those in use.
+_CACHED_PIECES = 1_000_000
+#: Pieces that are looked up together, as the lines of one text.
+_LINES = 50
 
 
 def open_folder(path: str) -> tuple[pafs.FileSystem, str]:
@@ -52,7 +54,7 @@ class IdEncoder:
     """Texts to token ids (32-bit), with the pieces between spaces and newlines looked up once.
 
     The tokenizer never joins white space to the character before it, and a newline
-    between two other characters is a token of its own. So a text may be cut at
+    between two other characters is a token of its own. So a text may be cut before
     single spaces and newlines and the pieces' ids joined. A text with a piece that
     is empty or has white space at an end is encoded as a whole.
     """
@@ -63,35 +65,45 @@ class IdEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.newline = self._ids(["\n"])[0]
         self.newline_id = int.from_bytes(self.newline, "little")
-        self.first: dict[str, bytes | None] = {}
-        self.after_space: dict[str, bytes | None] = {}
+        #: Ids of marks, which are tokens of their own behind a letter.
+        self.marks = dict(zip(",.;:!?", self._ids(list(",.;:!?")), strict=True))
+        #: Ids of pieces: a word with the space before it, or a newline and the word after it.
+        self.known: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, known: dict[str, bytes | None], pieces: set[str], before: str) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Remember the ids of new pieces, looked up as lines of longer texts."""
-        if len(known) > _CACHED_PIECES:
-            known.clear()
-        new = pieces - known.keys()
-        apart = [x for x in new if x and not x[0].isspace() and not x[-1].isspace()]
+        known = self.known
         known.update(dict.fromkeys(new))
-        lines = [apart[start:start + 500] for start in range(0, len(apart), 500)]
-        for part, ids in zip(lines, self._ids(["\n".join([before + x for x in part]) for part in lines]), strict=True):
-            breaks = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.newline_id) * 4
-            known.update(zip(part, [ids[a:b] for a, b in zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(ids)],
-                                                             strict=True)], strict=True))
+        for before, after in (("", " "), ("\n", "")):
+            words = [x[len(before):] for x in new if x.startswith("\n") == bool(before)]
+            apart = [x for x in words if x and not x[0].isspace() and not x[-1].isspace()]
+            lines = [apart[start:start + _LINES] for start in range(0, len(apart), _LINES)]
+            lead = self.newline if before else b""
+            for part, ids in zip(lines, self._ids(["\n".join([after + x for x in part]) for part in lines]), strict=True):
+                breaks = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.newline_id) * 4
+                spans = zip([0, *(breaks + 4).tolist()], [*breaks.tolist(), len(ids)], strict=True)
+                known.update(zip([before + x for x in part], [lead + ids[a:b] for a, b in spans], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        lines = [[line.split(" ") for line in text.split("\n")] for text in texts]
-        self._learn(self.first, {words[0] for text in lines for words in text}, "")
-        self._learn(self.after_space, set().union(*[words[1:] for text in lines for words in text]), " ")
-        first, after_space = self.first, self.after_space.__getitem__
+        # a text starts like a line, so it gets a newline in front, whose id is cut off again
+        cut = [("\n" + text.replace("\n", " \n")).split(" ") for text in texts]
+        if len(self.known) > _CACHED_PIECES:
+            self.known = {x: self.known[x] for x in set().union(*cut) if x in self.known}
+        known = self.known
+        new = set(filterfalse(known.__contains__, chain.from_iterable(cut)))
+        marked = {x for x in new if x[-1:] in self.marks and x[-2:-1].isalpha()}
+        self._learn((new - marked).union(filterfalse(known.__contains__, [x[:-1] for x in marked])))
+        for x in marked:
+            ids = known[x[:-1]]
+            known[x] = ids and ids + self.marks[x[-1]]
+        ids_of, lead = known.__getitem__, len(self.newline)
         found = []
-        for text, parts in zip(texts, lines, strict=True):
+        for text, pieces in zip(texts, cut, strict=True):
             try:
-                found.append(self.newline.join([first[words[0]] + b"".join(map(after_space, words[1:]))
-                                                for words in parts]))
+                found.append(b"".join(map(ids_of, pieces))[lead:])
             except TypeError:  # a piece that can't be cut off
                 found.append(self._ids([text])[0])
         return found
