@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textverdict.functions.events import is_json_object, parse_events, payload_text, utc_hour
+from textverdict.functions.events import event_time, is_json_object, parse_events, payload_text, utc_day, utc_hour
 
 UNPARSABLE = "(unparsable)"
 
@@ -138,3 +138,27 @@ def events_per_hour(events: DataFrame) -> DataFrame:
         "hour", "n_messages", "n_rejected",
         (F.col("n_valued") - F.coalesce(F.col("n_first"), F.lit(0))).alias("n_replays"),
     )
+
+
+def publication_wait(inserts: DataFrame, events: DataFrame, mark: int) -> DataFrame:
+    """Per UTC day of storing: how many articles were published, wait or were missed, and the wait in seconds.
+
+    An article is published at its earliest valid extraction time, so replays don't
+    matter. Without one it waits if its id is above the cursor, else it was missed.
+    Messages are reduced to one time per id before they meet the articles.
+    """
+    extracted = (parse_events(events).where(F.col("id").isNotNull())
+                 .groupBy("id").agg(F.min(event_time(F.col("data"))).alias("extracted_at")))
+    stored = inserts.where(F.col("inserted_at").isNotNull()).select("id", "inserted_at").join(extracted, "id", "left")
+    published = F.col("extracted_at").isNotNull()
+    above = F.col("id") > F.lit(mark)
+    wait = F.unix_micros("extracted_at") - F.unix_micros("inserted_at")
+    return stored.groupBy(utc_day(F.col("inserted_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_stored"),
+        F.count_if(published).alias("n_published"),
+        F.count_if(~published & above).alias("n_waiting"),
+        F.count_if(~published & ~above).alias("n_missed"),
+        F.sum(wait.cast("decimal(20,0)")).cast("double").alias("total"),
+        F.max(wait).alias("longest"),
+    ).select("day", "n_stored", "n_published", "n_waiting", "n_missed",
+             (F.try_divide("total", "n_published") / 1e6).alias("avg_wait"), (F.col("longest") / 1e6).alias("max_wait"))

@@ -81,3 +81,30 @@ def publish_new_articles(spark: SparkSession, data_dir: str, at: dt.datetime = D
         tables.extract_marks(spark, data_dir).write.mode("append").parquet(marks_dir)
     history = spark.read.parquet(marks_dir)
     return publish_round(spark, tables.articles(spark, data_dir), history, topic_dir, marks_dir, at)
+
+
+def republish_articles(spark: SparkSession, articles: DataFrame, events: DataFrame, mark: int, topic_dir: str,
+                       at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Publish every article up to the cursor whose stored version is missing from ``events``.
+
+    One message per article is appended to the topic, behind all that it holds; the
+    cursor stays. Returns ``id, reason, value`` of what was published. With these
+    messages on the topic, a second run publishes nothing.
+    """
+    missed = ops.missed_articles(articles, events, mark)
+    messages = ops.serialize_articles(articles, _at_column(at), session_time_zone(spark))
+    report = f"{fresh_dir(spark, 'republish')}/messages"
+    missed.join(messages, "id").select("id", "reason", "value").write.parquet(report)
+    published = spark.read.parquet(report)
+    last = events.agg(F.max("kafka_offset")).first()[0] or 0
+    append_to_topic(published, topic_dir, first_offset=last + 1)
+    return published
+
+
+def republish_missed_articles(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AT,
+                              topic_dir: str | None = None) -> DataFrame:
+    """Repair the topic: publish articles that extraction has passed by, edits included."""
+    return republish_articles(
+        spark, tables.articles(spark, data_dir), tables.article_events(spark, data_dir),
+        ops.cursor_value(tables.extract_marks(spark, data_dir)),
+        topic_dir or f"{fresh_dir(spark, 'repair')}/topic", at)

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textverdict.functions.events import utc_day
+from textverdict.model.explanation import top_words, word_weights
 from textverdict.model.pipeline import (
     ModelParams,
     classifier,
@@ -302,3 +304,45 @@ def verdicts_changed_by_edits(spark: SparkSession, data_dir: str, model_path: st
         "id", F.col("risultato").alias("current_verdict"), F.col("Probabilita").alias("current_confidence"))
     return before.join(after, on="id", how="inner").withColumn(
         "verdict_changed", F.col("published_verdict") != F.col("current_verdict"))
+
+
+def explain_verdicts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """For each scored article, the five words that did most to bring about its verdict."""
+    model = load_model(model_path or trained_model(spark, data_dir)[1])
+    articles = tables.articles(spark, data_dir)
+    usable = articles.where(F.col("titolo").isNotNull() & F.col("testo").isNotNull())
+    weights = word_weights(model, usable.select("id", F.col("titolo").alias("title"), F.col("testo").alias("text")))
+    return top_words(weights, score_articles(model, articles))
+
+
+def fake_exposure_daily(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per UTC day: requests that served an article, by the model's verdict on that article.
+
+    Requests are counted per day and article first, and only requested articles are scored.
+    """
+    model = load_model(model_path or trained_model(spark, data_dir)[1])
+    requests = (tables.lookups(spark, data_dir).where(F.col("article_id").isNotNull())
+                .groupBy(utc_day(F.col("requested_at")).alias("day"), F.col("article_id").alias("id"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    articles = tables.articles(spark, data_dir).join(requests.select("id").distinct(), "id", "left_semi")
+    served = requests.join(articles.select("id"), "id").join(
+        score_articles(model, articles).select("id", "risultato"), "id", "left")
+
+    def requests_with(verdict: Column) -> Column:
+        return F.sum(F.when(verdict, F.col("n")).otherwise(F.lit(0)))
+
+    fake = F.col("risultato").eqNullSafe("FAKE")
+    return served.groupBy("day").agg(
+        F.sum("n").alias("n_served"), requests_with(fake).alias("n_fake"),
+        requests_with(F.col("risultato").eqNullSafe("TRUE")).alias("n_true"),
+        requests_with(F.col("risultato").isNull()).alias("n_unjudged"), F.count_if(fake).alias("n_fake_articles"))
+
+
+def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per confidence bucket of the hold-out: how often verdicts are right, and the confidence shown with them."""
+    model, _, _ = trained_model(spark, data_dir)
+    scored = with_verdict(score(model, _rows(spark, data_dir, "test").select("title", "text", "label_index")))
+    return scored.groupBy(confidence_bucket(F.col("Probabilita")).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("prediction") == F.col("label_index")).alias("n_right"),
+        F.avg("Probabilita").alias("mean_confidence"),
+    ).select("bucket", "n_rows", "n_right", (F.col("n_right") / F.col("n_rows")).alias("accuracy"), "mean_confidence")

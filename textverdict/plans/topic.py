@@ -76,3 +76,9 @@ def publish_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("day", "n_messages", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
                 F.col("q")[2].alias("p99"))
     )
+
+
+def publication_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long stored articles wait until they are published, per day of storing."""
+    mark = extraction.cursor_value(tables.extract_marks(spark, data_dir))
+    return ops.publication_wait(tables.article_inserts(spark, data_dir), tables.article_events(spark, data_dir), mark)

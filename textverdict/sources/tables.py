@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: Table names this library reads.
 ARTICLES = "articles"
 ARTICLE_EVENTS = "article_events"
+ARTICLE_INSERTS = "article_inserts"
 SUBMISSIONS = "submissions"
 CORPUS = "corpus"
 CORPUS_FILES = "corpus_files"
@@ -81,6 +82,10 @@ def article_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ARTICLE_EVENTS)
 
 
+def article_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ARTICLE_INSERTS)
+
+
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SUBMISSIONS)
 

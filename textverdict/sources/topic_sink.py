@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from textverdict.functions.events import EVENT_SCHEMA
 
 
-def topic_rows(messages: DataFrame, topic: str = "articles") -> DataFrame:
+def topic_rows(messages: DataFrame, topic: str = "articles", first_offset: int = 0) -> DataFrame:
     """``id, value`` messages with Kafka's columns.
 
     The article's id serves as offset: ids grow in the order of publishing, and an
     article published again after a failure replaces its own message's verdict.
+    ``first_offset`` is added to them, to publish behind messages that are there.
     """
     return messages.select(
-        F.col("id").cast("long").alias("kafka_offset"), F.lit(0).alias("kafka_partition"),
+        (F.col("id").cast("long") + first_offset).alias("kafka_offset"), F.lit(0).alias("kafka_partition"),
         F.current_timestamp().alias("kafka_ts"), F.lit(0).alias("kafka_ts_type"), F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("kafka_key"), F.col("value").cast("binary").alias("value"))
 
 
-def append_to_topic(messages: DataFrame, topic_dir: str) -> None:
+def append_to_topic(messages: DataFrame, topic_dir: str, first_offset: int = 0) -> None:
     """Append ``id, value`` messages to a topic folder."""
-    topic_rows(messages).write.mode("append").parquet(topic_dir)
+    topic_rows(messages, first_offset=first_offset).write.mode("append").parquet(topic_dir)
 
 
 def append_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
