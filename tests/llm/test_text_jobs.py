@@ -172,6 +172,17 @@ def test_mix_meets_its_targets(spark):
     assert mixed.select(F.sum(source_mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_whole_epochs_take_nothing_more_from_the_lowest_slice(spark):
+    lowest = -1 << 63
+    sized = spark.createDataFrame([("capped", 10, lowest + 5), ("capped", 10, 7), ("large", 500, lowest), ("large", 500, 9)],
+                                  "source string, size long, ticket long")
+    weights = spark.createDataFrame([("capped", 9.0), ("large", 1.0)], "source string, weight double")
+    for docs, copies in ((sized, 3), (sized.where("source = 'capped'"), 1)):
+        plan = source_mixing.mixing_plan(docs, weights, 3)
+        taken = source_mixing.with_copies(docs, plan, 3).where("source = 'capped'").collect()
+        assert [r["copies"] for r in taken] == [copies, copies]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

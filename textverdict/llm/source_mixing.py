@@ -20,6 +20,7 @@ from textverdict.llm.storage import documents, stored
 WORDS = r"[^\x20\x09-\x0D]+"
 #: The seeded order is cut into 2^16 slices; only the slice at a source's cut is sorted.
 _SLICE_BITS = 48
+_LOWEST_SLICE = -1 << 63 - _SLICE_BITS
 
 
 def word_count(text: Column) -> Column:
@@ -85,8 +86,9 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None, max_epochs: int) ->
               .select("p.source", "ticket", "size", "before", "goal"))
     running = F.sum("size").over(Window.partitionBy("source").orderBy("ticket"))
     choices = inside.select("source", F.abs(F.col("before") + running - F.col("goal")).alias("off"), "ticket")
-    nothing = at_cut.select("source", F.abs(F.col("before") - F.col("goal")).alias("off"),
-                            (F.shiftleft(F.col("slice").cast("long"), _SLICE_BITS) - 1).alias("ticket"))
+    # the last ticket before the slice; the lowest slice has none before it, and a null cut takes nothing
+    before = F.when(F.col("slice") > _LOWEST_SLICE, F.shiftleft(F.col("slice").cast("long"), _SLICE_BITS) - 1)
+    nothing = at_cut.select("source", F.abs(F.col("before") - F.col("goal")).alias("off"), before.alias("ticket"))
     cuts = (choices.unionByName(nothing).groupBy("source").agg(F.min(F.struct("off", "ticket")).alias("best"))
             .select("source", F.col("best.ticket").alias("cut")))
     return stored(share.alias("s").join(cuts.alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")), "left")
