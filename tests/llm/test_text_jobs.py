@@ -42,6 +42,13 @@ def test_similarity_join_loses_no_link(spark, size, percent):
     assert ordered(got) == ordered((i, len(s), find(i)) for i, s in sets.items())
 
 
+def test_a_full_slice_of_short_texts_keeps_its_last_text(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(22)) for i in range(4100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = ngram_join.similar_documents(docs, 3, 90).collect()
+    assert ordered(got) == [(i, 20, i) for i in range(4100)]
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages_match_a_scan_of_all_strings(spark, keep_first):
     docs = documents(spark).where("doc_id is not null").distinct()

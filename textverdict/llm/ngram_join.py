@@ -52,7 +52,8 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     tagged = np.sort((owners.astype(np.uint64) << np.uint64(_HASH_BITS)) | (runs >> np.uint64(64 - _HASH_BITS)))
     if len(tagged):
         tagged = tagged[np.concatenate([[True], tagged[1:] != tagged[:-1]])]
-    bounds = np.searchsorted(tagged, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
+    starts = np.searchsorted(tagged, np.arange(len(texts), dtype=np.uint64) << np.uint64(_HASH_BITS))
+    bounds = np.append(starts, len(tagged))  # the number of texts itself may not fit above the hash
     return tagged & np.uint64((1 << _HASH_BITS) - 1), bounds
 
 
