@@ -94,6 +94,13 @@ def test_lines_that_many_texts_of_a_host_share_deplete_a_document(spark):
     assert {r["doc_id"] for r in verdicts.where("kept").collect()} == set(range(30, 60))
 
 
+def test_a_line_in_a_few_texts_of_a_large_host_is_boilerplate(spark):
+    shared = " ".join(f"menu{j}" for j in range(30))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(60)) + (f"\n{shared}" if i < 12 else ""), "host") for i in range(400)]
+    verdicts = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(r["doc_id"], r["lost_words"]) for r in verdicts.where("not kept").collect()} == {(i, 30) for i in range(12)}
+
+
 @pytest.mark.parametrize("max_block_words", [15, 1_000_000])
 def test_overlaps_match_a_search_for_every_window(spark, max_block_words):
     docs = documents(spark)

@@ -1,9 +1,9 @@
 """Quality rules on single documents and on lines that many documents share.
 
 Two rules look at a document alone: too few words, or too many of them inside
-repeated runs. The third looks across documents: a line that a large part of a
-host's distinct texts has is boilerplate. Such lines are taken out, and a document
-that is depleted by that is rejected.
+repeated runs. The third looks across documents: a line that several distinct texts
+of a host have is boilerplate, however large the host is. Such lines are taken out,
+and a document that is depleted by that is rejected.
 """
 
 from __future__ import annotations
@@ -48,36 +48,34 @@ def form_rows(docs: DataFrame) -> DataFrame:
               "key1 long, key2 long, lines array<long>, line_words array<long>")
 
 
-def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_texts: int = 20,
-                  max_share: float = 0.1, min_left: float = 0.3) -> DataFrame:
+def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, min_texts: int = 10,
+                  min_left: float = 0.8) -> DataFrame:
     """Columns doc_id, the five counts, base_failed, lost_words and kept for every row of ``docs``.
 
     A line is boilerplate if at least ``min_texts`` distinct texts of the host
-    (``source``) have it and they are more than ``max_share`` of the host's texts;
-    copies of one text count once. ``lost_words`` are the words of such lines, and a
-    document with less than ``min_left`` of its words left is rejected. A null text
-    has no words and fails; a null source is a host of its own; repeated rows get
-    equal verdicts; other columns are ignored.
+    (``source``) have it; copies of one text count once. ``lost_words`` are the words
+    of such lines. A document is rejected if less than ``min_left`` of its words are
+    left, or fewer than ``min_words``. A null text has no words and fails; a null
+    source is a host of its own; repeated rows get equal verdicts; other columns are
+    ignored.
     """
     rows = stored(form_rows(docs).withColumn("host_key", F.xxhash64(F.coalesce("host", F.lit("\0")), "key1")),
                   "form")
     key = ["host_key", "key2"]
     texts = rows.where("n_words > 0").groupBy(*key).agg(
         F.min("host").alias("host"), F.first("lines").alias("lines"), F.first("line_words").alias("line_words"))
-    hosts = texts.groupBy("host").agg(F.count("*").alias("n_texts"))
     lines = texts.select(*key, "host", F.explode(F.arrays_zip("lines", "line_words")).alias("line")).select(
         *key, "host", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts)
-    common = stored(common.alias("c").join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-                    .where(F.col("n") > F.lit(max_share) * F.col("n_texts"))
-                    .select(F.col("c.host").alias("at_host"), F.col("line").alias("common")), "boilerplate")
+    common = stored(lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts)
+                    .select(F.col("host").alias("at_host"), F.col("line").alias("common")), "boilerplate")
     lost = (lines.join(common, (F.col("line") == F.col("common")) & F.col("host").eqNullSafe(F.col("at_host")))
             .groupBy(*key).agg(F.sum("words").alias("lost_words")))
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     lost_words = F.coalesce("lost_words", F.lit(0)).cast("long")
+    left = F.col("n_words") - lost_words
     return (rows.drop("lines", "line_words").join(lost, key, "left")
             .select("doc_id", *_COUNTS, base.alias("base_failed"), lost_words.alias("lost_words"),
-                    (~base & (F.col("n_words") - lost_words >= F.lit(min_left) * F.col("n_words"))).alias("kept")))
+                    (~base & (left >= min_words) & (left >= F.lit(min_left) * F.col("n_words"))).alias("kept")))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
