@@ -137,6 +137,15 @@ def test_hit_spans_are_cut_out_up_to_a_coverage(spark):
     assert [r["doc_id"] for r in decontamination.decontaminate(docs, items).collect()] == [3]
 
 
+def test_only_largely_copied_documents_go(spark, tmp_path):
+    item = " ".join(f"t{i}" for i in range(12))
+    spark.createDataFrame([(1, item), (2, "two words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"{item} {'and on ' * 20}"), (2, f"{item} and on"), (3, "only two words")],
+                                 "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split() for r in decontamination.without_benchmark(spark, docs, str(tmp_path)).collect()}
+    assert left == {1: ["and", "on"] * 20, 3: ["only"]}
+
+
 def test_token_files_hold_every_id(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -203,15 +203,18 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.0) -> DataFrame:
     """Training documents without the words they share with test items.
 
-    A document goes as a whole if more than ``max_coverage`` of its words are hit;
-    from others the hit spans are cut out. Clean documents stay as they are.
+    A document goes as a whole if more than ``max_coverage`` of its words are hit, or
+    all of them; from others the hit spans are cut out. Spans shorter than ``window``,
+    which come from items of fewer words, are cut but don't count towards the
+    coverage. Clean documents stay as they are.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, keep = [], []
             for text, overlap in zip(batch.column("text").to_pylist(), batch.column("overlap").to_pylist(), strict=True):
-                hit = sum(overlap["ends"]) - sum(overlap["starts"])
-                keep.append(hit <= max_coverage * overlap["n_words"])
+                sizes = [end - start for start, end in zip(overlap["starts"], overlap["ends"], strict=True)]
+                hit, copied = sum(sizes), sum(size for size in sizes if size >= window)
+                keep.append(copied <= max_coverage * overlap["n_words"] and not 0 < hit == overlap["n_words"])
                 texts.append(without_words(text, overlap["starts"], overlap["ends"]) if hit and keep[-1] else text)
             at = batch.schema.get_field_index("text")
             cleaned = batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
@@ -244,5 +247,5 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat no ten-word window of the benchmark."""
-    return decontaminate(docs, table(spark, data_dir, "benchmark"))
+    """Documents without the ten-word windows of the benchmark; those that mostly consist of them go."""
+    return decontaminate(docs, table(spark, data_dir, "benchmark"), max_coverage=0.5)
