@@ -72,6 +72,16 @@ def test_best_path_equals_the_best_of_all_paths():
         assert value(labels[start:end], part) == pytest.approx(max(value(p, part) for p in paths))
 
 
+def test_more_languages_than_a_byte_can_number(spark):
+    # made up: every language has words of its own
+    rng = np.random.default_rng(2)
+    rows = [(i, " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(12)), f"l{i:03}")
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.LanguageModel.fit(docs)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: lang for i, _, lang in rows}
+
+
 def test_null_and_empty_texts_are_scored(spark):
     docs = documents(spark)
     labels = docs.select("doc_id", (F.length("text") > 500).cast("int").alias("quality"))

@@ -125,9 +125,10 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
     starts, lengths = offsets[:-1][order], counts[order]
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")  # texts with more than t words
-    labels = np.zeros(len(scores), np.int8)
-    came_from = np.zeros(scores.shape, np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    number = np.min_scalar_type(scores.shape[1])  # as wide as the number of languages needs
+    labels = np.zeros(len(scores), number)
+    came_from = np.zeros(scores.shape, number)
+    stay = np.arange(scores.shape[1], dtype=number)
     value = np.zeros((len(lengths), scores.shape[1]))
     for t in range(steps):
         n = active[t]
@@ -136,7 +137,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
             best = here.argmax(axis=1)
             switched = here[np.arange(n), best][:, None] - penalty
             better = switched > here
-            came_from[starts[:n] + t] = np.where(better, best[:, None].astype(np.int8), stay)
+            came_from[starts[:n] + t] = np.where(better, best[:, None].astype(number), stay)
             np.maximum(here, switched, out=here)
         here += scores[starts[:n] + t]
     current = value.argmax(axis=1) if scores.shape[1] else np.zeros(len(lengths), int)
@@ -169,7 +170,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text", max_bytes=4 << 20):
+            for part in text_slices(batch, "text", max_bytes=(16 << 20) // max(4, len(model.languages))):
                 texts = Texts.of(part.column("text"))
                 words, scores = model.word_scores(texts)
                 labels = best_paths(scores, words.offsets, penalty)
