@@ -49,6 +49,18 @@ def test_a_full_slice_of_short_texts_keeps_its_last_text(spark):
     assert ordered(got) == [(i, 20, i) for i in range(4100)]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(5)]
+    rows = [(None, texts[0]), (7, texts[1]), (7, texts[1]), (None, texts[1]), (3, texts[1] + " more"), (None, texts[2]),
+            (None, texts[2] + " more"), (8, texts[3]), (8, texts[4]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = ngram_join.one_per_group(spark, docs, "").collect()
+    assert len(left) == 6
+    ids = {r["text"]: r["doc_id"] for r in left}
+    assert set(ids) - {texts[2], texts[2] + " more"} == {texts[0], texts[1] + " more", texts[3], texts[4], None}
+    assert ids[texts[1] + " more"] == 3
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_passages_match_a_scan_of_all_strings(spark, keep_first):
     docs = documents(spark).where("doc_id is not null").distinct()

@@ -317,7 +317,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (five words, 0.8)."""
-    groups = similar_documents(docs)
-    kept = groups.where("component_id is null or doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first document of each group of near duplicates (five words, 0.8).
+
+    One row of a group stays, also where rows repeat a doc_id or have none; those
+    without come last. Texts without words are in no group and all stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
