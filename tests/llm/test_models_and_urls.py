@@ -109,6 +109,17 @@ def test_url_rules_and_aliases(spark):
         9: ("x.org", "/fr/1", "org/fr/", "allow"), 10: ("bad.com", "/y", None, "allow"), 11: ("bad.net", "/x", "net/", "block")}
 
 
+def test_relative_links_are_taken_from_the_page(spark):
+    cases = [("https://a.com/x/y.html", "index.html", "a.com/x/index"), ("https://a.com/x/y/z", "../new/", "a.com/x/new"),
+             ("https://a.com/x/y", "?p=2", "a.com/x/y"), ("https://a.com", "b", "a.com/b"), ("https://a.com/x", "./b?u=http://c.com/", "a.com/b"),
+             ("https://a.com/x", "../../b", "a.com/b"), ("https://a.com/x/y", "/b/./c/../d", "a.com/b/d"),
+             ("https://a.com/x", "//b.com/y", "b.com/y"), ("https://a.com/x", "http://b.com/y", "b.com/y"),
+             ("https://a.com/x", "mailto:b", None), ("no scheme", "b", None), ("https://a.com/x/", "#top", "a.com/x")]
+    for tag in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+        pages = spark.createDataFrame([(page, tag.format(to)) for page, to, _ in cases], "url string, html string")
+        assert [r["b"] for r in url_filter.alias_links(pages).collect()] == [b for *_, b in cases]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b").where("a != 30").union(
         spark.createDataFrame([(7, 7), (None, 3), (5, 4)], "a long, b long"))

@@ -51,15 +51,32 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(\.html?|/)$", "")))
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The full address that a link on the page ``base`` names.
+
+    A target without scheme and host is taken from the page's folder, with ``.`` and
+    ``..`` followed; one of only a query or fragment is the page itself.
+    """
+    path = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(base), r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    full = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    steps = F.aggregate(
+        F.split(F.substring(full, 2, 1 << 30), "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("https:"), target))
+            .when(path == "", base)
+            .otherwise(F.concat(F.lit("https://"), host_of(base), F.lit("/"), F.array_join(steps, "/"))))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (a, b) between addresses that a page's canonical link or refresh redirect names."""
     tag = F.col("html")
     canonical = F.regexp_extract(tag, r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag, r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
     named = pages.select("url", F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''")
-    full = F.when(F.col("to").startswith("//"), F.concat(F.lit("https:"), "to")).when(
-        F.col("to").startswith("/"), F.concat(F.lit("https://"), host_of(F.col("url")), "to")).otherwise(F.col("to"))
-    return named.select(address(F.col("url")).alias("a"), address(full).alias("b"))
+    return named.select(address(F.col("url")).alias("a"), address(resolved(F.col("to"), F.col("url"))).alias("b"))
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
