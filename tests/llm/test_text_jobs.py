@@ -138,6 +138,14 @@ def test_overlaps_match_a_search_for_every_window(spark, max_block_words):
                     ",".join(r["overlap"]["items"])) for r in found) == ordered(expected)
 
 
+def test_items_without_an_id_are_hits_without_a_name(spark):
+    item = " ".join(f"t{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"before {item} after")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item)], "item_id long, text string")
+    overlap = decontamination.with_overlaps(docs, items).first()["overlap"]
+    assert (overlap["starts"], overlap["ends"], overlap["items"]) == ([1], [13], [])
+
+
 def test_hit_spans_are_cut_out_up_to_a_coverage(spark):
     item = " ".join(f"t{i}" for i in range(12))
     docs = spark.createDataFrame([(1, f"Before, {item}. After it all goes on {'and on ' * 20}"), (2, item), (3, "clean")],

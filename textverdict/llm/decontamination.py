@@ -7,12 +7,14 @@ whole shorter item, the words are a hit. Hit spans can be cut out, and documents
 that consist of them too largely are rejected.
 
 The items are a stated set that every document is held against. They are taken in
-blocks of bounded size, one automaton for each, so that a task never holds more
-than one block.
+blocks of bounded size. Tasks build one automaton for each, and no process ever
+holds more than one block.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -38,7 +40,7 @@ class SuffixAutomaton:
     A run counts if it has ``window`` words, or is a whole item of fewer.
     """
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int) -> None:
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int) -> None:
         self.steps: list[dict[bytes, int]] = [{}]
         self.link = [-1]
         self.length = [0]
@@ -53,7 +55,9 @@ class SuffixAutomaton:
                 state = self.steps[state][word]
                 if i + 1 >= size:
                     at = self._holder(state, size)
-                    self.marks.setdefault(at, {}).setdefault(size, set()).add(name)
+                    names = self.marks.setdefault(at, {}).setdefault(size, set())
+                    if name is not None:
+                        names.add(name)
         never = 1 << 60
         #: The shortest marked run among a state's suffixes.
         self.shortest = [never] * len(self.link)
@@ -136,19 +140,41 @@ class SuffixAutomaton:
         return spans, names
 
 
-def item_blocks(items: DataFrame, max_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items with words, in blocks of about ``max_words``, read a partition at a time."""
-    block, held = [], 0
-    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        words = words_of(row["text"])
-        if words and row["item_id"] is not None:
-            block.append((row["item_id"], words))
-            held += len(words)
-        if held >= max_words:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+class Packed:
+    """Pickled data that arrives unpacked where this object is sent."""
+
+    def __init__(self, data: bytes) -> None:
+        self.data = data
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
+
+
+def block_automata(items: DataFrame, window: int, max_words: int) -> DataFrame:
+    """Columns block and tables: the pickled automaton of each block of about ``max_words`` words of items."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
+
+        def built() -> pa.RecordBatch:
+            tables = pickle.dumps(vars(SuffixAutomaton(block, window)), pickle.HIGHEST_PROTOCOL)
+            return pa.RecordBatch.from_arrays([pa.array([tables], pa.binary())], ["tables"])
+
+        for batch in batches:
+            for name, text in zip(batch.column("item_id"), batch.column("text"), strict=True):
+                words = words_of(text.as_py())
+                if words:
+                    block.append((name.as_py(), words))
+                    held += len(words)
+                if held > 1.25 * max_words:  # the deal below is even only on average
+                    yield built()
+                    block, held = [], 0
+        if block:
+            yield built()
+
+    total = items.select(F.sum(F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")))).first()[0] or 0
+    dealt = items.select(F.col("item_id").cast("string"), "text").repartition(max(1, math.ceil(total / max_words)))
+    return stored(dealt.mapInArrow(rows, "tables binary")
+                  .select(F.monotonically_increasing_id().alias("block"), "tables"), "automata")
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -165,15 +191,15 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block
     """Add ``overlap``: the number of words, the hit spans (word positions) and the items they come from.
 
     Words ignore the case of A-Z. Null and wordless texts and items overlap with
-    nothing. Every row is judged by its own text; all columns of ``docs`` are kept.
+    nothing. An item without an id gives hits, but adds no name. Every row is judged by its own text; all columns of ``docs`` are kept.
     """
     spark = docs.sparkSession
     kind = T.StructType.fromDDL("n_words long, starts array<long>, ends array<long>, items array<string>")
     held = docs.withColumn("overlap", F.lit(None).cast(kind))
     schema = held.schema
 
-    def scan(block: list[tuple[str, list[bytes]]]) -> DataFrame:
-        tables = spark.sparkContext.broadcast(vars(SuffixAutomaton(block, window)))
+    def scan(automaton: bytes) -> DataFrame:
+        tables = spark.sparkContext.broadcast(Packed(automaton))
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = SuffixAutomaton.of_tables(tables.value)
@@ -192,12 +218,13 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block
                 yield batch.set_column(at, "overlap", pa.array(found, batch.schema.field(at).type))
         return held.mapInArrow(rows, schema)
 
+    automata = block_automata(items, window, max_block_words)
     scanned = None
-    for block in item_blocks(items, max_block_words):
+    for row in automata.select("block").collect():
         if scanned is not None:
             held = stored(scanned, "overlaps")
-        scanned = scan(block)
-    return scan([]) if scanned is None else scanned
+        scanned = scan(automata.where(F.col("block") == row["block"]).first()["tables"])
+    return scan(pickle.dumps(vars(SuffixAutomaton([], window)))) if scanned is None else scanned
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.0) -> DataFrame:
