@@ -34,16 +34,24 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one whole JSON object; false for null or anything else.
+    """True when the text is one whole JSON object; false for null or anything else."""
+    return F.coalesce(_object_of(_parsed_with_end(text), text).isNotNull(), F.lit(False))
 
-    The text must be valid both as the only element of an array and as the value of
-    a key, which rules out further values, stray text and keys without an object. An
-    object that repeats a key is not valid.
+
+def _parsed_with_end(text: Column) -> Column:
+    """The text's values in an array that ends with the text's own hash; null if that is not valid JSON.
+
+    The parser stops after the first whole value. The hash behind the text shows that it
+    got to the end, as no text contains its own hash.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    keyed = F.try_parse_json(F.concat(F.lit('{"r":'), text, F.lit("}")))
-    return F.coalesce((F.size(listed) == 1) & F.schema_of_variant(F.get(listed, 0)).startswith("OBJECT")
-                      & keyed.isNotNull(), F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _object_of(parsed: Column, text: Column) -> Column:
+    """The JSON object that is the whole text, as a variant; null for anything else."""
+    value = F.try_variant_get(parsed, "$[0]", "variant")
+    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)) & F.schema_of_variant(value).startswith("OBJECT")
+    return F.when(whole, value)
 
 
 def text_field(document: Column, text: Column, name: str) -> Column:
@@ -65,13 +73,15 @@ def parse_events(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     carried over from the input; the payload column itself is dropped unless kept.
     """
     text = payload_text(value)
-    parsed = is_json_object(text)
-    document = F.when(parsed, F.try_parse_json(text))
+    read = df.select(*[F.col(k) for k in keep], text.alias("_text"), _parsed_with_end(text).alias("_parsed"))
+    read = read.withColumn("_document", _object_of(F.col("_parsed"), F.col("_text")))
+    document, parsed = F.col("_document"), F.col("_document").isNotNull()
+    number = F.try_variant_get(document, "$.id", "variant")
     names = {"titolo": "titolo", "autore": "autore", "testo": "testo", "@timestamp": "data"}
-    return df.select(
+    return read.select(
         *[F.col(k) for k in keep],
-        F.when(parsed, F.from_json(text, EVENT_SCHEMA).getField("id")).alias("id"),
-        *[text_field(document, text, name).alias(alias) for name, alias in names.items()],
+        F.when(F.schema_of_variant(number) == "BIGINT", F.try_variant_get(document, "$.id", "bigint")).alias("id"),
+        *[text_field(document, F.col("_text"), name).alias(alias) for name, alias in names.items()],
         parsed.alias("parsed"))
 
 
@@ -109,3 +119,8 @@ def utc_day(ts: Column) -> Column:
 def utc_hour(ts: Column) -> Column:
     """The start of the UTC hour of an instant."""
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def content_digest(titolo: Column | str, autore: Column | str, testo: Column | str) -> Column:
+    """A digest of an article's fields in which a null differs from every text."""
+    return F.sha2(F.to_json(F.struct(titolo, autore, testo), {"ignoreNullFields": "false"}), 256)

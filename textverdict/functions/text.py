@@ -21,7 +21,9 @@ from pyspark.sql.types import StringType
 #: Unicode space separators (Zs), line and paragraph separators and the BOM,
 #: as a browser's String.prototype.trim removes them.
 TRIM_CLASS = r"[\t\n\x{0B}\f\r\p{Zs}\x{2028}\x{2029}\x{FEFF}]"
-_OUTER_WHITESPACE = rf"^{TRIM_CLASS}+|{TRIM_CLASS}+\z"
+#: A run is only tried from its first character and never given back, so that time
+#: grows with a value's length, however much white space it has inside.
+_OUTER_WHITESPACE = rf"^{TRIM_CLASS}++|(?<!{TRIM_CLASS}){TRIM_CLASS}++\z"
 
 #: The single characters a tokenizer splits on: Java's ``\s``, i.e. space, tab,
 #: newline, vertical tab, form feed and carriage return.
@@ -69,7 +71,7 @@ def tokens(col: Column | str) -> Column:
     all-white-space value none. Null stays null.
     """
     c = F.lower(F.col(col) if isinstance(col, str) else col)
-    stripped = F.regexp_replace(c, TOKEN_SEPARATOR + r"+\z", "")
+    stripped = F.regexp_replace(c, rf"(?<!{TOKEN_SEPARATOR}){TOKEN_SEPARATOR}++\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
         .when(F.length(c) == 0, F.array(F.lit("")))

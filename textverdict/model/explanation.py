@@ -34,14 +34,13 @@ def word_slopes(model: PipelineModel) -> DataFrame:
 def word_weights(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``id, field, word, weight`` for every known word of rows with ``id, title, text``.
 
-    The slopes are broadcast: one number per word, where scoring itself
-    broadcasts the word's whole vector.
+    Spark broadcasts the slopes, one number per word, if their size allows it.
     """
     words = [rows.withColumn("words", stop_word_free(tokens(field))).select(
         "id", F.lit(field).alias("field"), F.size("words").alias("n_words"), F.explode("words").alias("word"))
         for field in ("text", "title")]
     counts = words[0].unionByName(words[1]).groupBy("id", "field", "n_words", "word").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(F.broadcast(word_slopes(model)), ["field", "word"]).select(
+    return counts.join(word_slopes(model), ["field", "word"]).select(
         "id", "field", "word", (F.col("n") / F.col("n_words") * F.col("slope")).alias("weight"))
 
 

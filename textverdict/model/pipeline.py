@@ -62,6 +62,8 @@ class ModelParams:
     word2vec_partitions: int = 4
     lr_max_iter: int = 100
     lr_tol: float = 1e-6
+    #: Strength of the L2 penalty on the standardized features' coefficients.
+    reg_param: float = 0.0
     threshold: float = 0.5
 
 
@@ -96,7 +98,7 @@ def build_pipeline(params: ModelParams) -> Pipeline:
         w2v("title_words", "title_vector", params.title_vector_size),
         VectorAssembler(inputCols=["text_vector", "title_vector"], outputCol="features", handleInvalid="error"),
         LogisticRegression(
-            featuresCol="features", labelCol="label_index", maxIter=params.lr_max_iter, regParam=0.0,
+            featuresCol="features", labelCol="label_index", maxIter=params.lr_max_iter, regParam=params.reg_param,
             elasticNetParam=0.0, tol=params.lr_tol, threshold=params.threshold, fitIntercept=True,
             standardization=True, family="auto", aggregationDepth=2),
     ]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textverdict.functions.events import parse_events, serialize_event, utc_text
+from textverdict.functions.events import content_digest, parse_events, serialize_event, utc_text
 
 #: Name of the live cursor of the article table.
 ARTICLES_SOURCE = "articoli"
@@ -64,11 +64,6 @@ def mark_row(source: str, mark_col: Column, at: Column) -> list[Column]:
     return [F.lit(source).alias("source"), mark_col.cast("long").alias("mark"), at.alias("updated_at")]
 
 
-def _content(titolo: Column | str, autore: Column | str, testo: Column | str) -> Column:
-    """A digest of an article's fields in which a null differs from every text."""
-    return F.sha2(F.to_json(F.struct(titolo, autore, testo), {"ignoreNullFields": "false"}), 256)
-
-
 def missed_articles(articles: DataFrame, events: DataFrame, mark: int) -> DataFrame:
     """``id, reason`` of the articles up to the cursor whose stored version the topic lacks.
 
@@ -76,8 +71,8 @@ def missed_articles(articles: DataFrame, events: DataFrame, mark: int) -> DataFr
     author or text. Digests are compared, so no text is shuffled.
     """
     latest = (parse_events(events, keep=("kafka_offset",)).where(F.col("id").isNotNull())
-              .groupBy("id").agg(F.max(F.struct("kafka_offset", _content("titolo", "autore", "testo").alias("content")))
+              .groupBy("id").agg(F.max(F.struct("kafka_offset", content_digest("titolo", "autore", "testo").alias("content")))
                                  .getField("content").alias("published")))
-    stored = articles.where(F.col("id") <= F.lit(mark)).select("id", _content("titolo", "autore", "testo").alias("content"))
+    stored = articles.where(F.col("id") <= F.lit(mark)).select("id", content_digest("titolo", "autore", "testo").alias("content"))
     return (stored.join(latest, "id", "left").where(~F.col("content").eqNullSafe(F.col("published")))
             .select("id", F.when(F.col("published").isNull(), "missed").otherwise("changed").alias("reason")))

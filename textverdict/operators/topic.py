@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textverdict.functions.events import event_time, is_json_object, parse_events, payload_text, utc_day, utc_hour
+from textverdict.functions.events import (content_digest, event_time, is_json_object, parse_events, payload_text,
+                                          utc_day, utc_hour)
 
 UNPARSABLE = "(unparsable)"
 
@@ -70,24 +71,18 @@ def reconcile_topic_with_table(articles: DataFrame, events: DataFrame, mark: int
 
     'unpublished': table only; 'deleted': topic only; 'changed': the latest
     message differs from the table in title, author or text (nulls equal);
-    'same' otherwise. One full outer join on id, both sides one row per id.
+    'same' otherwise. One full outer join on id, both sides one row per id, with a
+    digest in place of the texts.
     """
-    latest = latest_event_per_article(events).select(
-        "id", "n_messages",
-        F.col("titolo").alias("t_titolo"), F.col("autore").alias("t_autore"), F.col("testo").alias("t_testo"),
-        F.lit(True).alias("on_topic"),
-    )
-    table = articles.select("id", "titolo", "autore", "testo", F.lit(True).alias("in_table"))
+    latest = (parse_article_events(events).where(F.col("id").isNotNull()).groupBy("id")
+              .agg(F.max(F.struct("kafka_offset", content_digest("titolo", "autore", "testo").alias("content")))
+                   .getField("content").alias("published"), F.count(F.lit(1)).alias("n_messages")))
+    table = articles.select("id", content_digest("titolo", "autore", "testo").alias("content"))
     joined = table.join(latest, on="id", how="full_outer")
-    differs = (
-        ~F.col("titolo").eqNullSafe(F.col("t_titolo"))
-        | ~F.col("autore").eqNullSafe(F.col("t_autore"))
-        | ~F.col("testo").eqNullSafe(F.col("t_testo"))
-    )
     status = (
-        F.when(F.col("on_topic").isNull(), F.lit("unpublished"))
-        .when(F.col("in_table").isNull(), F.lit("deleted"))
-        .when(differs, F.lit("changed"))
+        F.when(F.col("published").isNull(), F.lit("unpublished"))
+        .when(F.col("content").isNull(), F.lit("deleted"))
+        .when(F.col("content") != F.col("published"), F.lit("changed"))
         .otherwise(F.lit("same"))
     )
     return joined.select(

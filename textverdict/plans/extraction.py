@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +48,15 @@ def publish_round(spark: SparkSession, articles: DataFrame, marks: DataFrame, to
                   source: str = ops.ARTICLES_SOURCE) -> DataFrame:
     """One extraction round from a table and a cursor history.
 
-    Publishes the rows above the cursor into a folder of the topic of this round's
-    own, then appends the new cursor to the history at ``marks_dir``, only after the
-    publish succeeded. The new cursor is taken from the messages written, and is
+    Appends the rows above the cursor to the topic, then the new cursor to the history
+    at ``marks_dir``, only after the publish succeeded. The new cursor is taken from the messages written, and is
     dated now, or just after the history's latest row if that lies ahead. Returns
     this round's ``id, value`` rows as read back from the topic.
     """
     mark = ops.cursor_value(marks, source)
     pending = ops.articles_after_mark(articles, mark)
-    round_dir = f"{topic_dir}/round={uuid.uuid4().hex}"
-    append_to_topic(ops.serialize_articles(pending, _at_column(at), session_time_zone(spark)), round_dir)
-    published = read_topic(spark, round_dir).select("id", "value")
+    first = append_to_topic(ops.serialize_articles(pending, _at_column(at), session_time_zone(spark)), topic_dir)
+    published = read_topic(spark, topic_dir, from_offset=first).select("id", "value")
     new_mark = published.agg(F.coalesce(F.max("id"), F.lit(mark)).alias("mark")).first()["mark"]
     latest = marks.where(F.col("source") == source).agg(F.max("updated_at").alias("at"))
     dated = F.greatest(F.current_timestamp(), F.col("at") + F.expr("INTERVAL 1 MILLISECOND"))
@@ -96,8 +93,8 @@ def republish_articles(spark: SparkSession, articles: DataFrame, events: DataFra
     report = f"{fresh_dir(spark, 'republish')}/messages"
     missed.join(messages, "id").select("id", "reason", "value").write.parquet(report)
     published = spark.read.parquet(report)
-    last = events.agg(F.max("kafka_offset")).first()[0] or 0
-    append_to_topic(published, topic_dir, first_offset=last + 1)
+    last = events.agg(F.max("kafka_offset")).first()[0]
+    append_to_topic(published, topic_dir, after=-1 if last is None else last)
     return published
 
 

@@ -7,6 +7,8 @@ that are about loading a saved model load it from that saved copy.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -28,6 +30,8 @@ from textverdict.model.pipeline import (
     score,
     word_vectors,
 )
+from textverdict.model.live import LiveModel, outscores
+from textverdict.model.selection import best_strength, mean_areas
 from textverdict.model.training import TrainingReport, evaluate, train_and_evaluate
 from textverdict.model.verdicts import with_verdict
 from textverdict.operators.corpus import modelling_rows, stop_word_free
@@ -241,6 +245,82 @@ def in_training(seed: int, share: float = 0.7) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "file_name", "record_no"), F.lit(10_000)) < round(share * 10_000)
 
 
+RETRAIN_SCHEMA = "model STRING, n_train BIGINT, n_test BIGINT, auc_hard DOUBLE, auc_score DOUBLE, serves BOOLEAN"
+
+
+def _first_live_model(spark: SparkSession, data_dir: str, live: LiveModel, params: ModelParams) -> None:
+    """Let a model trained on all labelled files serve; without a usable record there is none yet."""
+    rows = (parse_corpus_files(tables.corpus_files(spark, data_dir))
+            .where(F.col("title").isNotNull() & F.col("text").isNotNull())
+            .select("title", "text", label_index("label").alias("label_index")).persist())
+    try:
+        if n_train := rows.count():
+            path = live.new_path()
+            save_model(fit_verdict_model(rows, params), path)
+            live.promote(spark, path, n_train)
+    finally:
+        rows.unpersist()
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, live_dir: str | None = None,
+                        params: ModelParams = ModelParams()) -> DataFrame:
+    """Train a candidate on the corpus and let it replace the live model if it judges the hold-out better.
+
+    ``live_dir`` holds the models and the record of the one that serves. If none serves
+    yet, one trained on the labelled files does first. Both score the same test split; the
+    candidate serves only if its ROC area is strictly larger, or if there is no live model.
+    """
+    live = LiveModel(live_dir or fresh_dir(spark, "live-model"))
+    rows = _rows(spark, data_dir).select("title", "text", "label_index", "split").persist()
+    try:
+        train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+        if (n_train := train.count()) == 0:
+            raise ValueError("refusing to train on an empty corpus")
+        if live.serving(spark) is None:
+            _first_live_model(spark, data_dir, live, params)
+        serving, path = live.serving(spark), live.new_path()
+        candidate = fit_verdict_model(train, params)
+        save_model(candidate, path)
+        areas = {"candidate": evaluate(candidate, test)}
+        if serving is not None:
+            areas["live"] = evaluate(load_model(serving["path"]), test)
+        wins = serving is None or outscores(areas["candidate"]["auc_score"], areas["live"]["auc_score"])
+        if wins:
+            live.promote(spark, path, n_train)
+        n_rows = {"candidate": n_train, "live": serving["n_train"] if serving else None}
+        return spark.createDataFrame(
+            [(name, n_rows[name], m["n"], m["auc_hard"], m["auc_score"], wins == (name == "candidate"))
+             for name, m in areas.items()], RETRAIN_SCHEMA)
+    finally:
+        rows.unpersist()
+
+
+#: Regularization strengths to choose from; 0 is the unregularized model.
+STRENGTHS = (0.0, 0.001, 0.01, 0.1)
+
+
+def tune_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, folds: int = 3,
+                    params: ModelParams = ModelParams()) -> DataFrame:
+    """Choose the regularization strength by cross-validation, then train and save that model.
+
+    Only the training split takes part, in folds by its rows' split buckets. The chosen
+    strength is trained on all of it and saved at ``model_path``.
+    """
+    train = _rows(spark, data_dir, "train").select(
+        "title", "text", "label_index", (F.col("bucket") % folds).alias("fold")).persist()
+    try:
+        if train.isEmpty():
+            raise ValueError("refusing to train on an empty corpus")
+        areas = mean_areas(train, STRENGTHS, folds, params)
+        chosen = best_strength(STRENGTHS, areas)
+        save_model(fit_verdict_model(train, replace(params, reg_param=chosen)),
+                   model_path or f"{fresh_dir(spark, 'tuned-model')}/verdict-model")
+        return spark.createDataFrame([(s, area, s == chosen) for s, area in zip(STRENGTHS, areas, strict=True)],
+                                     "strength DOUBLE, mean_auc DOUBLE, chosen BOOLEAN")
+    finally:
+        train.unpersist()
+
+
 TRAIN_FILES_SCHEMA = "n_rows BIGINT, n_train BIGINT, n_test BIGINT, auc_hard DOUBLE, auc_score DOUBLE"
 
 

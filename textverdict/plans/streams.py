@@ -29,6 +29,7 @@ from textverdict.sources import tables
 from textverdict.sources.index_sink import append_documents, read_documents
 from textverdict.sources.topic_sink import read_topic, topic_rows
 from textverdict.sources.topic_source import read_event_stream
+from textverdict.sources.verdict_index import VerdictIndex
 from textverdict.streaming.scoring import (
     MESSAGE_KEY,
     REJECT_SCHEMA,
@@ -135,17 +136,15 @@ def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     duplicating."""
     run = fresh_dir(spark, "score-by-article")
     model = _model(spark, data_dir, None)
-    by_article = f"{run}/by-article"
+    index = VerdictIndex(f"{run}/by-article")
 
     def index_by_article(verdicts: DataFrame, batch_id: int) -> None:
-        append_documents(verdicts.where(F.col("id").isNotNull()), by_article, batch_id)
+        index.append(verdicts, str(batch_id))
 
     events = read_event_stream(spark, _topic_path(data_dir))
     _drain(start_scoring(events, model, f"{run}/delivery", f"{run}/checkpoint",
                          extra_sinks=[index_by_article]))
-    docs = read_documents(spark, by_article, "id", order_by="kafka_offset", schema=VERDICT_DOC_SCHEMA,
-                          version_first=True)
-    return docs.select("id", "kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
+    return index.read(spark).select("id", "kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 
 def _final_windows(spark: SparkSession, stream: DataFrame, rows: DataFrame, width: str,
