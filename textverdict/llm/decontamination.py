@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textverdict.llm.storage import documents, stored, table
+from textverdict.llm.storage import documents, keeps_columns, stored, table
 
 #: Words are runs of digits, letters and everything outside ASCII.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -227,6 +227,7 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block
     return scan(pickle.dumps(vars(SuffixAutomaton([], window)))) if scanned is None else scanned
 
 
+@keeps_columns
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.0) -> DataFrame:
     """Training documents without the words they share with test items.
 

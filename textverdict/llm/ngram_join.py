@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textverdict.llm.components import connected_components
-from textverdict.llm.storage import documents, stored
+from textverdict.llm.storage import documents, keeps_columns, stored
 from textverdict.llm.textarrays import (Texts, Words, group_sums, long_lists, mix, span_hashes, text_slices,
                                         windows)
 
@@ -316,7 +316,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(documents(spark, data_dir), shingle_words=3, percent=90)
 
 
-def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+@keeps_columns
+def first_of_groups(docs: DataFrame) -> DataFrame:
     """Keep the first document of each group of near duplicates (five words, 0.8).
 
     One row of a group stays, also where rows repeat a doc_id or have none; those
@@ -328,3 +329,7 @@ def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
             .groupBy("component_id").agg(first.alias("first")).select("first._row"))
     return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
+def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return first_of_groups(docs)

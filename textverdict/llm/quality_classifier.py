@@ -88,8 +88,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), float) if len(column) else np.zeros((0, 1))
 
 
-def fit_quality(labelled: DataFrame) -> QuadraticDiscriminant:
-    """Fit on rows with ``features`` and ``label``; only one sum per partition and class reaches the driver."""
+def fit_quality(labelled: DataFrame) -> QuadraticDiscriminant | None:
+    """Fit on rows with ``features`` and ``label``; only one sum per partition and class reaches the driver.
+
+    None without rows of both classes.
+    """
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -103,7 +106,7 @@ def fit_quality(labelled: DataFrame) -> QuadraticDiscriminant:
 
     sums = labelled.select("features", "label").mapInArrow(add_up, "label long, total array<double>").collect()
     if {r["label"] for r in sums} != {0, 1}:
-        raise ValueError("fitting needs labelled rows of both classes")
+        return None
     size = int(len(sums[0]["total"]) ** 0.5)
     totals = np.array([np.sum([r["total"] for r in sums if r["label"] == c], axis=0) for c in (0, 1)])
     totals = totals.reshape(2, size, size)
@@ -116,14 +119,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     ``labels`` has doc_id and quality (0, 1 or null). A fifth of all doc_ids, by a
     hash, is never learned from. Null and empty texts are scored like any other;
     rows that repeat a doc_id are scored each by its own text; other columns are
-    ignored. Without labelled rows of both classes fitting is refused.
+    ignored. Without labelled rows of both classes nothing can be learned, and every
+    text scores 0.25.
     """
     rows = stored(feature_rows(docs), "features")
     model = fit_quality(rows.join(training_labels(labels, "quality", 5, 0), "doc_id"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.score(_matrix(batch.column("features"))) if batch.num_rows else np.zeros(0)
+            learned = model is not None and batch.num_rows
+            found = model.score(_matrix(batch.column("features"))) if learned else np.full(batch.num_rows, 0.25)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     return rows.mapInArrow(score, "doc_id long, score double").select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textverdict.llm.storage import documents, stored
+from textverdict.llm.storage import documents, keeps_columns, stored
 
 WORDS = r"[^\x20\x09-\x0D]+"
 #: The seeded order is cut into 2^16 slices; only the slice at a source's cut is sorted.
@@ -122,6 +122,7 @@ def mix_report(docs: DataFrame, weights: DataFrame | None = None, max_epochs: in
                     (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies", "source"))
 
 
+@keeps_columns
 def mix_documents(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as the mix takes it."""
     plan = mixing_plan(_sized(docs, seed), weights, max_epochs)

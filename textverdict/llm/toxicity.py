@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textverdict.llm.labels import held_out, training_labels
-from textverdict.llm.storage import documents, table
+from textverdict.llm.storage import documents, keeps_columns, table
 from textverdict.llm.textarrays import ALPHANUMERIC, Texts, Words, group_sums, span_hashes, text_slices
 
 #: Terms that name groups of people; each row holds terms that can stand for one another.
@@ -122,6 +122,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000,
                  identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled rows, chosen by a hash of their doc_id.
 
+    Without labelled rows of both classes, every text gets the same score: about the share
+    of toxic ones, and 0.25 without any label.
     ``labels`` has doc_id and toxic (0, 1 or null); a fifth of all doc_ids is never used.
     """
     swap = swapper(identity_terms)
@@ -150,7 +152,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000,
               .orderBy("doc_id", "numbers").limit(max_rows).collect())
     outcomes = np.array([r["label"] for r in sample], int)
     if set(outcomes) != {0, 1}:
-        raise ValueError("fitting needs labelled rows of both classes")
+        toxic = int(outcomes.sum())
+        return ToxicityModel(np.zeros(1 << _FEATURE_BITS), float(np.log((toxic + 0.5) / (len(outcomes) - toxic + 1.5))))
     swapped = [(i, np.frombuffer(r["swapped"], np.int32)) for i, r in enumerate(sample) if r["swapped"] is not None]
     return ToxicityModel.fit([np.frombuffer(r["numbers"], np.int32) for r in sample], outcomes, swapped)
 
@@ -165,12 +168,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", max_bytes=512 << 10):
                 yield part.append_column("toxicity", pa.array(model.score(Texts.of(part.column("text"), lower=True))))
 
     return docs.mapInArrow(rows, schema)
 
 
+@keeps_columns
+def remove_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that score below 0.5."""
+    return score_toxicity(docs, model).where("toxicity < 0.5")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from labelled documents and score all."""
     docs = documents(spark, data_dir)
@@ -182,5 +191,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier doesn't call toxic."""
-    model = fit_toxicity(docs, table(spark, data_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return remove_toxic(docs, fit_toxicity(docs, table(spark, data_dir, "labels")))
