@@ -16,6 +16,8 @@ Most positions never get that far:
 - Equal stretches are repeats as a whole.
 - Only stretches with a common anchor but different bytes are compared window by
   window.
+
+Distinct texts are numbered, and only that number travels with stretches and windows.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textverdict.llm.storage import documents, stored
@@ -33,6 +35,8 @@ from textverdict.llm.textarrays import Texts, long_lists, mix, span_hashes, text
 
 _SPANS = "array<struct<start:long,end:long>>"
 _TEXT = ["text_key", "n_bytes"]
+#: Text that is worked on at once; its windows take some twenty times as much memory.
+_SLICE = 512 << 10
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -77,7 +81,7 @@ def stretches(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.
 def _stretch_rows(docs: DataFrame, min_bytes: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 texts = Texts.of(part.column("text"))
                 first, last, anchors, contents = stretches(texts, min_bytes)
                 bounds = np.searchsorted(first, texts.offsets)
@@ -101,11 +105,11 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def _window_rows(docs: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFrame:
-    """The hash of every window in the wanted stretches: (text, id, start, window)."""
+def _window_rows(docs: DataFrame, wanted: DataFrame, names: DataFrame, min_bytes: int) -> DataFrame:
+    """The hash of every window in the wanted stretches: (no, id, start, window)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 texts = Texts.of(part.column("text"))
                 sums = texts.running_hash()
                 lists = [part.column(name) for name in ("first", "last")]
@@ -117,40 +121,47 @@ def _window_rows(docs: DataFrame, wanted: DataFrame, min_bytes: int) -> DataFram
                 at = start + np.repeat(texts.offsets[:-1][owner], counts)
                 take = pa.array(np.repeat(owner, counts))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("text_key").take(take), part.column("n_bytes").take(take), part.column("id").take(take),
-                     pa.array(start), pa.array(span_hashes(sums, at, at + min_bytes).view(np.int64))],
-                    ["text_key", "n_bytes", "id", "start", "window"])
+                    [part.column("no").take(take), part.column("id").take(take), pa.array(start),
+                     pa.array(span_hashes(sums, at, at + min_bytes).view(np.int64))], ["no", "id", "start", "window"])
+
+    lists = wanted.groupBy("no", "id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    return _texts_of(docs, lists, names).select("no", "id", "text", "first", "last").mapInArrow(
+        rows, "no long, id long, start long, window long")
+
 
-    lists = wanted.groupBy(*_TEXT, "id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
-    texts = (_keyed(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
-             .join(lists, _TEXT).dropDuplicates(_TEXT).select(*_TEXT, "id", "text", "first", "last"))
-    return texts.mapInArrow(rows, "text_key long, n_bytes long, id long, start long, window long")
+def _texts_of(docs: DataFrame, lists: DataFrame, names: DataFrame) -> DataFrame:
+    """Numbered rows with the text of that number."""
+    return (_keyed(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
+            .join(lists.join(names, "no"), _TEXT).dropDuplicates(_TEXT))
 
 
-def repeated_spans(docs: DataFrame, texts: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """Spans of the distinct ``texts`` that are repeats, not merged: text_key, n_bytes, start, end."""
-    every = texts.select(*_TEXT, "id", F.explode(F.arrays_zip("first", "last", "anchor", "content")).alias("s")).select(
-        *_TEXT, "id", "s.*")
+def repeated_spans(docs: DataFrame, texts: DataFrame, names: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
+    """Spans of the distinct ``texts`` that are repeats, not merged: no, start, end.
+
+    ``id`` orders the texts where the first copy stays, and is null otherwise.
+    """
+    every = texts.select("no", "id", F.explode(F.arrays_zip("first", "last", "anchor", "content")).alias("s")).select(
+        "no", "id", "s.*")
     shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     kept = stored(every.join(shared, "anchor"), "stretches")
-    place = F.struct("id", *_TEXT, F.col("first").alias("at"), F.col("last").alias("upto"))
+    place = F.struct("id", "no", F.col("first").alias("at"), F.col("last").alias("upto"))
     contents = stored(kept.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(place).alias("earliest")),
                       "contents")
     known = kept.join(contents.where("n > 1"), ["anchor", "content"])
     if keep_first:
-        known = known.where(F.struct("id", *_TEXT, "first", "last") != F.col("earliest"))
-    whole = known.select(*_TEXT, F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
+        known = known.where(F.struct("id", "no", "first", "last") != F.col("earliest"))
+    whole = known.select("no", F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
     several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select("anchor")
-    wanted = contents.join(several, "anchor").select("earliest.*").select(
-        *_TEXT, "id", F.col("at").alias("first"), F.col("upto").alias("last"))
-    windows = stored(_window_rows(docs, wanted, min_bytes), "windows")
-    position = F.struct("id", *_TEXT, "start")
-    groups = windows.groupBy("window").agg(F.count("*").alias("n"), F.min(position).alias("earliest")) if keep_first \
-        else windows.groupBy("window").agg(F.count("*").alias("n"))
-    again = windows.join(groups.where("n > 1"), "window")
+    wanted = contents.join(several, "anchor").select(
+        "earliest.no", "earliest.id", F.col("earliest.at").alias("first"), F.col("earliest.upto").alias("last"))
+    # counting in place moves each window once
+    equal = Window.partitionBy("window")
+    again = _window_rows(docs, wanted, names, min_bytes).withColumn("held", F.count("*").over(equal))
     if keep_first:
-        again = again.where(position != F.col("earliest"))
-    return whole.unionByName(again.select(*_TEXT, "start", (F.col("start") + min_bytes).alias("end")))
+        position = F.struct("id", "no", "start")
+        again = again.withColumn("earliest", F.min(position).over(equal)).where(position != F.col("earliest"))
+    again = again.where("held > 1")
+    return whole.unionByName(again.select("no", "start", (F.col("start") + min_bytes).alias("end")))
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -161,7 +172,7 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
                     ends[np.concatenate([gaps, [len(ends)]]) - 1].tolist(), strict=True))
 
 
-def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def _cut(docs: DataFrame, spans: DataFrame, names: DataFrame) -> DataFrame:
     """What is left of the texts that have spans: their merged spans and the hash of the remaining bytes."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,10 +191,8 @@ def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 [batch.column("text_key"), batch.column("n_bytes"), pa.array([x for x, _ in out], kind),
                  pa.array([x for _, x in out], pa.string())], [*_TEXT, "spans", "kept_sha256"])
 
-    lists = spans.groupBy(*_TEXT).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    texts = (_keyed(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
-             .join(lists, _TEXT).dropDuplicates(_TEXT).select(*_TEXT, "text", "starts", "ends"))
-    return texts.mapInArrow(rows, f"text_key long, n_bytes long, spans {_SPANS}, kept_sha256 string")
+    lists = spans.groupBy("no").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    return _texts_of(docs, lists, names).select(*_TEXT, "text", "starts", "ends").mapInArrow(rows, f"text_key long, n_bytes long, spans {_SPANS}, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = True) -> DataFrame:
@@ -197,16 +206,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, keep_first: bool = Tru
     with ``keep_first``, all rows of the smallest doc_id stay. Other columns are
     ignored.
     """
-    rows = stored(_stretch_rows(docs, min_bytes), "texts")
-    texts = rows.where(F.col("n_bytes") >= min_bytes).groupBy(*_TEXT).agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("id"),
-        *[F.first(name).alias(name) for name in ("first", "last", "anchor", "content")])
-    spans = repeated_spans(docs, texts, min_bytes, keep_first)
-    copies = rows.where(F.col("n_bytes") >= min_bytes).groupBy(*_TEXT).agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("id")).where("copies > 1")
+    rows = stored(_stretch_rows(docs, min_bytes).withColumn("no", F.monotonically_increasing_id()), "texts")
+    long = rows.where(F.col("n_bytes") >= min_bytes).groupBy(*_TEXT)
+    known = stored(long.agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"), F.min("no").alias("no")), "names")
+    names, copies = known.select("no", *_TEXT), known.where("copies > 1").select(*_TEXT, "copies", "id")
+    order = F.col("id") if keep_first else F.lit(None).cast("long")
+    texts = rows.join(known.select("no", order.alias("id")), "no")
+    spans = repeated_spans(docs, texts, names, min_bytes, keep_first)
     if not keep_first:  # copied texts go as a whole, so their own spans don't matter
-        spans = spans.join(copies, _TEXT, "left_anti")
-    cut = stored(_cut(docs, spans), "cuts")
+        spans = spans.join(known.where("copies > 1").select("no"), "no", "left_anti")
+    cut = stored(_cut(docs, spans, names), "cuts")
     is_copy = F.col("copies").isNotNull() & ((F.col("doc_id") > F.col("id")) if keep_first else F.lit(True))
     gone = F.coalesce(is_copy, F.lit(False))
     all_bytes = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
