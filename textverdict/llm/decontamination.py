@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textverdict.llm.storage import documents, keeps_columns, stored, table
+from textverdict.llm.textarrays import text_slices
 
 #: Words are runs of digits, letters and everything outside ASCII.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -187,23 +188,25 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block_words: int = 1_000_000) -> DataFrame:
+def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block_words: int = 1_000_000,
+                  finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> DataFrame:
     """Add ``overlap``: the number of words, the hit spans (word positions) and the items they come from.
 
     Words ignore the case of A-Z. Null and wordless texts and items overlap with
     nothing. An item without an id gives hits, but adds no name. Every row is judged by its own text; all columns of ``docs`` are kept.
+    ``finish`` turns each finished batch into rows of ``docs`` again, in the same pass.
     """
     spark = docs.sparkSession
     kind = T.StructType.fromDDL("n_words long, starts array<long>, ends array<long>, items array<string>")
     held = docs.withColumn("overlap", F.lit(None).cast(kind))
     schema = held.schema
 
-    def scan(automaton: bytes) -> DataFrame:
+    def scan(automaton: bytes, is_last: bool = True) -> DataFrame:
         tables = spark.sparkContext.broadcast(Packed(automaton))
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = SuffixAutomaton.of_tables(tables.value)
-            for batch in batches:
+            for batch in (part for whole in batches for part in text_slices(whole, "text", max_bytes=512 << 10)):
                 found = []
                 for text, before in zip(batch.column("text"), batch.column("overlap"), strict=True):
                     words = words_of(text.as_py())
@@ -215,15 +218,16 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, max_block
                     found.append({"n_words": len(words), "starts": [a for a, _ in spans],
                                   "ends": [b for _, b in spans], "items": sorted(names)})
                 at = batch.schema.get_field_index("overlap")
-                yield batch.set_column(at, "overlap", pa.array(found, batch.schema.field(at).type))
-        return held.mapInArrow(rows, schema)
+                done = batch.set_column(at, "overlap", pa.array(found, batch.schema.field(at).type))
+                yield finish(done) if finish and is_last else done
+        return held.mapInArrow(rows, docs.schema if finish and is_last else schema)
 
     automata = block_automata(items, window, max_block_words)
-    scanned = None
-    for row in automata.select("block").collect():
+    scanned, blocks = None, [row["block"] for row in automata.select("block").collect()]
+    for block in blocks:
         if scanned is not None:
             held = stored(scanned, "overlaps")
-        scanned = scan(automata.where(F.col("block") == row["block"]).first()["tables"])
+        scanned = scan(automata.where(F.col("block") == block).first()["tables"], block == blocks[-1])
     return scan(pickle.dumps(vars(SuffixAutomaton([], window)))) if scanned is None else scanned
 
 
@@ -236,19 +240,18 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     which come from items of fewer words, are cut but don't count towards the
     coverage. Clean documents stay as they are.
     """
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keep = [], []
-            for text, overlap in zip(batch.column("text").to_pylist(), batch.column("overlap").to_pylist(), strict=True):
-                sizes = [end - start for start, end in zip(overlap["starts"], overlap["ends"], strict=True)]
-                hit, copied = sum(sizes), sum(size for size in sizes if size >= window)
-                keep.append(copied <= max_coverage * overlap["n_words"] and not 0 < hit == overlap["n_words"])
-                texts.append(without_words(text, overlap["starts"], overlap["ends"]) if hit and keep[-1] else text)
-            at = batch.schema.get_field_index("text")
-            cleaned = batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
-            yield cleaned.drop_columns(["overlap"]).filter(pa.array(keep, pa.bool_()))
-
-    return with_overlaps(docs, items, window).mapInArrow(rows, docs.schema)
+    def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, keep = [], []
+        for text, overlap in zip(batch.column("text").to_pylist(), batch.column("overlap").to_pylist(), strict=True):
+            sizes = [end - start for start, end in zip(overlap["starts"], overlap["ends"], strict=True)]
+            hit, copied = sum(sizes), sum(size for size in sizes if size >= window)
+            keep.append(copied <= max_coverage * overlap["n_words"] and not 0 < hit == overlap["n_words"])
+            texts.append(without_words(text, overlap["starts"], overlap["ends"]) if hit and keep[-1] else text)
+        at = batch.schema.get_field_index("text")
+        cleaned = batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
+        return cleaned.drop_columns(["overlap"]).filter(pa.array(keep, pa.bool_()))
+
+    return with_overlaps(docs, items, window, finish=clean)
 
 
 def without_words(text: str, starts: list[int], ends: list[int]) -> str:

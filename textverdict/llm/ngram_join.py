@@ -40,6 +40,8 @@ _HASH_BITS = 52
 _CLASS_GROWTH = 1.4
 #: Sets of one list that are compared with each other in one step.
 _CHUNK = 1024
+#: Bytes of text whose sets are built at once.
+_SLICE = 512 << 10
 _SALT = np.uint64(0xA0761D6478BD642F)
 
 
@@ -165,7 +167,7 @@ def _set_rows(docs: DataFrame, size: int, percent: int, scan_cost: float) -> Dat
     """Per row: number of n-grams, a 128-bit key of the set, and the keys of its lists."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 elements, bounds = shingle_sets(part.column("text"), size)
                 keys, key_bounds = signatures(elements, bounds, percent, scan_cost)
                 yield pa.RecordBatch.from_arrays([
@@ -195,7 +197,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """The n-gram sets of the wanted documents, with their sketches."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 elements, bounds = shingle_sets(part.column("text"), size)
                 sketches = [sketch(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(

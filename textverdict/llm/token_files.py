@@ -186,6 +186,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     with files.open_output_stream(f"{inner}/dictionary") as out:
         out.write(dictionary)
     end = np.array([end_id], "<u4").tobytes()
+    slice_bytes = 4 << 20 if share_pieces else 1 << 20
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -197,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         index, at, n_tokens = [], 0, 0
         with here.open_output_stream(f"{base}/{name}") as out:
             for batch in batches:
-                for part in text_slices(batch, "text", max_bytes=4 << 20):
+                for part in text_slices(batch, "text", max_bytes=slice_bytes):
                     for doc_id, ids in zip(part.column("doc_id").to_pylist(),
                                            encoder.encode(part.column("text")), strict=True):
                         frame = compressor.compress(ids + end)
