@@ -163,13 +163,15 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, percent: int,
     return keys[order], np.searchsorted(owners[order], np.arange(len(counts) + 1))
 
 
-def _set_rows(docs: DataFrame, size: int, percent: int, scan_cost: float) -> DataFrame:
-    """Per row: number of n-grams, a 128-bit key of the set, and the keys of its lists."""
+def _set_rows(docs: DataFrame, size: int, percent: int, scan_cost: float | None) -> DataFrame:
+    """Per row: number of n-grams, a 128-bit key of the set, and, given a scan cost, the keys of its lists."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE):
                 elements, bounds = shingle_sets(part.column("text"), size)
-                keys, key_bounds = signatures(elements, bounds, percent, scan_cost)
+                keys, key_bounds = np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+                if scan_cost is not None:
+                    keys, key_bounds = signatures(elements, bounds, percent, scan_cost)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(np.diff(bounds)),
                     pa.array(group_sums(mix(elements ^ _SALT), bounds).view(np.int64)),
@@ -278,12 +280,15 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     by its own text; a row without a doc_id gets the component of its equals, or
     null. Other columns are ignored.
     """
-    rows = stored(_set_rows(docs, shingle_words, percent, scan_cost), "sets")
+    # the keys of all lists are as large as the texts, so they are made again where they are dealt, not stored
+    every = _set_rows(docs, shingle_words, percent, scan_cost)
+    rows = stored(_set_rows(docs, shingle_words, percent, None).drop("lists"), "sets")
     key = ["key1", "key2", "n_shingles"]
-    known = rows.where("n_shingles > 0 and doc_id is not null")
+    has_words = "n_shingles > 0 and doc_id is not null"
+    known = rows.where(has_words)
     classes = known.groupBy(*key).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     copied = stored(classes.where("copies > 1").select(*key, "id"), "copies")
-    first = known.join(copied, key, "left").where("id is null or doc_id = id")
+    first = every.where(has_words).join(copied, key, "left").where("id is null or doc_id = id")
     listed = first.select(F.col("doc_id").alias("id"), F.explode("lists").alias("list"))
     # nearly all lists hold one set; counting in place moves each entry once
     held = F.count("*").over(Window.partitionBy("list"))
