@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    CountVectorizer,
+    NGram,
     SQLTransformer,
     StopWordsRemover,
     Tokenizer,
@@ -105,6 +107,15 @@ def build_pipeline(params: ModelParams) -> Pipeline:
     return Pipeline(stages=stages)
 
 
+def build_term_pipeline(params: ModelParams, n: int, vocab_size: int) -> Pipeline:
+    """The same classifier on counts of word n-grams instead of word vectors, each field with a vocabulary of its own."""
+    *words, _, _, assembler, regression = build_pipeline(params).getStages()
+    for field in ("text", "title"):
+        words += [NGram(n=n, inputCol=f"{field}_words", outputCol=f"{field}_terms"),
+                  CountVectorizer(inputCol=f"{field}_terms", outputCol=f"{field}_vector", vocabSize=vocab_size)]
+    return Pipeline(stages=[*words, assembler, regression])
+
+
 def fit_verdict_model(train: DataFrame, params: ModelParams = ModelParams()) -> PipelineModel:
     """Fit the pipeline on ``title, text, label_index`` rows (no nulls in title or text).
 
@@ -123,16 +134,17 @@ def fit_verdict_model(train: DataFrame, params: ModelParams = ModelParams()) ->
 def fit_stages(stages: list, rows: DataFrame) -> PipelineModel:
     """Fit the stages in order, as ``Pipeline.fit`` does, except that an embedding
     whose vocabulary is empty (no word reaches the minimum count) becomes the
-    zero embedding instead of failing the whole fit."""
+    zero embedding instead of failing the whole fit. Term counts without any term
+    become a single zero."""
     fitted, current = [], rows
     for i, stage in enumerate(stages):
-        if isinstance(stage, Word2Vec):
+        if isinstance(stage, (Word2Vec, CountVectorizer)):
             try:
                 models = [stage.fit(current)]
             except Exception as err:
                 if "vocabulary size should be > 0" not in str(err):
                     raise
-                models = zero_embedding(stage.getOutputCol(), stage.getVectorSize())
+                models = zero_embedding(stage.getOutputCol(), stage.getVectorSize() if isinstance(stage, Word2Vec) else 1)
         elif isinstance(stage, Estimator):
             models = [stage.fit(current)]
         else:

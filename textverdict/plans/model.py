@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +21,11 @@ from textverdict.functions.events import utc_day
 from textverdict.model.explanation import top_words, word_weights
 from textverdict.model.pipeline import (
     ModelParams,
+    build_term_pipeline,
     classifier,
     embedding_model,
     features_model,
+    fit_stages,
     fit_verdict_model,
     load_model,
     save_model,
@@ -34,7 +36,7 @@ from textverdict.model.live import LiveModel, outscores
 from textverdict.model.selection import best_strength, mean_areas
 from textverdict.model.training import TrainingReport, evaluate, train_and_evaluate
 from textverdict.model.verdicts import with_verdict
-from textverdict.operators.corpus import modelling_rows, stop_word_free
+from textverdict.operators.corpus import DEFAULT_VOCAB_SIZE, modelling_rows, stop_word_free
 from textverdict.operators.evaluation import roc_areas
 from textverdict.functions.labels import confidence_bucket, label_index
 from textverdict.functions.text import tokens
@@ -248,7 +250,7 @@ def in_training(seed: int, share: float = 0.7) -> Column:
 RETRAIN_SCHEMA = "model STRING, n_train BIGINT, n_test BIGINT, auc_hard DOUBLE, auc_score DOUBLE, serves BOOLEAN"
 
 
-def _first_live_model(spark: SparkSession, data_dir: str, live: LiveModel, params: ModelParams) -> None:
+def serve_from_files(spark: SparkSession, data_dir: str, live: LiveModel, params: ModelParams) -> None:
     """Let a model trained on all labelled files serve; without a usable record there is none yet."""
     rows = (parse_corpus_files(tables.corpus_files(spark, data_dir))
             .where(F.col("title").isNotNull() & F.col("text").isNotNull())
@@ -277,7 +279,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, live_dir: str | None
         if (n_train := train.count()) == 0:
             raise ValueError("refusing to train on an empty corpus")
         if live.serving(spark) is None:
-            _first_live_model(spark, data_dir, live, params)
+            serve_from_files(spark, data_dir, live, params)
         serving, path = live.serving(spark), live.new_path()
         candidate = fit_verdict_model(train, params)
         save_model(candidate, path)
@@ -321,6 +323,30 @@ def tune_classifier(spark: SparkSession, data_dir: str, model_path: str | None =
         train.unpersist()
 
 
+def compare_text_features(spark: SparkSession, data_dir: str, params: ModelParams = ModelParams(),
+                          vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """Judge the hold-out by word vectors, by word counts and by counts of word trigrams.
+
+    All three feed the same logistic regression, trained on the same rows. Vocabularies
+    come from the training rows alone.
+    """
+    rows = _rows(spark, data_dir).select("title", "text", "label_index", "split").persist()
+    try:
+        train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+        if train.isEmpty():
+            raise ValueError("refusing to train on an empty corpus")
+        report = trained_model(spark, data_dir, params)[2]
+        found = [("vectors", params.text_vector_size + params.title_vector_size, report.auc_hard, report.auc_score)]
+        for name, n in (("terms", 1), ("trigrams", 3)):
+            fitted = fit_stages(build_term_pipeline(params, n, vocab_size).getStages(), train)
+            n_features = sum(len(s.vocabulary) for s in fitted.stages if isinstance(s, CountVectorizerModel))
+            areas = evaluate(fitted, test)
+            found.append((name, n_features, areas["auc_hard"], areas["auc_score"]))
+        return spark.createDataFrame(found, "features STRING, n_features BIGINT, auc_hard DOUBLE, auc_score DOUBLE")
+    finally:
+        rows.unpersist()
+
+
 TRAIN_FILES_SCHEMA = "n_rows BIGINT, n_train BIGINT, n_test BIGINT, auc_hard DOUBLE, auc_score DOUBLE"
 
 

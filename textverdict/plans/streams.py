@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,21 +130,25 @@ def score_across_restart(spark: SparkSession, topic_path: str, model_path: str,
     return _delivered(spark, f"{run_dir}/delivery").select("kafka_partition", "kafka_offset", *VERDICT_COLUMNS)
 
 
-def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current verdict per article: the stream also indexes every verdict under its
-    article id, and a document is only replaced by one from a larger offset (as a search
-    index with external versioning does), so replays and restarts overwrite instead of
-    duplicating."""
-    run = fresh_dir(spark, "score-by-article")
-    model = _model(spark, data_dir, None)
-    index = VerdictIndex(f"{run}/by-article")
+def index_by_article(spark: SparkSession, topic_path: str, model: PipelineModel, run_dir: str) -> VerdictIndex:
+    """Score a topic as a stream that also indexes every verdict under its article id.
+
+    A document is only replaced by one from a larger offset (as a search index with
+    external versioning does), so replays and restarts overwrite instead of duplicating.
+    """
+    index = VerdictIndex(f"{run_dir}/by-article")
 
-    def index_by_article(verdicts: DataFrame, batch_id: int) -> None:
+    def add_batch(verdicts: DataFrame, batch_id: int) -> None:
         index.append(verdicts, str(batch_id))
 
-    events = read_event_stream(spark, _topic_path(data_dir))
-    _drain(start_scoring(events, model, f"{run}/delivery", f"{run}/checkpoint",
-                         extra_sinks=[index_by_article]))
+    _drain(start_scoring(read_event_stream(spark, topic_path), model, f"{run_dir}/delivery", f"{run_dir}/checkpoint",
+                         extra_sinks=[add_batch]))
+    return index
+
+
+def verdict_index_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current verdict per article of the topic."""
+    index = index_by_article(spark, _topic_path(data_dir), _model(spark, data_dir, None), fresh_dir(spark, "score-by-article"))
     return index.read(spark).select("id", "kafka_offset", "autore", "titolo", "testo", "data", "risultato", "Probabilita")
 
 

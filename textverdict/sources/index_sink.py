@@ -57,3 +57,8 @@ def read_documents(spark: SparkSession, index_dir: str, doc_id: str | Sequence[s
     latest = F.max(F.struct(*rank, *payload)).alias("d")
     kept = [c for c in columns if c not in ids]
     return docs.groupBy(*ids).agg(latest).select(*ids, *[F.col(f"d.{c}").alias(c) for c in kept]).select(*columns)
+
+
+def read_batch(spark: SparkSession, index_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """The documents that one batch appended."""
+    return spark.read.schema(schema + ", _batch BIGINT").parquet(index_dir).where(F.col("_batch") == batch_id).drop("_batch")

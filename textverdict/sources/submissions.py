@@ -9,7 +9,7 @@ becomes null instead of changing the schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textverdict.functions.events import is_json_object
@@ -18,12 +18,18 @@ SUBMISSION_SCHEMA = (
     "request_id STRING, received_at TIMESTAMP, id BIGINT, titolo STRING, testo STRING, autore STRING"
 )
 
+#: What a submission holds besides the name of its request.
+SUBMISSION_FIELDS = ("received_at", "id", "titolo", "testo", "autore")
+
+
+def submission_of(text: Column) -> Column:
+    """The typed submission in a JSON text; null if the text is not one whole JSON object."""
+    return F.when(is_json_object(text), F.from_json(text, SUBMISSION_SCHEMA))
+
 
 def parse_submissions(documents: DataFrame, document: str = "value") -> DataFrame:
     """``document`` and its ``submission``, which is null if the text is not one whole JSON object."""
-    text = F.col(document)
-    return documents.select(
-        text.alias("document"), F.when(is_json_object(text), F.from_json(text, SUBMISSION_SCHEMA)).alias("submission"))
+    return documents.select(F.col(document).alias("document"), submission_of(F.col(document)).alias("submission"))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

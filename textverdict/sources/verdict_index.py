@@ -14,6 +14,7 @@ that is appended again therefore replaces itself, or changes nothing if it is me
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,19 @@ class VerdictIndex:
 
     def compact(self, spark: SparkSession) -> DataFrame:
         """Merge all batches into a new snapshot and return it."""
-        snapshot, open_batches = self._state(spark)
-        if open_batches:
-            path = f"{self.root}/snapshot-{uuid.uuid4().hex}"
-            self._documents(spark, snapshot, open_batches).write.parquet(path)
-            self._log.append(spark, path, list(open_batches), True)
+        if self._state(spark)[1]:
+            self.rewrite(spark, lambda documents: documents)
         return self.read(spark)
+
+    def rewrite(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace all documents at once by what ``change`` makes of them, and return that.
+
+        Readers see the old documents until the new ones are complete. Columns that
+        ``change`` adds are returned, but are no part of the index.
+        """
+        snapshot, open_batches = self._state(spark)
+        path = f"{self.root}/snapshot-{uuid.uuid4().hex}"
+        changed = change(self._documents(spark, snapshot, open_batches))
+        changed.write.parquet(path)
+        self._log.append(spark, path, list(open_batches), True)
+        return spark.read.schema(changed.schema).parquet(path)

@@ -14,6 +14,7 @@ resumes after the last committed batch.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textverdict.functions.events import parse_events
-from textverdict.model.pipeline import score
+from textverdict.model.live import LiveModel
+from textverdict.model.pipeline import ModelNotFoundError, load_model, score
 from textverdict.model.verdicts import with_verdict
 from textverdict.operators.topic import rejection_reason
 from textverdict.sources.index_sink import append_documents
@@ -109,3 +111,32 @@ def start_scoring(events: DataFrame, model: PipelineModel, delivery_dir: str, ch
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+def start_live_scoring(events: DataFrame, live: LiveModel, delivery_dir: str, checkpoint: str) -> StreamingQuery:
+    """Start a scoring query that takes up newly promoted models while it runs.
+
+    Every micro-batch looks up which models serve its offsets and loads those it doesn't
+    have yet. Documents also carry ``model``, the path of the model that judged them. A
+    batch that is redone after a stop gives the same verdicts if promotions name the
+    offset after which they hold.
+    """
+    parsed = rejection_reason(parse_events(events, keep=(*MESSAGE_KEY, "kafka_ts")))
+    deliver, loaded = deliver_batch(delivery_dir), {}
+
+    def score_and_deliver(batch: DataFrame, batch_id: int) -> None:
+        offset = F.col("kafka_offset")
+        first, last = batch.agg(F.min(offset), F.max(offset)).first()
+        if first is None:
+            return
+        ranges = [r for r in live.ranges(batch.sparkSession) if r[0] < last and first <= r[1]]
+        if not ranges or ranges[-1][0] >= first:
+            raise ModelNotFoundError(live.root)
+        models = {path: loaded.get(path) or load_model(path) for _, _, path in ranges}
+        loaded.clear()
+        loaded.update(models)
+        scored = [score_events(models[path], batch.where((offset > above) & (offset <= up_to))).withColumn("model", F.lit(path))
+                  for above, up_to, path in ranges]
+        deliver(reduce(DataFrame.unionByName, scored), batch_id)
+
+    return parsed.writeStream.foreachBatch(score_and_deliver).option("checkpointLocation", checkpoint).start()
