@@ -13,9 +13,10 @@ the sets' Jaccard similarity reaches a threshold. No linked pair is missed:
 - The boundary is where listing subsets stops being cheaper than scanning lists.
 
 Each list's sets are first compared with one of them, the hub, which connects
-groups of copies without listing their pairs. Only where a list still holds several
-components are its sets compared with each other, by short sketches that can't
-overstate a difference, and what passes is compared exactly.
+groups of copies without listing their pairs. In long lists, each set is then linked
+to its nearest in another component. Only where a list still holds several components
+are its sets compared with each other, by short sketches that can't overstate a
+difference, and what passes is compared exactly.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _HASH_BITS = 52
 _CLASS_GROWTH = 1.4
 #: Sets of one list that are compared with each other in one step.
 _CHUNK = 1024
+#: Sets of one list from which on each is first linked to its nearest, which joins most components.
+_LONG = 64
 #: Bytes of text whose sets are built at once.
 _SLICE = 512 << 10
 _SALT = np.uint64(0xA0761D6478BD642F)
@@ -221,9 +224,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _close_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _close_pairs(members: DataFrame, sets: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """Pairs (a, b) of a list's sets in different components whose sketches allow them to be similar.
 
+    With ``nearest``, each set gives only the pair with the fewest differences.
     Long lists are dealt into chunks, and every two chunks meet in a step of their own.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,14 +248,16 @@ def _close_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         found: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
         for start, end in zip(edges[:-1], edges[1:], strict=True):
             bins = _folded(sketches[start:end])
-            for one in range(start, end - 1):
-                others = slice(one + 1, end)
+            for one in range(start, end if nearest else end - 1):
+                others = slice(start if nearest else one + 1, end)
+                differences = (bins[others.start - start:] != bins[one - start]).sum(axis=1)
                 fits = (components[others] != components[one]) & (
-                    (sizes[others] + sizes[one]) * (100 - percent) >=
-                    (bins[one + 1 - start:] != bins[one - start]).sum(axis=1) * (100 + percent))
+                    (sizes[others] + sizes[one]) * (100 - percent) >= differences * (100 + percent))
                 if i[start] != j[start]:
                     fits &= chunk[others] != chunk[one]
                 near = ids[others][fits]
+                if nearest and len(near):
+                    near = near[[np.argmin(differences[fits])]]
                 found.append(np.stack([np.minimum(near, ids[one]), np.maximum(near, ids[one])]))
         pairs = np.concatenate(found, axis=1)
         pairs = np.unique(pairs, axis=1) if pairs.size else pairs
@@ -299,6 +305,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     spokes = members.join(hubs, "list").select(F.col("id").alias("a"), "b").where("a != b").distinct()
     links = stored(_similar(spokes, sets, percent), "links")
     members = stored(_between_components(members, connected_components(links, "a", "b")), "lists")
+    long = members.groupBy("list").count().where(F.col("count") > _LONG).select("list")
+    nearest = _close_pairs(members.join(long, "list", "left_semi"), sets, percent, nearest=True)
+    links = stored(links.unionByName(_similar(nearest, sets, percent)), "links")
+    members = stored(_between_components(members, connected_components(links, "a", "b")), "lists")
     links = links.unionByName(_similar(_close_pairs(members, sets, percent), sets, percent))
     components = connected_components(links, "a", "b")
 
