@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, ordered
-from textverdict.llm import hard_negatives, simhash, whitening
+from textverdict.llm import components, hard_negatives, simhash, whitening
+from textverdict.llm.storage import stored
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -47,6 +48,20 @@ def test_fingerprint_groups_match_a_comparison_of_all_pairs(spark, size, distanc
     assert ordered(simhash.near_duplicates(docs, size, distance, segments).collect()) == ordered(expected)
 
 
+def test_fingerprint_joins_keep_rows_off_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(simhash, "stored", recorded)
+    monkeypatch.setattr(components, "stored", recorded)
+    recorded(simhash.near_duplicates(documents(spark)), "result")
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_packed_products_are_exact(spark):
     rng = np.random.default_rng(1)
     for largest in (1, 100, hard_negatives.component_limit(16)):

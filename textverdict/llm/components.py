@@ -4,7 +4,8 @@ Alternating star contraction: every round points each node's larger neighbours
 at its smallest neighbour, then each node's smaller neighbours at the smallest of
 them. Links shrink towards one star per component in about a logarithmic number
 of rounds. Hubs are handled by a partial minimum and a join back, never by
-gathering a node's neighbours.
+gathering a node's neighbours. Both sides of these joins grow with the links, and
+tables of a few numbers look small on disk, so they are merged and never broadcast.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(), "links")
     while True:
         both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        least = both.groupBy("node").agg(F.min("other").alias("least")).hint("merge")
         large = (both.where("other > node").join(least, "node")
                  .select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
         least = large.groupBy("node").agg(F.min("other").alias("least"))
-        small = (large.join(least, "node").where("other != least")
+        small = (large.join(least.hint("merge"), "node").where("other != least")
                  .select(F.col("other").alias("node"), F.col("least").alias("other"))
                  .unionByName(least.withColumnRenamed("least", "other")).distinct())
         following = stored(small, "links")

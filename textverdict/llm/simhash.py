@@ -10,6 +10,9 @@ Copies share a fingerprint and count once. A group of near copies has many
 fingerprints that are all close to each other, whose pairs would grow with its square.
 They are linked to one of the group first, and the lookup then only returns pairs
 that are not connected yet.
+
+Every table that is joined here can have as many rows as there are texts, so all joins
+merge sorted rows: a broadcast would pass through the driver's memory.
 """
 
 from __future__ import annotations
@@ -98,11 +101,11 @@ def linked_fingerprints(distinct: DataFrame, distance: int, segments: int) -> Da
     ])).alias("entry")).select("fingerprint", "entry.*"), "segments")
 
     hubs = table.groupBy("segment", "value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
-    spokes = (table.join(hubs, ["segment", "value"]).select(F.col("fingerprint").alias("a"), "b")
+    spokes = (table.join(hubs.hint("merge"), ["segment", "value"]).select(F.col("fingerprint").alias("a"), "b")
               .where((F.col("a") != F.col("b")) & (_differing("a", "b") <= distance)))
     links = stored(spokes, "links")
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
-    placed = stored(table.join(groups, "fingerprint", "left")
+    placed = stored(table.join(groups.hint("merge"), "fingerprint", "left")
                     .withColumn("component", F.coalesce("component", "fingerprint")), "segments")
 
     balls = [_ball(width, distance // segments) for _, width in parts]
@@ -114,7 +117,7 @@ def linked_fingerprints(distinct: DataFrame, distance: int, segments: int) -> Da
     held = placed.select("segment", "value", F.col("fingerprint").alias("b"), F.col("component").alias("component_b"))
     near = (F.col("component_a") != F.col("component_b")) & (_differing("a", "b") <= distance)
     same = (asked["segment"] == held["segment"]) & (asked["value"] == held["value"])
-    return links.unionByName(asked.join(held, same & near).select("a", "b"))
+    return links.unionByName(asked.join(held.hint("merge"), same & near).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, distance: int = 3, segments: int = 2) -> DataFrame:
@@ -131,11 +134,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, distance: int = 3,
     rows = stored(_with_fingerprint(docs, shingle_words), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
     links = linked_fingerprints(distinct, distance, segments)
-    groups = stored(distinct.join(connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint"),
-                                  "fingerprint", "left")
+    connected = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    groups = stored(distinct.join(connected.hint("merge"), "fingerprint", "left")
                     .withColumn("component", F.coalesce("component", "fingerprint")), "groups")
     named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(groups.join(named, "component").select("fingerprint", "component_id"), "fingerprint")
+    placed = groups.join(named.hint("merge"), "component").select("fingerprint", "component_id")
+    return (rows.join(placed.hint("merge"), "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
 
 
