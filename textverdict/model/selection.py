@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textverdict.model.pipeline import ModelParams, build_pipeline, fit_stages
+from textverdict.model.pipeline import ModelParams, build_pipeline, fit_stages, stored_features
 from textverdict.functions.labels import probability_of
 from textverdict.operators.evaluation import score_auc
 
@@ -24,20 +24,16 @@ def fold_areas(train: DataFrame, fold: int, strengths: Sequence[float], params:
     ``train`` has title, text, label_index and fold.
     """
     held, rest = train.where(F.col("fold") == fold), train.where(F.col("fold") != fold)
-    if held.select("label_index").distinct().count() < 2 or rest.isEmpty():
+    if held.select("label_index").distinct().count() < 2 or (n_rest := rest.count()) == 0:
         return None
-    features = fit_stages(build_pipeline(params).getStages()[:-1], rest)
-    known, unseen = (features.transform(rows).select("features", "label_index").persist() for rows in (rest, held))
-    try:
-        areas = []
-        for strength in strengths:
-            fitted = build_pipeline(replace(params, reg_param=strength)).getStages()[-1].fit(known)
-            scored = fitted.transform(unseen).select("label_index", probability_of("probability", 1).alias("p_fake"))
-            areas.append(score_auc(scored, "label_index", "p_fake"))
-        return areas
-    finally:
-        known.unpersist()
-        unseen.unpersist()
+    features = fit_stages(build_pipeline(params, n_rest).getStages()[:-1], rest)
+    known, unseen = (stored_features(features.transform(rows)) for rows in (rest, held))
+    areas = []
+    for strength in strengths:
+        fitted = build_pipeline(replace(params, reg_param=strength)).getStages()[-1].fit(known)
+        scored = fitted.transform(unseen).select("label_index", probability_of("probability", 1).alias("p_fake"))
+        areas.append(score_auc(scored, "label_index", "p_fake"))
+    return areas
 
 
 def mean_areas(train: DataFrame, strengths: Sequence[float], folds: int, params: ModelParams) -> list[float | None]:
