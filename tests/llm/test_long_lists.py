@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from textverdict.llm import ngram_join
 from textverdict.llm.ngram_join import _LONG, similar_documents
 
 
@@ -27,3 +28,18 @@ def test_a_loose_group_of_copies_keeps_every_link(spark):
     found = {r["doc_id"]: r["component_id"] for r in similar_documents(rows).collect()}
     assert 1 < len(set(component)) < len(sets)
     assert found == dict(enumerate(component))
+
+
+def test_a_set_in_many_long_lists_looks_for_its_nearest_in_one_of_them(spark, monkeypatch):
+    texts = [" ".join(f"x{n}-{at}" if at % 50 == n % 50 else f"w{at}" for at in range(100)) for n in range(2 * _LONG)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared, close_pairs = [], ngram_join._close_pairs
+
+    def counted(members, *args, nearest=False):
+        if nearest:
+            compared.append((members.count(), members.select("id").distinct().count()))
+        return close_pairs(members, *args, nearest=nearest)
+
+    monkeypatch.setattr(ngram_join, "_close_pairs", counted)
+    similar_documents(rows).collect()
+    assert compared[0][0] == compared[0][1] > _LONG

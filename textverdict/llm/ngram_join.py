@@ -13,10 +13,11 @@ the sets' Jaccard similarity reaches a threshold. No linked pair is missed:
 - The boundary is where listing subsets stops being cheaper than scanning lists.
 
 Each list's sets are first compared with one of them, the hub, which connects
-groups of copies without listing their pairs. In long lists, each set is then linked
-to its nearest in another component. Only where a list still holds several components
-are its sets compared with each other, by short sketches that can't overstate a
-difference, and what passes is compared exactly.
+groups of copies without listing their pairs. Each set in long lists is then linked
+to its nearest in another component, within the longest of them. Only where a list still
+holds several components are its sets compared with each other, by short sketches that
+can't overstate a difference, and what passes is compared exactly. Sets take more room
+than their texts, so texts are stored and moved, and sets are made again where two meet.
 """
 
 from __future__ import annotations
@@ -198,33 +199,44 @@ def _folded(sketches: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(x, np.uint8).reshape(bins, -1).sum(axis=1, dtype=np.uint8) for x in sketches])
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The n-gram sets of the wanted documents, with their sketches."""
+def _member_texts(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The texts of the wanted documents, with the sizes and sketches of their n-gram sets."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE):
                 elements, bounds = shingle_sets(part.column("text"), size)
                 sketches = [sketch(elements[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), long_lists(elements, bounds), pa.array(sketches, pa.binary())],
-                    ["doc_id", "elements", "sketch"])
+                    [part.column("doc_id"), part.column("text"), pa.array(np.diff(bounds)), pa.array(sketches, pa.binary())],
+                    ["doc_id", "text", "size", "sketch"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-            .mapInArrow(rows, "doc_id long, elements array<long>, sketch binary"))
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+            .mapInArrow(rows, "doc_id long, text string, size long, sketch binary"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar, by their exact intersection."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("set_b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("common", common)
-            .where(100 * F.col("common") >= percent * (F.size("set_a") + F.size("set_b") - F.col("common")))
-            .select("a", "b"))
+    def tagged(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        elements, bounds = shingle_sets(column, size)
+        counts = np.diff(bounds)
+        return np.repeat(np.arange(len(counts), dtype=np.uint64) << np.uint64(_HASH_BITS), counts) | elements, counts
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for half in text_slices(batch, "text_a", _SLICE):
+                for part in text_slices(half, "text_b", _SLICE):
+                    (one, n_one), (other, n_other) = tagged(part.column("text_a")), tagged(part.column("text_b"))
+                    both = np.intersect1d(one, other, assume_unique=True) >> np.uint64(_HASH_BITS)
+                    common = np.bincount(both.astype(np.int64), minlength=part.num_rows)
+                    yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * (n_one + n_other - common)))
+
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(rows, "a long, b long"))
 
 
-def _close_pairs(members: DataFrame, sets: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
+def _close_pairs(members: DataFrame, texts: DataFrame, percent: int, nearest: bool = False) -> DataFrame:
     """Pairs (a, b) of a list's sets in different components whose sketches allow them to be similar.
 
     With ``nearest``, each set gives only the pair with the fewest differences.
@@ -263,13 +275,11 @@ def _close_pairs(members: DataFrame, sets: DataFrame, percent: int, nearest: boo
         pairs = np.unique(pairs, axis=1) if pairs.size else pairs
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    chunks = members.groupBy("list").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
-    chunk = F.pmod(F.xxhash64("id"), "chunks")
-    dealt = (members.join(chunks, "list").withColumn("chunk", chunk)
+    dealt = (members.withColumn("chunks", F.ceil(F.col("held") / _CHUNK)).withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
              .select("list", F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"), "chunk",
                      "id", "component"))
-    sketches = sets.select(F.col("doc_id").alias("id"), F.size("elements").cast("long").alias("size"), "sketch")
+    sketches = texts.select(F.col("doc_id").alias("id"), "size", "sketch")
     return (dealt.join(sketches, "id").repartition("list", "i", "j").sortWithinPartitions("list", "i", "j")
             .mapInArrow(rows, "a long, b long").distinct())
 
@@ -299,17 +309,18 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     # nearly all lists hold one set; counting in place moves each entry once
     held = F.count("*").over(Window.partitionBy("list"))
     members = stored(listed.withColumn("held", held).where("held > 1").select("list", "id").distinct(), "lists")
-    sets = stored(_sets_of(docs, members.select(F.col("id").alias("doc_id")).distinct(), shingle_words), "elements")
+    texts = stored(_member_texts(docs, members.select(F.col("id").alias("doc_id")).distinct(), shingle_words), "texts")
 
     hubs = members.groupBy("list").agg(F.min("id").alias("b"))
     spokes = members.join(hubs, "list").select(F.col("id").alias("a"), "b").where("a != b").distinct()
-    links = stored(_similar(spokes, sets, percent), "links")
+    links = stored(_similar(spokes, texts, shingle_words, percent), "links")
     members = stored(_between_components(members, connected_components(links, "a", "b")), "lists")
-    long = members.groupBy("list").count().where(F.col("count") > _LONG).select("list")
-    nearest = _close_pairs(members.join(long, "list", "left_semi"), sets, percent, nearest=True)
-    links = stored(links.unionByName(_similar(nearest, sets, percent)), "links")
+    longest = (members.where(F.col("held") > _LONG).groupBy("id", "component")
+               .agg(F.max(F.struct("held", "list")).alias("longest")).select("id", "component", "longest.*"))
+    nearest = _close_pairs(longest, texts, percent, nearest=True)
+    links = stored(links.unionByName(_similar(nearest, texts, shingle_words, percent)), "links")
     members = stored(_between_components(members, connected_components(links, "a", "b")), "lists")
-    links = links.unionByName(_similar(_close_pairs(members, sets, percent), sets, percent))
+    links = links.unionByName(_similar(_close_pairs(members, texts, percent), texts, shingle_words, percent))
     components = connected_components(links, "a", "b")
 
     named = (classes.select(*key, "id").join(components.withColumnRenamed("node", "id"), "id", "left")
@@ -320,12 +331,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
 
 def _between_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the lists that still hold several components."""
-    placed = (members.select("list", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
-              .select("list", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("list"))
-    return placed.join(mixed, "list")
+    """Members of the lists that still hold several components, and how many sets each list held."""
+    whole = Window.partitionBy("list")
+    return (members.select("list", "id").join(components.withColumnRenamed("node", "id"), "id", "left")
+            .select("list", "id", F.coalesce("component", "id").alias("component"))
+            .select("*", F.count("*").over(whole).alias("held"), F.min("component").over(whole).alias("low"),
+                    F.max("component").over(whole).alias("high"))
+            .where("low != high").drop("low", "high"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
